@@ -48,13 +48,13 @@ def point_in_time_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free daily series, with the last close carried into missing sessions."""
-    holidays = Inputs(spark, data_dir).holidays()
-    return history.fill_sessions(marts.union_markets(spark, data_dir), holidays)
+    inputs = Inputs(spark, data_dir)
+    return history.fill_sessions(inputs.bars(), inputs.holidays())
 
 
 def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and monthly bars with their returns."""
-    return history.roll_up(marts.union_markets(spark, data_dir))
+    return history.roll_up(Inputs(spark, data_dir).bars())
 
 
 def ma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,22 +69,22 @@ def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """How returns behave in the five bars before and after a volume anomaly."""
-    return events.event_study(with_indicators(marts.union_markets(spark, data_dir)))
+    return events.event_study(with_indicators(Inputs(spark, data_dir).bars()))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's ten biggest gainers and losers of every day."""
-    return market.top_movers(with_indicators(marts.union_markets(spark, data_dir)))
+    return market.top_movers(with_indicators(Inputs(spark, data_dir).bars()))
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market day's advancers, decliners, trend, volatility and unusual volume."""
-    return market.breadth(with_indicators(marts.union_markets(spark, data_dir)))
+    return market.breadth(with_indicators(Inputs(spark, data_dir).bars()))
 
 
 def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """An equal-weighted daily index per market, from 100."""
-    return market.equal_weight_index(marts.closes(spark, data_dir))
+    return market.equal_weight_index(Inputs(spark, data_dir).closes())
 
 
 def volatility_quintile_moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,49 +94,49 @@ def volatility_quintile_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's deepest fall from an earlier peak, and when it recovered."""
-    return risk.max_drawdown(marts.closes(spark, data_dir))
+    return risk.max_drawdown(Inputs(spark, data_dir).closes())
 
 
 def rolling_beta(
     spark: SparkSession, data_dir: str, benchmark: tuple[str, str] = risk.BENCHMARK
 ) -> DataFrame:
     """Each listing's 60-return beta and correlation against the index fund."""
-    return risk.rolling_beta(marts.closes(spark, data_dir), benchmark)
+    return risk.rolling_beta(Inputs(spark, data_dir).closes(), benchmark)
 
 
 def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling historical value at risk and expected shortfall, and the days that breach it."""
-    return risk.value_at_risk(marts.closes(spark, data_dir))
+    return risk.value_at_risk(Inputs(spark, data_dir).closes())
 
 
 def exponential_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponentially weighted moving averages and volatility."""
-    return risk.exponential_indicators(marts.closes(spark, data_dir))
+    return risk.exponential_indicators(Inputs(spark, data_dir).closes())
 
 
 def clipped_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's volatility, free of bad prints and splits."""
-    return risk.clipped_volatility(marts.closes(spark, data_dir))
+    return risk.clipped_volatility(Inputs(spark, data_dir).closes())
 
 
 def correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of a market with 60 common returns and a correlation of at least 0.8."""
-    return correlation.correlated_pairs(marts.closes(spark, data_dir))
+    return correlation.correlated_pairs(Inputs(spark, data_dir).closes())
 
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups that such pairs form, directly or through others."""
-    return correlation.comovement_groups(marts.closes(spark, data_dir))
+    return correlation.comovement_groups(Inputs(spark, data_dir).closes())
 
 
 def approx_nearest_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's five most similar listings by return history, allowing a few misses."""
-    return peers.nearest_peers(listing_returns(marts.closes(spark, data_dir)))
+    return peers.nearest_peers(listing_returns(Inputs(spark, data_dir).closes()))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated tails and medians of daily returns per market, by month and overall."""
-    return sketches.return_quantiles(marts.closes(spark, data_dir))
+    return sketches.return_quantiles(Inputs(spark, data_dir).closes())
 
 
 def approx_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,14 +23,24 @@ def clean_symbol(text: Column) -> Column:
     return F.nullif(F.upper(F.btrim(text, F.lit(WHITE_SPACE))), F.lit(""))
 
 
+def is_decimal(text: Column) -> Column:
+    """Whether text is an ASCII decimal, with optional sign and exponent."""
+    return text.rlike(_DECIMAL)
+
+
+def is_integer(text: Column) -> Column:
+    """Whether text is ASCII digits, with an optional sign."""
+    return text.rlike(_INTEGER)
+
+
 def parse_decimal(text: Column) -> Column:
-    """Read an ASCII decimal, with optional sign and exponent, as a double."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    """Read a decimal as a double."""
+    return F.when(is_decimal(text), text.try_cast("double"))
 
 
 def parse_integer(text: Column) -> Column:
-    """Read ASCII digits, with an optional sign, as a bigint. Null if the value does not fit."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    """Read an integer as a bigint. Null if the value does not fit."""
+    return F.when(is_integer(text), text.try_cast("bigint"))
 
 
 def parse_day(text: Column) -> Column:

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketbars.marts import catalog, lookback, refresh
 from marketbars.marts.facts import (
@@ -19,6 +18,7 @@ from marketbars.marts.facts import (
 from marketbars.marts.staging import stage_bars, stage_closes, stage_vendor
 from marketbars.runtime import unique_name
 from marketbars.sources.inputs import Inputs
+from marketbars.storage.raw import loaded_before
 from marketbars.storage.warehouse import Warehouse
 from marketbars.vendors import INTL, VN
 
@@ -37,22 +37,17 @@ def stg_ohlcv_intl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bar per market, symbol and day."""
-    return stage_bars(Inputs(spark, data_dir).raw())
-
-
-def closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Only the closes of ``union_markets``, which is all that most statistics need."""
-    return stage_closes(Inputs(spark, data_dir).raw())
+    return Inputs(spark, data_dir).bars()
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's return on the previous close, as a fraction."""
-    return RETURNS.build(closes(spark, data_dir))
+    return RETURNS.build(Inputs(spark, data_dir).closes())
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The means of the last 20 and 50 closes, from a series' 51st bar on."""
-    return MOVING_AVERAGES.build(closes(spark, data_dir))
+    return MOVING_AVERAGES.build(Inputs(spark, data_dir).closes())
 
 
 def volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +57,7 @@ def volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's volume against the mean of the 20 bars before, flagged if above twice that."""
-    return VOLUME_ANOMALY.build(union_markets(spark, data_dir))
+    return VOLUME_ANOMALY.build(Inputs(spark, data_dir).bars())
 
 
 def full_refresh(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
@@ -113,12 +108,7 @@ def lookback_drift_audit(
     """The symbols whose marts have holes or outdated values after a lookback refresh."""
     inputs = Inputs(spark, data_dir)
     stored = _build_then_refresh(inputs, MARTS, built_on)
-    return lookback.drift_audit(stage_bars(inputs.raw()), stored)
-
-
-def loaded_before(raw: DataFrame, day: date) -> DataFrame:
-    """The raw table as it stood when ``day`` began."""
-    return raw.where(F.col("loaded_at") < F.lit(day).cast("timestamp_ntz"))
+    return lookback.drift_audit(inputs.bars(), stored)
 
 
 def _build_then_refresh(

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from marketbars.marts.context import bars_around
 from marketbars.marts.facts import MARTS, Mart, join_marts, with_indicators
 from marketbars.marts.staging import stage_bars
-from marketbars.runtime import cached, concurrently, empty_frame, materialize
+from marketbars.runtime import cached, concurrently, materialize
 from marketbars.schemas import BAR_KEY
 from marketbars.storage.table import Table
-from marketbars.storage.warehouse import CHANGE, Warehouse
+from marketbars.storage.warehouse import Warehouse
 
 # A changed bar can alter the mart rows of this many later bars, through a frame or a warm-up.
 REACH = max(mart.warm_up_bars for mart in MARTS)
@@ -41,26 +41,37 @@ def bars_with_marts(warehouse: Warehouse, day: date | None = None) -> DataFrame:
 def full_refresh(warehouse: Warehouse) -> None:
     """Rebuild all marts from the whole raw history. No row of an earlier build survives."""
     _rebuild(warehouse, MARTS)
-    _forget_changes(warehouse)
+    forget_changes(warehouse)
 
 
 def refresh_changes(warehouse: Warehouse) -> None:
-    """Apply the pending changes of the raw table, so that the marts equal a rebuild again.
+    """Apply the pending changes and then forget them, so a stopped refresh can simply be rerun."""
+    apply_changes(warehouse)
+    forget_changes(warehouse)
+
+
+def apply_changes(warehouse: Warehouse) -> list[date] | None:
+    """Bring the marts to equal a rebuild, given the pending changes of the raw table.
 
     Per symbol, only the rows from its first changed date to ``REACH`` bars after its last are
-    replaced, and only the months that hold such rows are rewritten. An empty mart is built in
-    full. The changes stay pending until every mart has them, so a stopped refresh can be rerun.
+    replaced, and only the months that hold such rows are rewritten. Returns those months, or None
+    if a mart was empty and has been built in full.
     """
     needs_build = concurrently(
         warehouse.spark, [partial(_is_empty, mart_table(warehouse, mart)) for mart in MARTS]
     )
     empty = [mart for mart, needed in zip(MARTS, needs_build) if needed]
     filled = [mart for mart in MARTS if mart not in empty]
-    if filled:
-        _merge_changes(warehouse, filled)
-    if empty:
-        _rebuild(warehouse, empty)
-    _forget_changes(warehouse)
+    months = _merge_changes(warehouse, filled) if filled else []
+    if not empty:
+        return months
+    _rebuild(warehouse, empty)
+    return None
+
+
+def forget_changes(warehouse: Warehouse) -> None:
+    """Mark all pending changes as applied."""
+    warehouse.pending_changes.overwrite_with([])
 
 
 def for_each_mart(
@@ -86,11 +97,11 @@ def _rebuild(warehouse: Warehouse, marts: Sequence[Mart]) -> None:
         )
 
 
-def _merge_changes(warehouse: Warehouse, marts: Sequence[Mart]) -> None:
+def _merge_changes(warehouse: Warehouse, marts: Sequence[Mart]) -> list[date]:
     changes = _widest_spans(warehouse.pending_changes.read())
     wide = bars_around(warehouse.raw, changes, REACH, REACH, finish=_recompute)
     if wide is None:
-        return
+        return []
     spans = materialize(_widest_spans(changes.union(wide.select("symbol", "date", "date"))))
     each_month = F.sequence(
         F.trunc("first_changed", "month"), F.col("last_changed"), F.expr("INTERVAL 1 MONTH")
@@ -108,6 +119,7 @@ def _merge_changes(warehouse: Warehouse, marts: Sequence[Mart]) -> None:
         marts,
         lambda mart: mart_table(warehouse, mart).merge(partial(replace_spans, mart), months),
     )
+    return months
 
 
 def _recompute(bars: DataFrame) -> DataFrame:
@@ -125,7 +137,3 @@ def _widest_spans(changes: DataFrame) -> DataFrame:
 def _is_empty(table: Table) -> bool:
     table.recover()
     return table.is_empty()
-
-
-def _forget_changes(warehouse: Warehouse) -> None:
-    warehouse.pending_changes.overwrite(empty_frame(warehouse.spark, CHANGE))

@@ -23,22 +23,22 @@ SPLIT_DAY = date(2024, 7, 1)
 
 def market_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading common factor in each market's returns, and every listing's loading on it."""
-    return factors.factor_loadings(marts.closes(spark, data_dir))
+    return factors.factor_loadings(Inputs(spark, data_dir).closes())
 
 
 def market_adjusted_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's volume against its listing's usual on an equally busy market day."""
-    return factors.market_adjusted_volume(marts.union_markets(spark, data_dir))
+    return factors.market_adjusted_volume(Inputs(spark, data_dir).bars())
 
 
 def bar_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's distance from its market's usual mix of return, range and volume change."""
-    return outlier_scores(marts.union_markets(spark, data_dir))
+    return outlier_scores(Inputs(spark, data_dir).bars())
 
 
 def garch_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's GARCH(1,1) fit and its next day's volatility."""
-    return fit_garch(marts.closes(spark, data_dir))
+    return fit_garch(Inputs(spark, data_dir).closes())
 
 
 def volatility_forecast(
@@ -61,7 +61,7 @@ def volume_anomaly_forecast(
 def symbol_clusters(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The listings in four groups, by volatility and trading volume."""
     model_dir = model_dir or new_work_folder(spark, "model")
-    return cluster_listings(marts.union_markets(spark, data_dir), model_dir)
+    return cluster_listings(Inputs(spark, data_dir).bars(), model_dir)
 
 
 def volatility_regimes(
@@ -69,10 +69,10 @@ def volatility_regimes(
 ) -> DataFrame:
     """Every bar, labelled as calm or turbulent."""
     model_dir = model_dir or new_work_folder(spark, "model")
-    return label_regimes(marts.closes(spark, data_dir), model_dir)
+    return label_regimes(Inputs(spark, data_dir).closes(), model_dir)
 
 
 def estimate_missing_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A close for each missing session, from what similar listings did on that day."""
-    holidays = Inputs(spark, data_dir).holidays()
-    return imputation.estimate_missing_closes(marts.union_markets(spark, data_dir), holidays)
+    inputs = Inputs(spark, data_dir)
+    return imputation.estimate_missing_closes(inputs.bars(), inputs.holidays())

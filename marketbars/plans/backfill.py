@@ -75,7 +75,7 @@ class Backfill:
         chunk_days: int = CHUNK_DAYS,
     ):
         self.warehouse = warehouse
-        self.watched = watched
+        self.watched = materialize(watched)
         self.holidays = holidays
         self.sources = [vendor.source for vendor in extracts]
         self.checked = check_rows(extracts).drop("original")
@@ -96,7 +96,7 @@ class Backfill:
         for chunk in self.chunks[saved.next_chunk - 1 if saved else 0 :]:
             if not self.load(chunk, self.land(chunk)):
                 break
-        self._save_progress(next_chunk=1)
+        self.progress.overwrite_with([{"next_chunk": 1}])
         return self.report()
 
     def land(self, chunk: Chunk) -> set[str]:
@@ -151,7 +151,7 @@ class Backfill:
             for later in self.chunks[chunk.number :]:
                 self._save_statuses(later, dict.fromkeys(self._sessions(later), NOT_REACHED))
             return False
-        self._save_progress(next_chunk=chunk.number + 1)
+        self.progress.overwrite_with([{"next_chunk": chunk.number + 1}])
         return True
 
     def report(self) -> DataFrame:
@@ -170,10 +170,6 @@ class Backfill:
         ]
         self.day_statuses.replace_partitions(small_frame(self.warehouse.spark, rows, DAY_STATUS))
 
-    def _save_progress(self, next_chunk: int) -> None:
-        row = {"next_chunk": next_chunk}
-        self.progress.overwrite(small_frame(self.warehouse.spark, [row], _PROGRESS))
-
 
 def parse_range(start: date | str | None, end: date | str | None) -> tuple[date, date] | None:
     """Read a range as a scheduler passes it. None, to skip the run, if either end is blank."""

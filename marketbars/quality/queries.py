@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketbars.marts.staging import stage_bars, stage_closes
 from marketbars.quality import coverage, freshness, gate, loads, prices
 from marketbars.sources.inputs import Inputs
 from marketbars.storage.landing import by_path
@@ -85,14 +84,14 @@ def reconcile_landing_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_consistency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged bars that are impossible, such as a low above the high."""
-    return prices.impossible_bars(stage_bars(Inputs(spark, data_dir).raw()))
+    return prices.impossible_bars(Inputs(spark, data_dir).bars())
 
 
 def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of five or more bars in which a close does not move."""
-    return prices.stale_runs(stage_bars(Inputs(spark, data_dir).raw()))
+    return prices.stale_runs(Inputs(spark, data_dir).bars())
 
 
 def price_jump_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jumps in the closes, told apart into bad prints and lasting shifts."""
-    return prices.jump_suspects(stage_closes(Inputs(spark, data_dir).raw()))
+    return prices.jump_suspects(Inputs(spark, data_dir).closes())

@@ -26,6 +26,9 @@ def build_session(
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        # A job runs hundreds of short plans, many of them again for each day or micro-batch.
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("marketbars").config(map=defaults | dict(settings or {}))
@@ -99,14 +102,14 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
     return [future.result() for future in futures]
 
 
-def measure_bytes(frame: DataFrame) -> int:
-    """A generous measure of a frame's size: the length of its rows as JSON. 0 if it is empty."""
-    return frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Measure a join side that is cheap to read, and mark it for broadcast if it is small enough.
 
-
-def broadcast_if_small(frame: DataFrame, size_bytes: int) -> DataFrame:
-    """Broadcast a join side of measured size; beyond the limit, the join shuffles instead."""
-    return F.broadcast(frame) if size_bytes <= BROADCAST_LIMIT_BYTES else frame
+    Adaptive execution would find this out too, but only after shuffling the large side. The
+    measure, the length of the rows as JSON, is a generous one. Beyond it, the join shuffles.
+    """
+    size = frame.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+    return F.broadcast(frame) if size <= BROADCAST_LIMIT_BYTES else frame
 
 
 def small_frame(

@@ -6,12 +6,13 @@ high passes; ``quality.prices`` reports such bars later.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.numbers import is_price
-from marketbars.functions.text import clean_symbol, parse_day, parse_decimal, parse_integer
+from marketbars.functions.text import clean_symbol, is_decimal, is_integer, parse_day
 from marketbars.operators.ordering import first_rows
 from marketbars.schemas import PRICES, VALUES
 
@@ -21,30 +22,30 @@ ERRORS_SHOWN = 10
 _BIGINT_END = float(2**63)
 
 
+class _Field(NamedTuple):
+    value: Column
+    is_valid: Column
+
+
 def apply_contract(rows: DataFrame) -> DataFrame:
     """Type the fields named in ``RULES`` and add ``errors``, the names of the broken rules.
 
-    Numbers may come as text or as numbers. A field that breaks its rule becomes null, and
-    ``errors`` is empty for a valid row. Only the day part of a timestamp is read: converting it
-    through its offset could move the bar to another day.
+    Numbers may come as text or as numbers. ``errors`` is empty for a valid row. A symbol or day
+    that breaks its rule becomes null, and such a number is not to be relied on. Only the day part
+    of a timestamp is read: converting it through its offset could move the bar to another day.
     """
     types = dict(rows.dtypes)
-    typed = rows.withColumns(
-        {
-            "symbol": clean_symbol(F.col("symbol")),
-            "date": parse_day(F.substring(F.col("date").cast("string"), 1, 10)),
-            **{name: _read_price(F.col(name), types[name]) for name in PRICES},
-            "volume": _read_volume(F.col("volume"), types["volume"]),
-        }
-    )
-    in_range = typed.withColumns(
-        {
-            **{name: F.when(is_price(F.col(name)), F.col(name)) for name in PRICES},
-            "volume": F.when(F.col("volume") >= 0, F.col("volume")),
-        }
-    )
-    broken = [F.when(F.isnull(rule), rule) for rule in RULES]
-    return in_range.withColumn("errors", F.concat_ws(",", *broken))
+    symbol = clean_symbol(F.col("symbol"))
+    day = parse_day(F.expr("substring(CAST(date AS string), 1, 10)"))
+    fields = {
+        "symbol": _Field(symbol, symbol.isNotNull()),
+        "date": _Field(day, day.isNotNull()),
+        **{name: _read_price(F.col(name), types[name]) for name in PRICES},
+        "volume": _read_volume(F.col("volume"), types["volume"]),
+    }
+    broken = (F.when(fields[rule].is_valid, None).otherwise(rule) for rule in RULES)
+    values = {name: field.value for name, field in fields.items()}
+    return rows.withColumns({**values, "errors": F.concat_ws(",", *broken)})
 
 
 def breaks_contract() -> Column:
@@ -65,14 +66,18 @@ def summarize_errors(bad_rows: DataFrame, delivery: Sequence[str], position: str
     return counts.join(samples, list(delivery))
 
 
-def _read_price(value: Column, kind: str) -> Column:
-    return parse_decimal(F.trim(value)) if kind == "string" else value.cast("double")
+def _read_price(sent: Column, kind: str) -> _Field:
+    price = sent.try_cast("double")
+    if kind == "string":
+        return _Field(price, is_decimal(F.trim(sent)) & is_price(price))
+    return _Field(price, is_price(price))
 
 
-def _read_volume(value: Column, kind: str) -> Column:
+def _read_volume(sent: Column, kind: str) -> _Field:
     """A fractional number is cut toward zero, while fractional text is unreadable."""
+    volume = sent.try_cast("bigint")
     if kind == "string":
-        return parse_integer(F.trim(value))
+        return _Field(volume, is_integer(F.trim(sent)) & (volume >= 0))
     if kind in ("float", "double"):
-        return F.when(value < _BIGINT_END, value.try_cast("bigint"))
-    return value.try_cast("bigint")
+        return _Field(volume, (sent < _BIGINT_END) & (volume >= 0))
+    return _Field(volume, volume >= 0)

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.runtime import concurrently
+from marketbars.runtime import broadcast_if_small, concurrently, empty_frame, materialize
 from marketbars.schemas import BAR, FETCH_ROW, UNIVERSE, VALUES, require_columns
 from marketbars.sources.contract import RULES, apply_contract, breaks_contract, summarize_errors
 from marketbars.sources.watchlist import only_watched, watch_list_of
@@ -21,12 +21,7 @@ from marketbars.vendors import Vendor
 Extracts = Mapping[Vendor, DataFrame]
 
 FETCH = ["source", "fetch_id"]
-REJECTED_FETCH = {
-    "source": "string",
-    "fetch_id": "bigint",
-    "bad_rows": "bigint",
-    "first_errors": "string",
-}
+REJECTED_FETCH = {"source": "string", "fetch_id": "bigint", "row_no": "int", "errors": "string"}
 
 
 @dataclass(frozen=True)
@@ -35,7 +30,7 @@ class Extraction:
 
     Attributes:
         records: The typed rows of the accepted fetches.
-        rejected: One row per rejected fetch, with its reasons.
+        rejected: The rejected fetches, by each of their invalid rows and the rules it breaks.
         absent: The requested symbols for which no row came, valid or not.
     """
 
@@ -70,35 +65,37 @@ def extract(
     start: date | None = None,
     end: date | None = None,
 ) -> Extraction:
-    """Accept or reject each fetch, optionally only for some symbols and an inclusive date range.
+    """Accept or reject each fetch, optionally only for some symbols and an inclusive date range."""
+    checked = check_rows(extracts)
+    requested = None if symbols is None else watch_list_of(checked.sparkSession, symbols, extracts)
+    return judge_fetches(checked, requested, start, end)
+
+
+def judge_fetches(
+    checked: DataFrame,
+    requested: DataFrame | None = None,
+    start: date | None = None,
+    end: date | None = None,
+) -> Extraction:
+    """``extract`` for rows of ``check_rows``, with the symbols as a watch list.
 
-    A fetch is judged on all its rows, also those outside the request.
+    A fetch is judged on all its rows, also those outside the request. The invalid rows are set
+    aside first, so that the valid ones need no shuffle as long as the invalid ones are few.
     """
-    checked = check_rows(extracts)
     in_range = checked.where(_dated_within(start, end))
-    if symbols is None:
-        wanted, absent = in_range, in_range.select(*UNIVERSE).limit(0)
+    if requested is None:
+        wanted, absent = in_range, empty_frame(checked.sparkSession, UNIVERSE)
     else:
-        requested = watch_list_of(checked.sparkSession, symbols, extracts)
         wanted = only_watched(in_range, requested)
         absent = requested.join(in_range.select(*UNIVERSE).distinct(), list(UNIVERSE), "left_anti")
 
-    rejected = rejected_fetches(checked)
-    if any(limit is not None for limit in (symbols, start, end)):
-        rejected = rejected.join(wanted.select(*FETCH).distinct(), FETCH, "left_semi")
-    return Extraction(accepted_records(checked, wanted), rejected, absent)
-
-
-def accepted_records(checked: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """The checked rows, or the ``wanted`` ones among them, whose fetch has no invalid row."""
-    bad_fetches = checked.where(breaks_contract()).select(*FETCH).distinct()
-    rows = checked if wanted is None else wanted
-    return rows.join(bad_fetches, FETCH, "left_anti").select(*FETCH_ROW, *BAR)
-
-
-def rejected_fetches(checked: DataFrame) -> DataFrame:
-    """The fetches that have an invalid row, with their reasons."""
-    return summarize_errors(checked.where(breaks_contract()), FETCH, "row_no")
+    bad_rows = materialize(checked.where(breaks_contract()).select(*REJECTED_FETCH))
+    bad_fetches = broadcast_if_small(bad_rows.select(*FETCH).distinct())
+    records = wanted.join(bad_fetches, FETCH, "left_anti").select(*FETCH_ROW, *BAR)
+    if any(limit is not None for limit in (requested, start, end)):
+        concerned = wanted.join(bad_fetches, FETCH, "left_semi").select(*FETCH).distinct()
+        bad_rows = bad_rows.join(concerned, FETCH, "left_semi")
+    return Extraction(records, bad_rows, absent)
 
 
 def quarantined_rows(checked: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars import schemas
+from marketbars.marts.staging import stage_bars, stage_closes
 from marketbars.sources.watchlist import watch_list
 from marketbars.storage.table import Table
 from marketbars.vendors import VENDORS, Vendor
@@ -21,6 +22,14 @@ class Inputs:
         """The raw history, one row per loaded row."""
         return self._read("raw_ohlcv", schemas.RAW)
 
+    def bars(self) -> DataFrame:
+        """The raw history, staged to one bar per market, symbol and date."""
+        return stage_bars(self.raw())
+
+    def closes(self) -> DataFrame:
+        """Only the closes of those bars, which is all that most statistics need."""
+        return stage_closes(self.raw())
+
     def raw_table(self) -> Table:
         """The raw history as a table that a warehouse can build on without copying it."""
         return Table(self.spark, self.folder, "raw_ohlcv.parquet", dict(self.raw().dtypes))

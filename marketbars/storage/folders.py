@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 from marketbars.runtime import unique_name
@@ -14,7 +15,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path = self._jvm_class("org.apache.hadoop.fs.Path")(path)
         self._store = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -38,7 +39,12 @@ class Folder:
         """The sorted names of its entries; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._store.listStatus(self._path))
+        # The paths cross from the JVM as one string; one call each would take far longer.
+        paths = self._jvm_class("org.apache.hadoop.fs.FileUtil").stat2Paths(
+            self._store.listStatus(self._path)
+        )
+        listing = self._jvm_class("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def write_text(self, name: str, text: str) -> None:
         """Add a small file, which appears whole or not at all."""
@@ -69,3 +75,6 @@ class Folder:
         made.create()
         yield made
         self._store.delete(made._path, True)
+
+    def _jvm_class(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, name)

@@ -34,7 +34,11 @@ def write_landing(landing: Table, records: DataFrame, keep_newer: bool = False)
         fresh = objects.join(winners, PATH_KEY, "left_semi") if keep_newer else objects
         return stored.join(winners, PATH_KEY, "left_anti").unionByName(fresh)
 
-    landing.merge(overwrite_by_key, landing.periods_of(objects))
+    days = landing.periods_of(objects)
+    if set(days).isdisjoint(landing.periods()):
+        landing.replace_partitions(objects)
+    else:
+        landing.merge(overwrite_by_key, days)
     return keys
 
 

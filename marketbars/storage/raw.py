@@ -10,8 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.runtime import cached
 from marketbars.schemas import BAR, BATCH_KEY, VALUES
+from marketbars.sources.watchlist import only_watched
 from marketbars.storage.landing import by_path
 from marketbars.storage.warehouse import Warehouse
 
@@ -33,16 +33,12 @@ def load_batches(
     """
     if not batches:
         return
-    rows = (
-        by_path(landed, *VALUES, "written_at")
-        .withColumnRenamed("written_at", "loaded_at")
-        .where(_among(batches))
-        .join(watched, ["source", "symbol"], "left_semi")
-    )
-    with cached(rows) as new:
-        old = warehouse.raw.read(batch.date for batch in batches).where(_among(batches))
-        warehouse.pending_changes.append(changed_spans(_in_only_one(old, new)))
-        warehouse.raw.replace_partitions(new)
+    chosen = _among(batches)
+    rows = by_path(landed, *VALUES, "written_at").withColumnRenamed("written_at", "loaded_at")
+    new = only_watched(rows.where(chosen), watched)
+    old = warehouse.raw.read(batch.date for batch in batches).where(chosen)
+    warehouse.pending_changes.append(changed_spans(_in_only_one(old, new)))
+    warehouse.raw.replace_partitions(new)
 
 
 def changed_spans(changed_rows: DataFrame) -> DataFrame:
@@ -59,6 +55,11 @@ def batch_totals(raw: DataFrame) -> DataFrame:
     )
 
 
+def loaded_before(raw: DataFrame, day: date) -> DataFrame:
+    """The raw table as it stood when ``day`` began."""
+    return raw.where(F.col("loaded_at") < F.lit(day).cast("timestamp_ntz"))
+
+
 def _among(batches: Collection[Batch]) -> Column:
     """A literal predicate, so that Spark prunes partitions while planning."""
     days = defaultdict(list)

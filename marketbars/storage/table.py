@@ -1,14 +1,14 @@
 """A partitioned Parquet table with a declared schema and restartable merges."""
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.runtime import cached, empty_frame, tune_for_partitioned_tables
+from marketbars.runtime import empty_frame, materialize, small_frame, tune_for_partitioned_tables
 from marketbars.schemas import Schema, conform, ddl
 from marketbars.storage.folders import Folder
 
@@ -57,6 +57,10 @@ class Table:
         """Its columns, with the derived partition column of a monthly table."""
         return {**self.schema, MONTH: "date"} if self.by_month else self.schema
 
+    def exists(self) -> bool:
+        """Whether a write has ever completed."""
+        return any(not name.startswith(("_", ".")) for name in self._folder.names())
+
     def read(self, periods: Iterable[date] | None = None) -> DataFrame:
         """Its rows, or those of some periods, in which case no other folder is even listed.
 
@@ -64,8 +68,10 @@ class Table:
         """
         if periods is None:
             paths = [self.path] if self._folder.exists() else []
-        else:
+        elif self._period_column:
             paths = [self._period_path(day) for day in sorted(set(periods) & set(self.periods()))]
+        else:
+            raise ValueError(f"{self.name} is not partitioned by date")
         if not paths:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(ddl(self.physical_schema))
@@ -75,6 +81,10 @@ class Table:
         # Spark reads an empty partition value back as null.
         return rows.fillna("", list(self.then_by)) if self.then_by else rows
 
+    def read_months(self, months: Collection[date]) -> DataFrame:
+        """Its rows in some months, each given by its first day."""
+        return self.read(period for period in self.periods() if period.replace(day=1) in months)
+
     def periods(self) -> list[date]:
         """The days or months (by their first day) that have a folder, in order."""
         prefix = f"{self._period_column}="
@@ -118,6 +128,10 @@ class Table:
         self.recover()
         self._overwrite(self._writer(rows), "static")
 
+    def overwrite_with(self, rows: Iterable[Mapping[str, object]]) -> None:
+        """Replace all its rows with a few literal ones."""
+        self.overwrite(small_frame(self.spark, rows, self.schema).coalesce(1))
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` has data, and leave all others alone."""
         self.recover()
@@ -128,12 +142,12 @@ class Table:
 
         In a table with periods, the key must include the period's date column.
         """
-        with cached(conform(rows, self.schema, self.name)) as fresh:
-            self.merge(
-                lambda stored: stored.join(fresh.select(*key).distinct(), list(key), "left_anti")
-                .unionByName(fresh),
-                self.periods_of(fresh) if self._period_column else None,
-            )
+        fresh = materialize(conform(rows, self.schema, self.name))
+        keys = fresh.select(*key).distinct()
+        self.merge(
+            lambda stored: stored.join(keys, list(key), "left_anti").unionByName(fresh),
+            self.periods_of(fresh) if self._period_column else None,
+        )
 
     def merge(
         self, combine: Callable[[DataFrame], DataFrame], periods: Sequence[date] | None = None
@@ -168,7 +182,7 @@ class Table:
         self._overwrite(writer, "static" if periods is None else "dynamic")
         # A dynamic overwrite skips periods that are left without rows.
         emptied = set(map(date.fromisoformat, periods or [])) - set(staged.periods())
-        for period in emptied and emptied & set(self.periods()):
+        for period in emptied.intersection(self.periods()):
             self._clear(period)
         stage.write_text(_PUBLISHED, "")
 
