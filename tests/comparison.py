@@ -1,19 +1,39 @@
 """Comparing results as multisets of rows, with a tolerance for floating-point columns."""
 
 import math
-from pathlib import Path
+from functools import cache
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from marketbars.equivalent_sql import expand
 
+INPUT_TABLES = [
+    "raw_ohlcv",
+    "vn_extract",
+    "intl_extract",
+    "vendor_files",
+    "landed_bars",
+    "bar_csv_files",
+    "symbol_universe",
+    "market_holidays",
+]
+
+
+@cache
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with each table of the folder as a view."""
+    """An in-process DuckDB that holds the folder's input tables.
+
+    They are loaded rather than viewed, because Parquet statistics leave out NaN and would mislead
+    its optimizer.
+    """
     connection = duckdb.connect()
-    for path in Path(data_dir).glob("*.parquet"):
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
+    for name in INPUT_TABLES:
+        connection.register("incoming", pq.read_table(f"{data_dir}/{name}.parquet"))
+        connection.execute(f"CREATE TABLE {name} AS FROM incoming")
     return connection
 
 
@@ -22,6 +42,11 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     return connect(data_dir).sql(statement).to_arrow_table()
 
 
+def sql_frame(data_dir: str, text: str) -> pd.DataFrame:
+    """The result of a DuckDB statement that may include the library's own, as a pandas frame."""
+    return run_sql(data_dir, expand(text)).to_pandas()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in any row order."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
