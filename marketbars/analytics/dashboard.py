@@ -1,12 +1,14 @@
 """The tables behind the dashboard's charts, lists and screener."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketbars.marts.facts import MOVING_AVERAGES, with_indicators
+from marketbars.marts.facts import MOVING_AVERAGES, REACH, series, with_indicators
+from marketbars.marts.listings import timeline, whole_listing
 from marketbars.marts.staging import stage_bars, with_market
 from marketbars.operators.ordering import with_position
-from marketbars.schemas import BAR_KEY, LISTING
+from marketbars.runtime import materialize
+from marketbars.schemas import BAR_KEY, LISTING, symbol_first
 
 DAYS_IN_52_WEEKS = 364
 
@@ -25,20 +27,28 @@ def chart_series(raw: DataFrame, chosen: DataFrame) -> DataFrame:
     }
     # A series spans markets, so a market can be left out only after the windows.
     bars = stage_bars(raw).join(chosen, "symbol", "left_semi")
-    line = Window.partitionBy(*LISTING, "metric").orderBy("date")
+    points = (
+        F.struct(
+            F.lit(name).alias("metric"),
+            "date",
+            F.count(value).over(timeline()).cast("int").alias("point_no"),
+            value.alias("value"),
+        )
+        for name, value in metrics.items()
+    )
     return (
         with_indicators(bars)
-        .join(with_market(chosen), LISTING, "left_semi")
-        .select(*BAR_KEY, _one_row_each(metrics))
+        .join(with_market(chosen), symbol_first(LISTING), "left_semi")
+        .withColumn("points", F.array(*points))
+        .select(*LISTING, F.inline("points"))
         .where(F.col("value").isNotNull())
-        .select(*LISTING, "metric", "date", F.row_number().over(line).alias("point_no"), "value")
     )
 
 
 def anomaly_list(volume_mart: DataFrame) -> DataFrame:
     """The flagged rows of the volume mart, numbered newest first, then by symbol and market."""
     flagged = volume_mart.where("is_volume_anomaly").withColumn("age", -F.unix_date("date"))
-    return with_position(flagged, [], ["age", "symbol", "market"]).select(
+    return with_position(materialize(flagged), [], ["age", "symbol", "market"]).select(
         *BAR_KEY,
         "volume",
         "avg_volume_20d_prior",
@@ -48,17 +58,32 @@ def anomaly_list(volume_mart: DataFrame) -> DataFrame:
 
 
 def screener(raw: DataFrame) -> DataFrame:
-    """Each listing's newest bar with its mart values and 52-week range, delisted ones included."""
-    listing = Window.partitionBy(*LISTING)
-    # One row per market.
-    market_dates = F.broadcast(with_market(raw).groupBy("market").agg(F.max("date").alias("today")))
-    return (
-        with_indicators(stage_bars(raw))
+    """Each listing's newest bar with its mart values and 52-week range, delisted ones included.
+
+    The rolling frames are computed only over the bars that lead up to a newest one.
+    """
+    listing = whole_listing()
+    recent_close = F.when(F.col("age") < DAYS_IN_52_WEEKS, F.col("close"))
+    # A ticker in two markets has two newest bars in its one series, and either may lie far back.
+    newest_place = F.when(F.col("age") == 0, F.col("place"))
+    ends = F.collect_list(newest_place).over(Window.partitionBy("symbol"))
+    needed = (
+        stage_bars(raw)
+        .withColumn("place", F.row_number().over(series()))
         .withColumn("age", F.datediff(F.max("date").over(listing), "date"))
-        .where(F.col("age") < DAYS_IN_52_WEEKS)
         .withColumns(
-            {"high_52w": F.max("close").over(listing), "low_52w": F.min("close").over(listing)}
+            {
+                "high_52w": F.max(recent_close).over(listing),
+                "low_52w": F.min(recent_close).over(listing),
+                "ends": ends,
+            }
         )
+        .where(F.exists("ends", lambda end: (end - F.col("place")).between(0, REACH)))
+    )
+    # One row per market.
+    market_dates = F.broadcast(with_market(raw).groupBy("market").agg(F.max("date").alias("today")))
+    return (
+        with_indicators(needed)
         .where(F.col("age") == 0)
         .join(market_dates, "market")
         .select(
@@ -74,12 +99,3 @@ def screener(raw: DataFrame) -> DataFrame:
             F.datediff("today", "date").alias("days_behind"),
         )
     )
-
-
-def _one_row_each(metrics: dict[str, Column]) -> Column:
-    """Unlike ``unpivot``, a generator keeps the partitioning by symbol, which saves a shuffle."""
-    points = (
-        F.struct(F.lit(name).alias("metric"), value.alias("value"))
-        for name, value in metrics.items()
-    )
-    return F.inline(F.array(*points))

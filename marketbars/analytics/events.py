@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marketbars.functions.numbers import TOLERANCE, is_finite
 from marketbars.marts.listings import timeline
 from marketbars.operators.ordering import median_by_position, with_position
+from marketbars.runtime import materialize
 from marketbars.schemas import BAR_KEY, LISTING
 
 EVENT_HORIZON = 5
@@ -55,7 +56,7 @@ def event_study(wide: DataFrame, horizon: int = EVENT_HORIZON) -> DataFrame:
     offsets = range(-horizon, horizon + 1)
     nearby = F.array(*(F.lead("daily_return", offset).over(timeline()) for offset in offsets))
     move = F.col("move")
-    moves = (
+    moves = materialize(
         wide.withColumn("nearby", nearby)
         .where("is_volume_anomaly")
         .select(*BAR_KEY, F.posexplode("nearby").alias("index", "move"))

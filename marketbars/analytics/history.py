@@ -1,14 +1,15 @@
-"""Other views of a listing's history: without gaps, in longer periods, and as it was once known."""
+"""Other views of a listing's history: gap-free, rolled up, split-adjusted, and as once known."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.numbers import relative_change
 from marketbars.marts.facts import SHORT_FRAME
-from marketbars.marts.listings import priced, timeline
+from marketbars.marts.listings import priced, timeline, whole_listing
 from marketbars.marts.staging import with_market
 from marketbars.operators.calendars import on_each_weekday
-from marketbars.schemas import BAR_KEY, LISTING
+from marketbars.quality.prices import with_jumps
+from marketbars.schemas import BAR_KEY, LISTING, PRICES, symbol_first
 
 PERIODS = ["week", "month"]
 
@@ -37,7 +38,7 @@ def fill_sessions(bars: DataFrame, holidays: DataFrame) -> DataFrame:
 
 
 def roll_up(bars: DataFrame) -> DataFrame:
-    """Weekly and monthly bars from the priced daily ones, each with its return on the one before."""
+    """Weekly and monthly bars from the priced daily ones, with their returns."""
     previous = F.lag("close").over(Window.partitionBy(*LISTING, "period").orderBy("period_start"))
     return (
         priced(bars)
@@ -57,6 +58,28 @@ def roll_up(bars: DataFrame) -> DataFrame:
     )
 
 
+def adjust_for_splits(bars: DataFrame) -> DataFrame:
+    """The priced bars on today's scale, without bad prints, so that returns run through splits.
+
+    The vendors send no corporate actions, so each lasting jump is taken for one, in full. Earlier
+    prices are multiplied by ``factor``, the product of all later jumps, and volumes divided by it.
+    """
+    newer = whole_listing().orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.when(F.col("kind") == "level_shift", F.col("ratio"))
+    factor = F.col("factor")
+    return (
+        with_jumps(bars)
+        .where(~F.col("kind").eqNullSafe("spike"))
+        .withColumn("factor", F.coalesce(F.product(shift).over(newer), F.lit(1.0)))
+        .select(
+            *BAR_KEY,
+            *((F.col(name) * factor).alias(name) for name in PRICES),
+            (F.col("volume") / factor).alias("volume"),
+            factor,
+        )
+    )
+
+
 def month_end_snapshots(raw: DataFrame) -> DataFrame:
     """Each listing's close and 20-bar mean as known at each month's end, before later corrections.
 
@@ -64,7 +87,7 @@ def month_end_snapshots(raw: DataFrame) -> DataFrame:
     with the cut-offs between which each held.
     """
     cut_off = F.last_day(F.col("loaded_at").cast("date"))
-    revisions = Window.partitionBy(*BAR_KEY).orderBy("known_from")
+    revisions = Window.partitionBy(symbol_first(BAR_KEY)).orderBy("known_from")
     version = F.struct("date", "close", "known_from", "known_until")
     histories = (
         with_market(raw)
@@ -77,7 +100,7 @@ def month_end_snapshots(raw: DataFrame) -> DataFrame:
                 "known_until": F.lead("known_from").over(revisions),
             }
         )
-        .groupBy(*LISTING)
+        .groupBy(symbol_first(LISTING))
         .agg(
             F.sort_array(F.collect_list(version), asc=False).alias("versions"),
             F.trunc(F.min("known_from"), "month").alias("first_month"),

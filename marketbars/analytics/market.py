@@ -84,7 +84,7 @@ def quintile_moves(volatility_mart: DataFrame) -> DataFrame:
     A month's value is its last finite one. It is cut to nine decimals, so that floating-point
     noise cannot decide the order of equal values.
     """
-    monthly = (
+    monthly = materialize(
         volatility_mart.where(is_finite(F.col("volatility_20d")))
         .groupBy(*LISTING, F.trunc("date", "month").alias("month"))
         .agg(F.round(F.max_by("volatility_20d", "date"), 9).alias("value"))

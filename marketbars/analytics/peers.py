@@ -14,10 +14,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.marts.listings import MIN_RETURNS
+from marketbars.marts.listings import MIN_RETURNS, whole_listing
 from marketbars.operators.arrays import as_series, flatten_arrays, spread_over_days
 from marketbars.operators.ordering import first_rows
 from marketbars.operators.tiles import BLOCK_SIZE, Block, compare_in_tiles
@@ -58,7 +58,7 @@ def nearest_peers(
 
     ``returns`` has a ``daily_return`` per listing and date. A date without one counts as 0.
     """
-    listing = Window.partitionBy(*LISTING)
+    listing = whole_listing()
     length = F.sqrt(F.sum(F.col("daily_return") ** 2).over(listing))
     units = (
         returns.withColumns({"returns": F.count("*").over(listing), "length": length})

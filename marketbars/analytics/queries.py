@@ -57,6 +57,11 @@ def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.roll_up(Inputs(spark, data_dir).bars())
 
 
+def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars without bad prints, and scaled so that splits leave no jump."""
+    return history.adjust_for_splits(Inputs(spark, data_dir).bars())
+
+
 def ma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a 20-bar average crosses its 50-bar average."""
     return events.crossovers(marts.moving_averages(spark, data_dir))

@@ -1,20 +1,22 @@
 """Risk measures per listing.
 
-Windows do the work where they can. Recurrences, loops and long order statistics run in NumPy on
-one array per listing.
+Windows do the work where they can. Recurrences, loops and long frames, which Spark would
+aggregate anew for every row, run in NumPy on one array per listing.
 """
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.numbers import annualized
 from marketbars.marts.facts import LONG_FRAME, SHORT_FRAME
-from marketbars.marts.listings import listing_returns, priced, timeline
-from marketbars.operators.arrays import as_series, map_array
-from marketbars.schemas import BAR_KEY, LISTING
+from marketbars.marts.listings import listing_returns, priced, timeline, whole_listing
+from marketbars.operators.arrays import as_series, map_arrays
+from marketbars.schemas import BAR_KEY, LISTING, Schema
 
 BENCHMARK = ("INTL", "ZQIX0")
 BETA_FRAME = 60
@@ -42,7 +44,7 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
     summary = (
         priced(bars)
         .withColumn("peak", peak)
-        .withColumn("worst", F.max(fall).over(Window.partitionBy(*LISTING)))
+        .withColumn("worst", F.max(fall).over(whole_listing()))
         .groupBy(*LISTING)
         .agg(
             F.max("worst.depth").alias("max_drawdown"),
@@ -60,38 +62,34 @@ def rolling_beta(
 ) -> DataFrame:
     """Beta and correlation against a benchmark listing, over the last ``frame`` shared returns.
 
-    A frame of equal returns has a variance of exactly 0, so the undefined ratios come out null.
+    Both are null if the benchmark's returns are all equal. If only the listing's are, beta is 0.
     """
     market, symbol = benchmark
     index = listing_returns(bars.where((F.col("market") == market) & (F.col("symbol") == symbol)))
     # One row per date.
     index_returns = F.broadcast(index.select("date", F.col("daily_return").alias("index_return")))
-    recent = timeline().rowsBetween(1 - frame, Window.currentRow)
-    spread = F.sqrt("variance") * F.sqrt("index_variance")
+    both = ["daily_return", "index_return"]
+    moments = map_arrays(partial(_co_moments, frame=frame), both, _arrays("own", "joint", "index"))
+    days = F.arrays_zip(
+        F.slice("date", frame, F.size("date")), "moments.own", "moments.joint", "moments.index"
+    )
     return (
-        listing_returns(bars)
-        .join(index_returns, "date")
-        .withColumns(
-            {
-                "pair_no": F.row_number().over(timeline()),
-                "covariance": F.covar_pop("daily_return", "index_return").over(recent),
-                "variance": F.var_pop("daily_return").over(recent),
-                "index_variance": F.var_pop("index_return").over(recent),
-            }
-        )
-        .where(F.col("pair_no") >= frame)
+        as_series(listing_returns(bars).join(index_returns, "date"), *both)
+        .where(F.size("date") >= frame)
+        .withColumn("moments", moments)
+        .select(*LISTING, F.inline(days).alias("date", "own", "joint", "index"))
         .select(
             *BAR_KEY,
-            F.try_divide("covariance", "index_variance").alias("beta"),
-            F.try_divide("covariance", spread).alias("correlation"),
+            F.try_divide("joint", "index").alias("beta"),
+            F.try_divide("joint", F.sqrt("own") * F.sqrt("index")).alias("correlation"),
         )
     )
 
 
 def value_at_risk(bars: DataFrame) -> DataFrame:
-    """One-day historical 95% value at risk and expected shortfall, from the year before each bar."""
+    """One-day historical 95% value at risk and expected shortfall, from the year before."""
     series = as_series(listing_returns(bars), "daily_return").where(F.size("date") > RISK_FRAME)
-    tails = map_array("daily_return", _tails, {"limit": "array<double>", "mean": "array<double>"})
+    tails = map_arrays(_tails, ["daily_return"], _arrays("limit", "mean"))
     judged = [F.slice(name, RISK_FRAME + 1, F.size(name)) for name in ("date", "daily_return")]
     days = F.inline(F.arrays_zip(*judged, "tails.limit", "tails.mean"))
     return (
@@ -110,7 +108,7 @@ def value_at_risk(bars: DataFrame) -> DataFrame:
 def exponential_indicators(bars: DataFrame) -> DataFrame:
     """Exponentially weighted averages of the close and annualised volatility, over all history."""
     names = ("ema_20", "ema_50", "variance")
-    smoothed = map_array("close", _smooth, dict.fromkeys(names, "array<double>"))
+    smoothed = map_arrays(_smooth, ["close"], _arrays(*names))
     days = F.posexplode(F.arrays_zip("date", "close", *(f"smoothed.{name}" for name in names)))
     volatility = F.when(F.col("index") > 0, annualized(F.sqrt("variance")))
     return (
@@ -129,13 +127,29 @@ def clipped_volatility(bars: DataFrame) -> DataFrame:
         as_series(listing_returns(bars), "daily_return")
         .withColumn("return_count", F.size("date").cast("bigint"))
         .where(F.col("return_count") >= MIN_CLIPPED_RETURNS)
-        .select(*LISTING, "return_count", map_array("daily_return", _clip, result).alias("clipped"))
+        .withColumn("clipped", map_arrays(_clip, ["daily_return"], result))
         .select(*LISTING, "return_count", "clipped.*")
         .withColumn("volatility_annualized", annualized(F.col("deviation")))
         .drop("deviation")
     )
 
 
+def _arrays(*names: str) -> Schema:
+    return dict.fromkeys(names, "array<double>")
+
+
+def _co_moments(own: np.ndarray, index: np.ndarray, frame: int) -> tuple[np.ndarray, ...]:
+    """Each frame's centred sums of squares and products. Equal values give exactly 0."""
+
+    def centred(returns: np.ndarray) -> np.ndarray:
+        frames = sliding_window_view(returns, frame)
+        offsets = frames - frames[:, :1]
+        return offsets - offsets.mean(axis=1, keepdims=True)
+
+    x, y = centred(own), centred(index)
+    return (x * x).sum(axis=1), (x * y).sum(axis=1), (y * y).sum(axis=1)
+
+
 def _tails(returns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The best and the mean of the worst returns in the frame before each later return."""
     frames = sliding_window_view(returns[:-1], RISK_FRAME)

@@ -1,10 +1,13 @@
 """Estimates from mergeable summaries, for monitoring that does not need exact answers."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketbars.functions.dates import month_label
 from marketbars.marts.listings import listing_returns
+from marketbars.operators.ordering import first_rows
 
 PERCENTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 # An estimate's rank is off by at most the row count divided by this.
@@ -67,5 +70,7 @@ def heavy_symbols(rows: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
         .agg(F.count("*").alias("estimated_rows"))
     )
     totals = counts.groupBy("source").agg(F.sum("estimated_rows").alias("source_rows"))
+    # No more than 1 / share symbols can each have that share.
+    leaders = first_rows(counts, ["source"], [F.desc("estimated_rows")], math.ceil(1 / share))
     heavy = F.col("estimated_rows") / F.col("source_rows") >= share
-    return counts.join(totals, "source").where(heavy)
+    return leaders.drop("place").join(totals, "source").where(heavy)

@@ -1,6 +1,8 @@
 WITH returns AS {{listing_returns}},
 benchmark_returns AS (
-    SELECT date, daily_return AS index_return FROM returns WHERE market = 'INTL' AND symbol = 'ZQIX0'
+    SELECT date, daily_return AS index_return
+    FROM returns
+    WHERE market = 'INTL' AND symbol = 'ZQIX0'
 )
 SELECT market, symbol, date,
        CASE WHEN min(index_return) OVER frame = max(index_return) OVER frame THEN NULL

@@ -1,24 +1,27 @@
 """The four marts: daily returns, moving averages, volatility and volume anomalies.
 
 A series is one symbol's bars across markets, ordered by date and then market. Frames count bars,
-not days, so a missing session makes a frame reach further back. Each frame is aggregated on its
-own rather than from running sums, so a NaN or an infinite close spoils only the frames it is in.
+not days, so a missing session makes a frame reach further back. No frame is worked out from
+running totals, so a NaN or an infinite close spoils only the frames it is in.
 """
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketbars.functions.numbers import annualized, relative_change
-from marketbars.schemas import BAR_KEY, Schema
+from marketbars.schemas import BAR_KEY, Schema, symbol_first
 
 SHORT_FRAME = 20
 LONG_FRAME = 50
 ANOMALY_FACTOR = 2
 
 _KEY = {"market": "string", "symbol": "string", "date": "date"}
+_BAR_COLUMNS = [*BAR_KEY, "close", "volume"]
 
 
 @dataclass(frozen=True, eq=False)
@@ -26,7 +29,7 @@ class Mart:
     """The definition of one mart.
 
     Attributes:
-        measures: Makes its computed columns, as window expressions over a series.
+        add_measures: Adds its computed columns to the rows of every series.
         warm_up: How many leading input rows of a series give no mart row.
         lookback_days: How far a lookback refresh reaches behind the newest stored date.
         upstream: The mart it is computed from, if not from the staged bars.
@@ -35,7 +38,7 @@ class Mart:
 
     name: str
     schema: Schema
-    measures: Callable[[], dict[str, Column]]
+    add_measures: Callable[[DataFrame], DataFrame]
     warm_up: int
     lookback_days: int
     upstream: "Mart | None" = None
@@ -46,6 +49,11 @@ class Mart:
         """The name of its table."""
         return f"fct_{self.name}"
 
+    @property
+    def measures(self) -> list[str]:
+        """The names of its computed columns."""
+        return [name for name in self.schema if name not in _BAR_COLUMNS]
+
     @property
     def warm_up_bars(self) -> int:
         """How many leading bars of a series give no row."""
@@ -53,7 +61,7 @@ class Mart:
 
     def build(self, rows: DataFrame) -> DataFrame:
         """Compute the mart from staged bars, or from the rows of its upstream mart."""
-        measured = rows.withColumns({**self.measures(), "row_no": F.row_number().over(series())})
+        measured = self.add_measures(rows.withColumn("row_no", F.row_number().over(series())))
         return measured.where(F.col("row_no") > self.warm_up).select(*self.schema)
 
     def pick(self, wide: DataFrame) -> DataFrame:
@@ -75,49 +83,63 @@ def _last(count: int) -> WindowSpec:
     return series().rowsBetween(1 - count, Window.currentRow)
 
 
-def _return_measures() -> dict[str, Column]:
-    previous = F.lag("close").over(series())
-    return {"prev_close": previous, "daily_return": relative_change(F.col("close"), previous)}
+def _mean_of_blocks(block_sum: str, block: int, frame: int) -> Column:
+    """The mean of the last ``frame`` bars, from a column of rolling sums over ``block`` bars.
+
+    Spark adds up a sliding frame anew for each row. Summing a short frame once and reusing it at
+    several lags takes a fraction of that work.
+    """
+    sums = (F.lag(block_sum, back).over(series()) for back in range(0, frame, block))
+    return reduce(add, sums) / frame
+
 
+def _add_returns(bars: DataFrame) -> DataFrame:
+    return bars.withColumn("prev_close", F.lag("close").over(series())).withColumn(
+        "daily_return", relative_change(F.col("close"), F.col("prev_close"))
+    )
 
-def _average_measures() -> dict[str, Column]:
-    return {
-        "ma_20": F.avg("close").over(_last(SHORT_FRAME)),
-        "ma_50": F.avg("close").over(_last(LONG_FRAME)),
-    }
 
+def _add_averages(bars: DataFrame) -> DataFrame:
+    frames = {"ma_20": SHORT_FRAME, "ma_50": LONG_FRAME}
+    return (
+        bars.withColumn("ten_closes", F.sum("close").over(_last(10)))
+        .withColumns({name: _mean_of_blocks("ten_closes", 10, frames[name]) for name in frames})
+        .drop("ten_closes")
+    )
 
-def _volatility_measures() -> dict[str, Column]:
+
+def _add_volatility(returns: DataFrame) -> DataFrame:
     deviation = F.stddev_samp("daily_return").over(_last(SHORT_FRAME))
-    return {"volatility_20d": deviation, "volatility_20d_annualized": annualized(deviation)}
+    return returns.withColumn("volatility_20d", deviation).withColumn(
+        "volatility_20d_annualized", annualized(F.col("volatility_20d"))
+    )
 
 
-def _volume_measures() -> dict[str, Column]:
+def _add_volume_flags(bars: DataFrame) -> DataFrame:
     baseline = F.avg("volume").over(series().rowsBetween(-SHORT_FRAME, -1))
-    return {
-        "avg_volume_20d_prior": baseline,
-        "is_volume_anomaly": is_unusual(F.col("volume"), baseline),
-    }
+    return bars.withColumn("avg_volume_20d_prior", baseline).withColumn(
+        "is_volume_anomaly", is_unusual(F.col("volume"), F.col("avg_volume_20d_prior"))
+    )
 
 
 RETURNS = Mart(
     name="daily_returns",
     schema={**_KEY, "close": "double", "prev_close": "double", "daily_return": "double"},
-    measures=_return_measures,
+    add_measures=_add_returns,
     warm_up=1,
     lookback_days=10,
 )
 MOVING_AVERAGES = Mart(
     name="moving_averages",
     schema={**_KEY, "close": "double", "ma_20": "double", "ma_50": "double"},
-    measures=_average_measures,
+    add_measures=_add_averages,
     warm_up=LONG_FRAME,
     lookback_days=60,
 )
 VOLATILITY = Mart(
     name="volatility",
     schema={**_KEY, "volatility_20d": "double", "volatility_20d_annualized": "double"},
-    measures=_volatility_measures,
+    add_measures=_add_volatility,
     warm_up=SHORT_FRAME,
     lookback_days=30,
     upstream=RETURNS,
@@ -130,7 +152,7 @@ VOLUME_ANOMALY = Mart(
         "avg_volume_20d_prior": "double",
         "is_volume_anomaly": "boolean",
     },
-    measures=_volume_measures,
+    add_measures=_add_volume_flags,
     warm_up=SHORT_FRAME,
     lookback_days=30,
     required=("is_volume_anomaly",),
@@ -139,7 +161,8 @@ VOLUME_ANOMALY = Mart(
 # Each mart stands after its upstream mart.
 MARTS = (RETURNS, MOVING_AVERAGES, VOLATILITY, VOLUME_ANOMALY)
 
-_BAR_COLUMNS = [*BAR_KEY, "close", "volume"]
+# A bar's mart rows depend on at most this many bars before it, through a frame or a warm-up.
+REACH = max(mart.warm_up_bars for mart in MARTS)
 
 
 def with_indicators(bars: DataFrame) -> DataFrame:
@@ -148,16 +171,18 @@ def with_indicators(bars: DataFrame) -> DataFrame:
     A measure is null during its mart's warm-up.
     """
     wide = bars.withColumn("bar_no", F.row_number().over(series()))
+    once_warm = {}
     for mart in MARTS:
-        warm = F.col("bar_no") > mart.warm_up_bars
-        wide = wide.withColumns({n: F.when(warm, value) for n, value in mart.measures().items()})
-    return wide
+        wide = mart.add_measures(wide)
+        for name in mart.measures:
+            once_warm[name] = F.expr(f"IF(bar_no > {mart.warm_up_bars}, {name}, NULL)")
+    return wide.withColumns(once_warm)
 
 
 def join_marts(bars: DataFrame, marts: Mapping[Mart, DataFrame]) -> DataFrame:
     """Each bar's close and volume, with its values in the given marts; null where it has no row."""
-    joined = bars.select(*_BAR_COLUMNS)
+    joined, columns = bars, list(_BAR_COLUMNS)
     for mart, rows in marts.items():
-        measures = [name for name in mart.schema if name not in _BAR_COLUMNS]
-        joined = joined.join(rows.select(*BAR_KEY, *measures), BAR_KEY, "left")
-    return joined
+        joined = joined.join(rows.select(*BAR_KEY, *mart.measures), symbol_first(BAR_KEY), "left")
+        columns += mart.measures
+    return joined.select(columns)

@@ -8,15 +8,20 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketbars.functions.numbers import is_price, relative_change
-from marketbars.schemas import LISTING
+from marketbars.schemas import LISTING, symbol_first
 
 # Fewer returns than this say too little about a listing to compare it with others.
 MIN_RETURNS = 60
 
 
+def whole_listing() -> WindowSpec:
+    """The window over all rows of one listing."""
+    return Window.partitionBy(symbol_first(LISTING))
+
+
 def timeline() -> WindowSpec:
     """The window over one listing's rows in date order."""
-    return Window.partitionBy(*LISTING).orderBy("date")
+    return whole_listing().orderBy("date")
 
 
 def priced(bars: DataFrame) -> DataFrame:

@@ -9,16 +9,15 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.numbers import differs
 from marketbars.marts import facts
 from marketbars.marts.facts import MARTS, Mart
 from marketbars.marts.refresh import for_each_mart, mart_table
-from marketbars.schemas import BAR_KEY, LISTING, Schema
+from marketbars.schemas import BAR_KEY, LISTING, Schema, symbol_first
 from marketbars.storage.table import Table
 from marketbars.storage.warehouse import Warehouse
 
@@ -95,21 +94,27 @@ def sync_columns(table: Table) -> SchemaChange:
 
 def drift_audit(bars: DataFrame, stored: Mapping[Mart, DataFrame]) -> DataFrame:
     """Per mart, market and symbol, count the stored rows that a rebuild would add or correct."""
-    wide = facts.with_indicators(bars)
-    findings = [_drift(mart, mart.pick(wide), rows) for mart, rows in stored.items()]
-    return reduce(DataFrame.unionByName, findings).groupBy("mart", *LISTING).agg(
-        F.count_if("missing").alias("missing_rows"),
-        F.count_if(~F.col("missing")).alias("stale_rows"),
-        F.min("date").alias("first_bad_date"),
+    compared = facts.with_indicators(bars)
+    for mart, rows in stored.items():
+        found = rows.select(*BAR_KEY, F.struct(_AUDITED[mart]).alias(mart.relation))
+        compared = compared.join(found, symbol_first(BAR_KEY), "left")
+    return (
+        compared.select(*BAR_KEY, F.inline(F.array(*map(_drift, stored))))
+        .where(F.col("fault").isNotNull())
+        .groupBy("mart", *LISTING)
+        .agg(
+            F.count_if(F.col("fault") == "missing").alias("missing_rows"),
+            F.count_if(F.col("fault") == "stale").alias("stale_rows"),
+            F.min("date").alias("first_bad_date"),
+        )
     )
 
 
-def _drift(mart: Mart, rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
-    value = F.col(_AUDITED[mart])
-    found = stored.select(*BAR_KEY, value.alias("stored_value"), F.lit(True).alias("found"))
-    return (
-        rebuilt.join(found, BAR_KEY, "left")
-        .withColumn("missing", F.isnull("found"))
-        .where(F.col("missing") | differs(F.col("stored_value"), value))
-        .select(F.lit(mart.name).alias("mart"), *BAR_KEY, "missing")
+def _drift(mart: Mart) -> Column:
+    stored, measure = F.col(mart.relation), _AUDITED[mart]
+    fault = (
+        F.when(F.col("bar_no") <= mart.warm_up_bars, None)
+        .when(stored.isNull(), "missing")
+        .when(differs(stored[measure], F.col(measure)), "stale")
     )
+    return F.struct(F.lit(mart.name).alias("mart"), fault.alias("fault"))

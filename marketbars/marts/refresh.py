@@ -8,16 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.marts.context import bars_around
-from marketbars.marts.facts import MARTS, Mart, join_marts, with_indicators
+from marketbars.marts.facts import MARTS, REACH, Mart, join_marts, with_indicators
 from marketbars.marts.staging import stage_bars
 from marketbars.runtime import cached, concurrently, materialize
 from marketbars.schemas import BAR_KEY
 from marketbars.storage.table import Table
 from marketbars.storage.warehouse import Warehouse
 
-# A changed bar can alter the mart rows of this many later bars, through a frame or a warm-up.
-REACH = max(mart.warm_up_bars for mart in MARTS)
-
 
 def mart_table(warehouse: Warehouse, mart: Mart) -> Table:
     """Where a mart is stored."""
@@ -54,7 +51,7 @@ def apply_changes(warehouse: Warehouse) -> list[date] | None:
     """Bring the marts to equal a rebuild, given the pending changes of the raw table.
 
     Per symbol, only the rows from its first changed date to ``REACH`` bars after its last are
-    replaced, and only the months that hold such rows are rewritten. Returns those months, or None
+    replaced, and only the months that hold such rows are touched. Returns those months, or None
     if a mart was empty and has been built in full.
     """
     needs_build = concurrently(
@@ -107,21 +104,30 @@ def _merge_changes(warehouse: Warehouse, marts: Sequence[Mart]) -> list[date]:
         F.trunc("first_changed", "month"), F.col("last_changed"), F.expr("INTERVAL 1 MONTH")
     )
     months = [row[0] for row in spans.select(F.explode(each_month)).distinct().collect()]
-
-    def replace_spans(mart: Mart, stored: DataFrame) -> DataFrame:
-        stale = (stored["symbol"] == spans["symbol"]) & stored["date"].between(
-            spans["first_changed"], spans["last_changed"]
-        )
-        return stored.join(spans, stale, "left_anti").unionByName(mart.pick(wide))
-
     for_each_mart(
         warehouse,
         marts,
-        lambda mart: mart_table(warehouse, mart).merge(partial(replace_spans, mart), months),
+        lambda mart: _replace_spans(mart_table(warehouse, mart), months, spans, mart.pick(wide)),
     )
     return months
 
 
+def _replace_spans(table: Table, months: list[date], spans: DataFrame, rows: DataFrame) -> None:
+    """An ordinary new day replaces nothing, and is appended instead of rewriting its month.
+
+    If such an append dies halfway, the rerun finds its rows within the spans and merges.
+    """
+
+    def match_spans(stored: DataFrame, how: str) -> DataFrame:
+        in_span = stored["date"].between(spans["first_changed"], spans["last_changed"])
+        return stored.join(spans, (stored["symbol"] == spans["symbol"]) & in_span, how)
+
+    if match_spans(table.read(months), "left_semi").isEmpty():
+        table.append(rows)
+    else:
+        table.merge(lambda stored: match_spans(stored, "left_anti").unionByName(rows), months)
+
+
 def _recompute(bars: DataFrame) -> DataFrame:
     """The bars ahead of a change fill its frames and use up the warm-up, and are then dropped."""
     wide = with_indicators(bars.drop("open", "high", "low"))

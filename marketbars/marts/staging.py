@@ -11,23 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.schemas import BAR_KEY, VALUES
+from marketbars.schemas import BAR_KEY, VALUES, symbol_first
 from marketbars.vendors import SOURCES, Vendor, market_of_source
 
 # The lowest close wins, not the newest. The other values break ties, so the choice is stable.
 PREFERENCE = ["close", "open", "high", "low", "volume"]
 
-STAGED_SCHEMA = {
-    "market": "string",
-    "symbol": "string",
-    "date": "date",
-    "open": "double",
-    "high": "double",
-    "low": "double",
-    "close": "double",
-    "volume": "bigint",
-}
-
 
 def ranked_values() -> Column:
     """A row's five values as a struct in which the preferred row sorts lowest."""
@@ -41,7 +30,7 @@ def lowest_row() -> Column:
 
 def keep_lowest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The preferred row of each key."""
-    chosen = rows.groupBy(*key).agg(lowest_row().alias("chosen"))
+    chosen = rows.groupBy(symbol_first(key)).agg(lowest_row().alias("chosen"))
     return chosen.select(*key, *(f"chosen.{name}" for name in VALUES))
 
 
@@ -63,4 +52,5 @@ def stage_bars(raw: DataFrame) -> DataFrame:
 
 def stage_closes(raw: DataFrame) -> DataFrame:
     """Only the close of ``stage_bars``, which spares reading and shuffling four columns."""
-    return with_market(raw).groupBy(*BAR_KEY).agg(F.min("close").alias("close"))
+    closes = with_market(raw).groupBy(symbol_first(BAR_KEY)).agg(F.min("close").alias("close"))
+    return closes.select(*BAR_KEY, "close")

@@ -1,11 +1,11 @@
 """What the listings of a market have in common: a return factor, and busy days."""
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.numbers import is_finite
-from marketbars.marts.listings import MIN_RETURNS, listing_returns
+from marketbars.marts.listings import MIN_RETURNS, listing_returns, whole_listing
 from marketbars.operators.gram import DaySummary, solve_by_day
 from marketbars.runtime import materialize
 from marketbars.schemas import BAR_KEY, LISTING
@@ -20,7 +20,7 @@ def factor_loadings(bars: DataFrame) -> DataFrame:
     The vector has length 1 and a non-negative sum. ``explained_share`` is the part of all
     variance that the factor accounts for.
     """
-    listing, change = Window.partitionBy(*LISTING), F.col("daily_return")
+    listing, change = whole_listing(), F.col("daily_return")
     varies = F.min(change).over(listing) < F.max(change).over(listing)
     score = F.try_divide(change - F.avg(change).over(listing), F.stddev(change).over(listing))
     takes_part = varies & (F.count("*").over(listing) >= MIN_RETURNS)
@@ -46,7 +46,7 @@ def market_adjusted_volume(bars: DataFrame) -> DataFrame:
     The logarithm of volume is fitted by least squares as a listing effect plus a day effect. The
     listing effects are eliminated first, which leaves one equation per day.
     """
-    listing, level = Window.partitionBy(*LISTING), F.log("volume")
+    listing, level = whole_listing(), F.log("volume")
     cells = materialize(
         bars.where(F.col("volume") > 0).select(
             *BAR_KEY,

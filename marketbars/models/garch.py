@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.numbers import TRADING_DAYS_PER_YEAR
 from marketbars.marts.listings import listing_returns
-from marketbars.operators.arrays import as_series, map_array
+from marketbars.operators.arrays import as_series, map_arrays
 from marketbars.schemas import LISTING
 
 # alpha and beta are multiples of 1 / GRID_STEPS, and their sum stays below 1.
@@ -21,7 +21,7 @@ def fit_garch(bars: DataFrame, min_returns: int = TRADING_DAYS_PER_YEAR) -> Data
     return (
         as_series(listing_returns(bars), "daily_return")
         .where((F.size("daily_return") >= min_returns) & moves)
-        .select(*LISTING, map_array("daily_return", _fit, _FIT).alias("fit"))
+        .select(*LISTING, map_arrays(_fit, ["daily_return"], _FIT).alias("fit"))
         .select(*LISTING, "fit.*")
     )
 
@@ -54,4 +54,4 @@ def _fit(returns: np.ndarray) -> tuple[float, float, float, float, float]:
 
 def _loss(variances: np.ndarray, squares: np.ndarray) -> np.ndarray:
     """Twice the negative Gaussian log-likelihood per return, without its constant."""
-    return (np.log(variances) + squares / variances).mean(axis=-1)
+    return (np.log(variances).sum(axis=-1) + (1 / variances) @ squares) / len(squares)

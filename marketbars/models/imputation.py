@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketbars.analytics.history import fill_sessions
 from marketbars.analytics.peers import nearest_peers
-from marketbars.marts.listings import timeline
+from marketbars.marts.listings import timeline, whole_listing
 from marketbars.quality.prices import ordinary_move
 from marketbars.runtime import materialize
 from marketbars.schemas import BAR_KEY, LISTING
@@ -82,10 +82,7 @@ def _sessions(bars: DataFrame, holidays: DataFrame) -> DataFrame:
             .alias("gap_after"),
             F.when(~filled & ~after_filled, move).alias("daily_return"),
         )
-        .withColumn(
-            "typical_move",
-            F.sqrt(F.avg(F.col("daily_return") ** 2).over(Window.partitionBy(*LISTING))),
-        )
+        .withColumn("typical_move", F.sqrt(F.avg(F.col("daily_return") ** 2).over(whole_listing())))
     )
 
 

@@ -13,15 +13,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.numbers import is_price
-from marketbars.marts.listings import timeline
-from marketbars.operators.arrays import as_series, flatten_arrays
+from marketbars.marts.listings import timeline, whole_listing
+from marketbars.operators.arrays import as_series, flatten_arrays, in_smaller_batches
 from marketbars.quality.prices import ordinary_move
 from marketbars.runtime import cached, materialize, small_frame
-from marketbars.schemas import BAR_KEY, LISTING, ddl
+from marketbars.schemas import LISTING, ddl
 from marketbars.storage.table import store
 
 log = logging.getLogger(__name__)
@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 STATES = ("calm", "turbulent")
 DEGREES_OF_FREEDOM = 8
 
+_SERIES_AT_ONCE = 1000
 _MAX_PASSES = 100
 # Fitting stops when a pass adds less than this to the log-likelihood per move.
 _MIN_GAIN = 1e-4
@@ -116,7 +117,7 @@ def label_regimes(bars: DataFrame, model_dir: str) -> DataFrame:
     series = materialize(as_series(_scaled_moves(bars), "log_return", "move"))
     with cached(series.select("move")) as moves:
         model = fit(moves)
-    store(_describe(series, model), model_dir, "regime_model")
+    store(_describe(bars.sparkSession, model), model_dir, "regime_model")
 
     chance = "turbulent_probability"
     labelled = series.mapInArrow(
@@ -147,18 +148,21 @@ def fit(moves: DataFrame) -> RegimeModel:
 def _scaled_moves(bars: DataFrame) -> DataFrame:
     price = F.when(is_price(F.col("close")), F.col("close"))
     earlier = timeline().rowsBetween(Window.unboundedPreceding, -1)
-    log_return = ordinary_move(F.log(price / F.last(price, ignorenulls=True).over(earlier)))
-    typical = F.avg(F.abs("log_return")).over(Window.partitionBy(*LISTING))
     # A listing that never moves has no typical move, and is as calm as can be.
-    move = F.when(typical > 0, F.col("log_return") / typical).otherwise(F.col("log_return"))
-    return bars.select(*BAR_KEY, log_return.alias("log_return")).withColumn("move", move)
+    move = F.coalesce(F.try_divide("log_return", "typical"), "log_return")
+    return (
+        bars.withColumn("change", F.log(price / F.last(price, ignorenulls=True).over(earlier)))
+        .withColumn("log_return", ordinary_move(F.col("change")))
+        .withColumn("typical", F.avg(F.abs("log_return")).over(whole_listing()))
+        .withColumn("move", move)
+    )
 
 
 def _gather_evidence(moves: DataFrame, model: RegimeModel) -> Evidence | None:
     sizes = dict(zip(Evidence._fields, (2, 4, 2, 2, 1)))
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_smaller_batches(batches, _SERIES_AT_ONCE):
             _, evidence = model.smooth(batch["move"])
             yield pa.RecordBatch.from_pylist([evidence._asdict()])
 
@@ -174,13 +178,13 @@ def _gather_evidence(moves: DataFrame, model: RegimeModel) -> Evidence | None:
 def _add_chances(
     batches: Iterator[pa.RecordBatch], model: RegimeModel, name: str
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_smaller_batches(batches, _SERIES_AT_ONCE):
         chances, _ = model.smooth(batch["move"])
         offsets = np.append(0, np.cumsum(batch["move"].value_lengths()))
         yield batch.append_column(name, pa.ListArray.from_arrays(offsets, np.clip(chances, 0, 1)))
 
 
-def _describe(series: DataFrame, model: RegimeModel) -> DataFrame:
+def _describe(spark: SparkSession, model: RegimeModel) -> DataFrame:
     schema = {"state": "string", "start": "double", "stay": "double", "scale": "double"}
     states = zip(STATES, model.start, np.diag(model.transition), np.sqrt(model.variance))
-    return small_frame(series.sparkSession, (dict(zip(schema, state)) for state in states), schema)
+    return small_frame(spark, (dict(zip(schema, state)) for state in states), schema)

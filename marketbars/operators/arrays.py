@@ -1,6 +1,6 @@
 """The bridge from array columns to NumPy, for the recurrences that Spark has no function for."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from marketbars.schemas import LISTING, Schema, ddl
+from marketbars.schemas import LISTING, Schema, ddl, symbol_first
 
 
 def as_series(rows: DataFrame, *columns: str) -> DataFrame:
@@ -18,23 +18,28 @@ def as_series(rows: DataFrame, *columns: str) -> DataFrame:
     ``rows`` has at most one row per listing and date, so the calendar bounds the arrays.
     """
     packed = F.sort_array(F.collect_list(F.struct("date", *columns)))
-    series = rows.groupBy(*LISTING).agg(packed.alias("series"))
+    series = rows.groupBy(symbol_first(LISTING)).agg(packed.alias("series"))
     return series.select(*LISTING, *(f"series.{name}" for name in ("date", *columns)))
 
 
-def map_array(column: str, kernel: Callable[[np.ndarray], tuple], result: Schema) -> Column:
-    """Call ``kernel`` on each array of doubles, in Arrow batches, and give its tuple as a struct.
+def map_arrays(kernel: Callable[..., tuple], columns: Sequence[str], result: Schema) -> Column:
+    """Call ``kernel`` on each row's arrays of doubles, in Arrow batches, and give a struct.
 
-    The kernel sees null elements as NaN.
+    The kernel sees null elements as NaN, and returns a tuple with the fields of ``result``.
     """
     struct = StructType.fromDDL(ddl(result))
     arrow_struct = to_arrow_type(struct)
 
     @F.arrow_udf(struct)
-    def apply(arrays: pa.Array) -> pa.Array:
-        return pa.array([kernel(values) for values in split_arrays(arrays)], arrow_struct)
+    def apply(rows: pa.Array) -> pa.Array:
+        return pa.array(list(map(kernel, *map(split_arrays, rows.flatten()))), arrow_struct)
 
-    return apply(column)
+    return apply(F.struct(*columns))
+
+
+def in_smaller_batches(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches to at most so many rows, for kernels with large intermediates."""
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
 
 
 def flatten_arrays(arrays: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

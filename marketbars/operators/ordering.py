@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.runtime import materialize
+from marketbars.schemas import symbol_first
 
 SLICE = "_slice"
 _SLOT = "_slot"
@@ -22,8 +23,8 @@ _SLOT = "_slot"
 def sort_into_slices(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Sort by group and ascending order, and tag each row with its slice.
 
-    The cuts come from a sample and would differ if they were drawn again, so the result is
-    checkpointed before anything relies on them.
+    The cuts come from a sample, so ``rows`` is read twice. They would differ if they were drawn
+    again, so the result is checkpointed before anything relies on them.
     """
     ordered = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
     return materialize(
@@ -34,7 +35,8 @@ def sort_into_slices(rows: DataFrame, groups: Sequence[str], order: Sequence[str
 def with_position(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the ``group_size``.
 
-    Without ``groups``, all rows are numbered in one sequence.
+    This is for few, large groups, such as a market's days, whose number does not grow with the
+    data. Without ``groups``, all rows are numbered in one sequence.
     """
     sliced = sort_into_slices(rows, groups, order)
     group = Window.partitionBy(*groups)
@@ -47,7 +49,8 @@ def with_position(rows: DataFrame, groups: Sequence[str], order: Sequence[str])
         (F.sum("rows").over(group.orderBy(SLICE)) - F.col("last_slot")).alias("_offset"),
         F.sum("rows").over(group).alias("group_size"),
     )
-    return sliced.join(offsets, [SLICE, *groups]).select(
+    # One row per group, and one more for each cut.
+    return sliced.join(F.broadcast(offsets), [SLICE, *groups]).select(
         *rows.columns, (F.col(_SLOT) + F.col("_offset")).alias("position"), "group_size"
     )
 
@@ -112,5 +115,6 @@ def first_rows(
 
 def newest_rows(rows: DataFrame, groups: Sequence[str], version: Sequence[str]) -> DataFrame:
     """All rows, repeats included, that carry their group's greatest ``version``."""
-    newest = rows.groupBy(*groups).agg(F.max(F.struct(*version)).alias("newest"))
+    groups = symbol_first(groups)
+    newest = rows.groupBy(groups).agg(F.max(F.struct(*version)).alias("newest"))
     return rows.join(newest.select(*groups, "newest.*"), [*groups, *version], "left_semi")

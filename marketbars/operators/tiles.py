@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketbars.operators.arrays import flatten_arrays, spread_over_days
+from marketbars.runtime import broadcast_if_small, materialize
 from marketbars.schemas import Schema, ddl
 
 BLOCK_SIZE = 2048
@@ -55,7 +56,7 @@ def compare_in_tiles(
     sizes = series.groupBy(*groups).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     tile_key = [*groups, "low", "high"]
     copies = (
-        series.join(sizes, list(groups))
+        series.join(broadcast_if_small(materialize(sizes)), list(groups))
         .withColumn("block", F.pmod(F.xxhash64("symbol"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -77,7 +78,9 @@ def compare_in_tiles(
         labels = {name: pa.repeat(value, count) for name, value in zip(groups, group)}
         return pa.table(labels | dict(found), arrow_result)
 
-    return copies.groupBy(*tile_key).applyInArrow(compare, result)
+    # A fixed number of tasks: adaptive execution would merge them by bytes, not by arithmetic.
+    tasks = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return copies.repartition(tasks, *tile_key).groupBy(*tile_key).applyInArrow(compare, result)
 
 
 def _shared_days(tile: pa.Table) -> np.ndarray:

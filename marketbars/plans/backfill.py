@@ -54,10 +54,10 @@ def cut_into_chunks(start: date, end: date, chunk_days: int) -> list[Chunk]:
     """Cut an inclusive range every ``chunk_days`` days from its start, clipping the last chunk."""
     if chunk_days < 1:
         raise ValueError("a chunk must be at least one day long")
-    last = (end - start).days
+    firsts = (start + timedelta(days) for days in range(0, (end - start).days + 1, chunk_days))
     return [
-        Chunk(number, start + timedelta(first), start + timedelta(min(first + chunk_days - 1, last)))
-        for number, first in enumerate(range(0, last + 1, chunk_days), 1)
+        Chunk(number, first, min(first + timedelta(chunk_days - 1), end))
+        for number, first in enumerate(firsts, 1)
     ]
 
 
@@ -118,9 +118,7 @@ class Backfill:
             self.warehouse.spark,
             [
                 lambda: write_landing(self.warehouse.landing, kept),
-                lambda: self.dropped_symbols.replace_partitions(
-                    dropped.withColumn("chunk_no", F.lit(chunk.number))
-                ),
+                lambda: self.dropped_symbols.overwrite_partition(chunk.number, dropped),
                 kept.select("source").distinct().collect,
             ],
         )
@@ -164,11 +162,9 @@ class Backfill:
         return due_batches(self.sources, chunk.days(), self.holidays)
 
     def _save_statuses(self, chunk: Chunk, statuses: dict[Batch, str]) -> None:
-        rows = [
-            batch._asdict() | {"chunk_no": chunk.number, "status": status}
-            for batch, status in statuses.items()
-        ]
-        self.day_statuses.replace_partitions(small_frame(self.warehouse.spark, rows, DAY_STATUS))
+        rows = (batch._asdict() | {"status": status} for batch, status in statuses.items())
+        entries = small_frame(self.warehouse.spark, rows, DAY_STATUS)
+        self.day_statuses.overwrite_partition(chunk.number, entries.coalesce(1))
 
 
 def parse_range(start: date | str | None, end: date | str | None) -> tuple[date, date] | None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketbars.functions.dates import month_label, to_micros
 from marketbars.marts.facts import MARTS
 from marketbars.operators.calendars import date_span
-from marketbars.schemas import RAW_KEY, VALUES
+from marketbars.schemas import RAW_KEY, VALUES, symbol_first
 from marketbars.storage.landing import by_path
 
 _LOOKBACKS = sorted({mart.lookback_days for mart in MARTS})
@@ -16,21 +16,23 @@ _LOOKBACKS = sorted({mart.lookback_days for mart in MARTS})
 
 def duplicate_keys(raw: DataFrame) -> DataFrame:
     """The keys with several rows, and whether the close that staging keeps is outdated."""
-    versions = raw.groupBy(*RAW_KEY, *VALUES).agg(
+    key = symbol_first(RAW_KEY)
+    versions = raw.groupBy(*key, *VALUES).agg(
         F.count("*").alias("copies"), F.max("loaded_at").alias("loaded_at")
     )
-    newest_then_lowest = F.struct(-to_micros(F.col("loaded_at")), "close")
+    measures = {
+        "copies": F.sum("copies"),
+        "versions": F.count("*"),
+        "min_close": F.min("close"),
+        "max_close": F.max("close"),
+        "newest_close": F.min(F.struct(-to_micros(F.col("loaded_at")), "close"))["close"],
+    }
+    outdated = F.col("newest_close") != F.col("min_close")
     return (
-        versions.groupBy(*RAW_KEY)
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.count("*").alias("versions"),
-            F.min("close").alias("min_close"),
-            F.max("close").alias("max_close"),
-            F.min(newest_then_lowest)["close"].alias("newest_close"),
-        )
+        versions.groupBy(key)
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
         .where("copies > 1")
-        .withColumn("lowest_is_outdated", F.col("newest_close") != F.col("min_close"))
+        .select(*RAW_KEY, *measures, outdated.alias("lowest_is_outdated"))
     )
 
 

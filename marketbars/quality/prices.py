@@ -53,7 +53,7 @@ def ordinary_move(log_return: Column) -> Column:
 
 
 def with_jumps(bars: DataFrame, min_ratio: float = JUMP_RATIO) -> DataFrame:
-    """The priced bars with the ``ratio`` to the previous close and, if that is a jump, its ``kind``.
+    """The priced bars with the ``ratio`` to the previous close and, for a jump, its ``kind``.
 
     A jump that the next bar undoes is a ``spike``, a bad print, and the undoing is a ``recovery``.
     Any other is a ``level_shift``, such as a split.

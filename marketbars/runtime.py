@@ -26,6 +26,7 @@ def build_session(
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # A job runs hundreds of short plans, many of them again for each day or micro-batch.
         "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.sql.artifact.isolation.enabled": "false",
@@ -35,17 +36,16 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def tune_for_partitioned_tables(spark: SparkSession) -> None:
-    """Fill in three settings that affect only speed, where the session has not chosen them.
-
-    With Spark's defaults, a write of a few megabytes across hundreds of daily folders runs in a
-    single task, listing those folders takes one task each, and cached plans are not coalesced.
-    """
+def tune_session(spark: SparkSession) -> None:
+    """Fill in a few settings that affect only speed, where the session has not chosen them."""
+    cores = spark.sparkContext.defaultParallelism
     settings = {
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism":
-            str(spark.sparkContext.defaultParallelism),
+        # Split a hot join key even when the step after the join must then shuffle again.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+        # Write hundreds of small daily folders in parallel, and list them in few tasks.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
     }
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
@@ -58,14 +58,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="marketbars-")
+    folder = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        if not (folder or context.master.startswith("local")):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="marketbars-"))
+    return (folder or context.getCheckpointDir()).rstrip("/")
 
 
 def unique_name(label: str) -> str:

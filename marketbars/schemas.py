@@ -54,6 +54,15 @@ class SchemaError(ValueError):
     """A frame lacks a required column or holds it with another type."""
 
 
+def symbol_first(key: Iterable[str]) -> list[str]:
+    """A key in the order that sorts fastest, for grouping, joining and partitioning windows.
+
+    Spark's sorter compares a short prefix of the first column before it looks at whole rows. On a
+    market or a source, that shortcut would almost never decide.
+    """
+    return sorted(key, key=lambda name: not name.endswith("symbol"))
+
+
 def ddl(schema: Schema) -> str:
     """Spell a schema the way ``DataFrameReader.schema`` and ``CREATE TABLE`` take it."""
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())

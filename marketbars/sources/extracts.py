@@ -89,7 +89,7 @@ def judge_fetches(
         wanted = only_watched(in_range, requested)
         absent = requested.join(in_range.select(*UNIVERSE).distinct(), list(UNIVERSE), "left_anti")
 
-    bad_rows = materialize(checked.where(breaks_contract()).select(*REJECTED_FETCH))
+    bad_rows = _set_aside_bad_rows(checked)
     bad_fetches = broadcast_if_small(bad_rows.select(*FETCH).distinct())
     records = wanted.join(bad_fetches, FETCH, "left_anti").select(*FETCH_ROW, *BAR)
     if any(limit is not None for limit in (requested, start, end)):
@@ -110,7 +110,7 @@ def fetch_verdicts(checked: DataFrame) -> DataFrame:
     fetches = checked.groupBy(*FETCH).agg(
         F.min_by("symbol", "row_no").alias("symbol"), F.count("*").alias("row_count")
     )
-    errors = summarize_errors(checked.where(breaks_contract()), FETCH, "row_no")
+    errors = summarize_errors(_set_aside_bad_rows(checked), FETCH, "row_no")
     return fetches.join(errors, FETCH, "left").select(
         *FETCH,
         "symbol",
@@ -121,6 +121,11 @@ def fetch_verdicts(checked: DataFrame) -> DataFrame:
     )
 
 
+def _set_aside_bad_rows(checked: DataFrame) -> DataFrame:
+    """Checking is the costly part of reading responses, so it is done only this once."""
+    return materialize(checked.where(breaks_contract()).select(*REJECTED_FETCH))
+
+
 def _check_vendor(responses: DataFrame, vendor: Vendor) -> DataFrame:
     require_columns(responses, vendor.extract_schema, f"{vendor.source} extract")
     mapped = responses.select(

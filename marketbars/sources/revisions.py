@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from marketbars.marts.staging import lowest_row
 from marketbars.operators.ordering import SLICE, sort_into_slices, with_neighbours
-from marketbars.schemas import RAW_KEY, VALUES
+from marketbars.runtime import materialize
+from marketbars.schemas import RAW_KEY, VALUES, symbol_first
 from marketbars.storage.landing import FETCH_ORDER
 
 
@@ -16,10 +17,11 @@ def revision_history(records: DataFrame) -> DataFrame:
     agree, so a return to earlier values is a new version. A polled symbol can have any number of
     observations of one bar, which is why they are compared in slices rather than in one window.
     """
-    observations = records.groupBy(*RAW_KEY, *FETCH_ORDER).agg(lowest_row().alias("bar"))
-    sliced = sort_into_slices(observations, RAW_KEY, FETCH_ORDER)
+    key = symbol_first(RAW_KEY)
+    observations = materialize(records.groupBy(*key, *FETCH_ORDER).agg(lowest_row().alias("bar")))
+    sliced = sort_into_slices(observations, key, FETCH_ORDER)
     starts = (
-        with_neighbours(sliced, RAW_KEY, FETCH_ORDER, F.col("bar"))
+        with_neighbours(sliced, key, FETCH_ORDER, F.col("bar"))
         .where(~F.col("bar").eqNullSafe(F.col("previous")))
         .select(
             SLICE,
@@ -32,7 +34,7 @@ def revision_history(records: DataFrame) -> DataFrame:
     )
     start = F.struct("valid_from", "first_observation")
     end = F.coalesce("following.first_observation", F.col("all_observations") + 1)
-    return with_neighbours(starts, RAW_KEY, ["first_observation"], start).select(
+    return with_neighbours(starts, key, ["first_observation"], start).select(
         *RAW_KEY,
         F.col("position").cast("int").alias("version_no"),
         *(f"bar.{name}" for name in VALUES),

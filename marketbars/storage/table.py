@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.runtime import empty_frame, materialize, small_frame, tune_for_partitioned_tables
+from marketbars.runtime import empty_frame, materialize, small_frame, tune_session
 from marketbars.schemas import Schema, conform, ddl
 from marketbars.storage.folders import Folder
 
@@ -17,10 +17,16 @@ _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
 
 
+class ForeignFolderError(FileExistsError):
+    """A write was aimed at files that this library did not put there."""
+
+
 @dataclass(frozen=True)
 class Table:
     """The Parquet table ``name`` in the folder ``root``. It may have one writer at a time.
 
+    Any Parquet data can be read this way, but only a table that this class began can be written.
+
     Attributes:
         by_day: A date column whose days are the table's periods, its outermost folders.
         by_month: A date column whose months are the periods instead.
@@ -57,26 +63,21 @@ class Table:
         """Its columns, with the derived partition column of a monthly table."""
         return {**self.schema, MONTH: "date"} if self.by_month else self.schema
 
-    def exists(self) -> bool:
-        """Whether a write has ever completed."""
-        return any(not name.startswith(("_", ".")) for name in self._folder.names())
+    # Reading
 
     def read(self, periods: Iterable[date] | None = None) -> DataFrame:
         """Its rows, or those of some periods, in which case no other folder is even listed.
 
         A table that was never written is empty. The frame is good until the next write.
         """
+        reader = self.spark.read.schema(ddl(self.physical_schema))
         if periods is None:
             paths = [self.path] if self._folder.exists() else []
-        elif self._period_column:
-            paths = [self._period_path(day) for day in sorted(set(periods) & set(self.periods()))]
         else:
-            raise ValueError(f"{self.name} is not partitioned by date")
+            reader = reader.option("basePath", self.path)
+            paths = [self._subfolder(day) for day in sorted(set(periods) & set(self.periods()))]
         if not paths:
             return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(ddl(self.physical_schema))
-        if periods is not None:
-            reader = reader.option("basePath", self.path)
         rows = reader.parquet(*paths).select(*self.schema)
         # Spark reads an empty partition value back as null.
         return rows.fillna("", list(self.then_by)) if self.then_by else rows
@@ -85,11 +86,14 @@ class Table:
         """Its rows in some months, each given by its first day."""
         return self.read(period for period in self.periods() if period.replace(day=1) in months)
 
-    def periods(self) -> list[date]:
-        """The days or months (by their first day) that have a folder, in order."""
+    def periods(self, first: date = date.min, last: date = date.max) -> list[date]:
+        """The stored days or months (by their first day) that overlap a range, in order."""
+        if not self._period_column:
+            raise ValueError(f"{self.name} is not partitioned by date")
         prefix = f"{self._period_column}="
-        names = [name for name in self._folder.names() if name.startswith(prefix)]
-        return [date.fromisoformat(name.removeprefix(prefix)) for name in names]
+        names = (name for name in self._folder.names() if name.startswith(prefix))
+        stored = (date.fromisoformat(name.removeprefix(prefix)) for name in names)
+        return [period for period in stored if self.period_of(first) <= period <= last]
 
     def period_of(self, day: date) -> date:
         """The period that holds a day."""
@@ -99,9 +103,15 @@ class Table:
         """The periods that hold these rows. The calendar bounds their number."""
         return sorted(row[0] for row in rows.select(self._period()).distinct().collect())
 
+    def exists(self) -> bool:
+        """Whether it has data files, be they without rows."""
+        return any(not name.startswith(("_", ".")) for name in self._folder.names())
+
     def is_empty(self) -> bool:
         """Whether it has no rows."""
-        return self.read().isEmpty()
+        if not self._period_column:
+            return self.read().isEmpty()
+        return all(self.read([period]).isEmpty() for period in self.periods())
 
     def newest_date(self) -> date | None:
         """The greatest date in a table with periods, read from the newest period with rows."""
@@ -118,6 +128,8 @@ class Table:
             del found[MONTH]
         return replace(self, schema=found)
 
+    # Writing
+
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
         self.recover()
@@ -126,16 +138,23 @@ class Table:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all its rows."""
         self.recover()
-        self._overwrite(self._writer(rows), "static")
+        _replacing(self._writer(rows), "static").parquet(self.path)
 
     def overwrite_with(self, rows: Iterable[Mapping[str, object]]) -> None:
         """Replace all its rows with a few literal ones."""
         self.overwrite(small_frame(self.spark, rows, self.schema).coalesce(1))
 
+    def overwrite_partition(self, value: date | int, rows: DataFrame) -> None:
+        """Replace one outermost partition, even with no rows. ``rows`` need not have its column."""
+        self.recover()
+        self._overwrite_partition(value, rows)
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` has data, and leave all others alone."""
+        if not self.partition_columns:
+            raise ValueError(f"{self.name} is not partitioned")
         self.recover()
-        self._overwrite(self._writer(rows), "dynamic")
+        _replacing(self._writer(rows), "dynamic").parquet(self.path)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Let ``rows`` replace all stored rows with the same key, and keep the others.
@@ -156,21 +175,29 @@ class Table:
 
         Overwriting Parquet is not atomic, and a merge that died halfway would lose the stored rows
         it was about to write back. The result is therefore staged in full before the table is
-        touched, and the next writer finishes a merge that was staged but not published.
+        touched, and the next writer finishes a merge that was staged but not published. A merge
+        may empty a whole period, but not just one partition within it.
         """
         self.recover()
         if periods is not None and not periods:
             return
-        with self._merges.temporary_child("merge") as stage:
+        with self._journal.temporary_child("merge") as stage:
             staged = replace(self, root=stage.path)
             staged._writer(combine(self.read(periods))).parquet(staged.path)
             stage.write_text(_STAGED, json.dumps(periods, default=date.isoformat))
             self._publish(stage)
 
     def recover(self) -> None:
-        """Finish a merge that was interrupted after its result had been staged."""
-        merges = self._merges
-        for stage in map(merges.child, merges.names()):
+        """Get ready to write: check that the table is ours, and finish an interrupted merge.
+
+        Every write does this first. So should a job that decides what to write from stored rows.
+        """
+        journal = self._journal
+        if not journal.exists():
+            if self._folder.names():
+                raise ForeignFolderError(f"{self.path} was not written by this library")
+            journal.create()
+        for stage in map(journal.child, journal.names()):
             names = stage.names()
             if _STAGED in names and _PUBLISHED not in names:
                 self._publish(stage)
@@ -179,20 +206,21 @@ class Table:
         staged = replace(self, root=stage.path)
         periods = json.loads(stage.read_text(_STAGED))
         writer = self._writer(staged.read(), balance=False)
-        self._overwrite(writer, "static" if periods is None else "dynamic")
-        # A dynamic overwrite skips periods that are left without rows.
-        emptied = set(map(date.fromisoformat, periods or [])) - set(staged.periods())
-        for period in emptied.intersection(self.periods()):
-            self._clear(period)
+        if periods is None:
+            _replacing(writer, "static").parquet(self.path)
+        else:
+            _replacing(writer, "dynamic").parquet(self.path)
+            # A dynamic overwrite skips periods that are left without rows.
+            emptied = set(map(date.fromisoformat, periods)) - set(staged.periods())
+            for period in emptied.intersection(self.periods()):
+                self._overwrite_partition(period, empty_frame(self.spark, self.schema))
         stage.write_text(_PUBLISHED, "")
 
-    def _clear(self, period: date) -> None:
-        nothing = empty_frame(self.spark, self.schema).drop(self._period_column)
-        writer = nothing.write.partitionBy(*self.then_by).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self._period_path(period))
-
-    def _overwrite(self, writer: DataFrameWriter, scope: str) -> None:
-        writer.mode("overwrite").option("partitionOverwriteMode", scope).parquet(self.path)
+    def _overwrite_partition(self, value: date | int, rows: DataFrame) -> None:
+        outermost, *inner = self.partition_columns
+        schema = {name: kind for name, kind in self.schema.items() if name != outermost}
+        writer = conform(rows, schema, self.name).write.partitionBy(inner)
+        _replacing(writer, "static").parquet(self._subfolder(value))
 
     def _writer(self, rows: DataFrame, balance: bool = True) -> DataFrameWriter:
         """Rebalancing gives few large files: small partitions share a task, large ones split."""
@@ -200,20 +228,21 @@ class Table:
         levels = self.partition_columns
         if not levels:
             return rows.write
-        tune_for_partitioned_tables(rows.sparkSession)
+        tune_session(rows.sparkSession)
         if self.by_month:
             rows = rows.withColumn(MONTH, self._period())
         if balance:
             rows = rows.hint("rebalance", *levels)
-        return rows.sortWithinPartitions(*levels, *self.sorted_by).write.partitionBy(*levels)
+        return rows.sortWithinPartitions(*levels, *self.sorted_by).write.partitionBy(levels)
 
     @property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
     @property
-    def _merges(self) -> Folder:
-        return Folder(self.spark, f"{self.root}/merges/{self.name}")
+    def _journal(self) -> Folder:
+        """Made before the first write, it marks the table as ours and holds its staged merges."""
+        return Folder(self.spark, f"{self.root}/journal/{self.name}")
 
     @property
     def _period_column(self) -> str | None:
@@ -222,8 +251,8 @@ class Table:
     def _period(self) -> Column:
         return F.trunc(self.by_month, "month") if self.by_month else F.col(self.by_day)
 
-    def _period_path(self, period: date) -> str:
-        return f"{self.path}/{self._period_column}={period}"
+    def _subfolder(self, value: date | int) -> str:
+        return f"{self.path}/{self.partition_columns[0]}={value}"
 
 
 def store(rows: DataFrame, root: str, name: str) -> DataFrame:
@@ -231,3 +260,8 @@ def store(rows: DataFrame, root: str, name: str) -> DataFrame:
     table = Table(rows.sparkSession, root, name, dict(rows.dtypes))
     table.overwrite(rows)
     return table.read()
+
+
+def _replacing(writer: DataFrameWriter, scope: str) -> DataFrameWriter:
+    """The scope is set on each write, so that the session's default never decides what is lost."""
+    return writer.mode("overwrite").option("partitionOverwriteMode", scope)

@@ -8,7 +8,7 @@ from marketbars.marts.context import bars_around
 from marketbars.marts.facts import SHORT_FRAME, is_unusual
 from marketbars.marts.staging import lowest_row, ranked_values, with_market
 from marketbars.runtime import cached, materialize
-from marketbars.schemas import BAR_KEY, LISTING, RAW_KEY
+from marketbars.schemas import BAR_KEY, LISTING, RAW_KEY, symbol_first
 from marketbars.storage.warehouse import Warehouse
 from marketbars.streaming.job import StreamJob, append_once
 from marketbars.streaming.marts import bar_table, new_or_preferred
@@ -23,6 +23,8 @@ ALERT = {
     "avg_volume_20d_prior": "double",
 }
 
+_BAR = symbol_first(BAR_KEY)
+
 # Times are microseconds. These two stand for "before this micro-batch" and "not yet".
 _LONG_AGO = -(2**63)
 _NEVER = 2**63 - 1
@@ -56,21 +58,21 @@ class VolumeAlerts(StreamJob):
     def _raise_alerts(self, rows: DataFrame, batch_id: int) -> None:
         loads = (
             with_market(rows)
-            .groupBy(*BAR_KEY, to_micros(F.col("loaded_at")).alias("since"))
+            .groupBy(*_BAR, to_micros(F.col("loaded_at")).alias("since"))
             .agg(lowest_row().alias("bar"))
         )
         judged = with_market(self.judged_bars.read(self.judged_bars.periods_of(rows)))
         arrivals = materialize(
-            loads.groupBy(*BAR_KEY)
+            loads.groupBy(_BAR)
             .agg(F.min("since").alias("since"), F.min_by("bar", "since").alias("bar"))
-            .join(judged, BAR_KEY, "left_anti")
+            .join(judged, _BAR, "left_anti")
         )
         spans = arrivals.groupBy(*LISTING).agg(
             F.min("date").alias("first_changed"), F.max("date").alias("last_changed")
         )
         context = bars_around(self.judged_bars, spans, before=SHORT_FRAME, after=0)
         if context is not None:
-            known = context.select(*BAR_KEY, F.lit(_LONG_AGO), ranked_values())
+            known = context.select(*_BAR, F.lit(_LONG_AGO), ranked_values())
             append_once(self.alerts, _alerts(_versions(known, arrivals, loads)), batch_id)
 
 
@@ -84,13 +86,13 @@ def _versions(known: DataFrame, arrivals: DataFrame, loads: DataFrame) -> DataFr
     arrival_times = arrivals.groupBy(*LISTING).agg(F.collect_set("since").alias("times"))
     next_arrival = F.array_min(F.filter("times", lambda time: time >= F.col("since")))
     corrections = (
-        loads.join(first_versions.select(*BAR_KEY, F.col("bar").alias("first_bar")), BAR_KEY)
+        loads.join(first_versions.select(*BAR_KEY, F.col("bar").alias("first_bar")), _BAR)
         .where("bar < first_bar")
         .join(arrival_times, LISTING)
         .groupBy(*BAR_KEY, F.coalesce(next_arrival, F.lit(_NEVER)).alias("since"))
         .agg(F.min("bar").alias("bar"), F.lit(False).alias("is_arrival"))
     )
-    history = Window.partitionBy(*BAR_KEY).orderBy("since")
+    history = Window.partitionBy(_BAR).orderBy("since")
     return (
         first_versions.withColumn("is_arrival", F.col("since") > _LONG_AGO)
         .unionByName(corrections)
@@ -108,7 +110,8 @@ def _versions(known: DataFrame, arrivals: DataFrame, loads: DataFrame) -> DataFr
 def _alerts(versions: DataFrame) -> DataFrame:
     def with_prior_volumes(bar: Column) -> Column:
         then_known = F.filter(
-            "versions", lambda v: (v.date < bar.date) & (v.since <= bar.since) & (bar.since < v.until)
+            "versions",
+            lambda v: (v.date < bar.date) & (v.since <= bar.since) & (bar.since < v.until),
         )
         return bar.withField("prior", F.slice(then_known, 1, SHORT_FRAME)["volume"])
 
@@ -116,7 +119,7 @@ def _alerts(versions: DataFrame) -> DataFrame:
     arrivals = F.transform(F.filter("versions", lambda v: v.is_arrival), with_prior_volumes)
     total = F.aggregate("prior", F.lit(0.0), lambda so_far, volume: so_far + volume)
     return (
-        versions.groupBy(*LISTING)
+        versions.groupBy(symbol_first(LISTING))
         .agg(F.sort_array(F.collect_list(version), asc=False).alias("versions"))
         .select(*LISTING, F.inline(arrivals))
         .where(F.size("prior") == SHORT_FRAME)

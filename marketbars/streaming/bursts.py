@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from marketbars.functions.dates import to_micros
 from marketbars.runtime import cached, materialize
 from marketbars.sources.extracts import Extracts, check_rows
-from marketbars.storage.table import Table
 from marketbars.storage.warehouse import Warehouse
 from marketbars.streaming.job import StreamJob, append_once
 
@@ -49,11 +48,11 @@ class FetchBursts(StreamJob):
                 return
             append_once(self.activity, fresh, batch_id)
             # A burst is filed under the day on which it ends.
-            open_months = _periods_from(self.activity, earliest)
+            open_months = self.activity.periods(first=earliest)
             reopened = self._rebuild_points(fresh, open_months)
 
         oldest = reopened.agg(F.min("since").cast("date")).first()[0]
-        activity = self.activity.read(_periods_from(self.activity, oldest))
+        activity = self.activity.read(self.activity.periods(first=oldest))
         rebuilt = _bursts(activity.join(reopened, _PAIR).where("first_at >= since"))
 
         def replace_reopened(stored: DataFrame) -> DataFrame:
@@ -78,10 +77,6 @@ class FetchBursts(StreamJob):
         )
 
 
-def _periods_from(table: Table, day: date) -> list[date]:
-    return [period for period in table.periods() if period >= table.period_of(day)]
-
-
 def _summed_into_slots(rows: DataFrame) -> DataFrame:
     slot = F.floor(to_micros(F.col("fetched_at")) / (GAP // timedelta(microseconds=1)))
     return rows.groupBy(*_PAIR, slot.alias("slot"), "fetch_id").agg(

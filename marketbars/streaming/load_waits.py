@@ -63,7 +63,7 @@ class LoadWaits(StreamJob):
             append_once(self.events, fresh, batch_id)
 
             low, high = first - MAX_WAIT, last + MAX_WAIT
-            months = [m for m in self.events.periods() if self.events.period_of(low) <= m <= high]
+            months = self.events.periods(low, high)
             nearby = self.events.read(months).where(F.col("day").between(low, high)).select(*_EVENT)
             writes = nearby.where(~F.col("is_load") & (F.col("day") <= last))
             affected = _with_keys_of(writes, fresh)

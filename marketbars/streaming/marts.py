@@ -46,7 +46,7 @@ def bar_table(warehouse: Warehouse, name: str) -> Table:
 
 
 def new_or_preferred(bars: Table, rows: DataFrame) -> DataFrame:
-    """The bars of ``rows`` that the table lacks, or that staging would prefer to the stored ones."""
+    """The bars of ``rows`` that the table lacks, or that staging prefers to the stored ones."""
     bars.recover()
     stored = bars.read(bars.periods_of(rows)).select(*RAW_KEY, ranked_values().alias("stored"))
     return materialize(

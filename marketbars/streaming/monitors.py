@@ -9,7 +9,7 @@ from marketbars.functions.dates import from_micros, to_micros
 from marketbars.operators.ordering import with_position
 from marketbars.quality.coverage import is_outage
 from marketbars.quality.freshness import DAILY_RUN_TIME, with_freshness
-from marketbars.runtime import cached
+from marketbars.runtime import broadcast_if_small, cached, materialize
 from marketbars.schemas import BATCH_KEY, RAW_KEY
 from marketbars.sources.contract import breaks_contract
 from marketbars.sources.extracts import Extracts, check_rows
@@ -84,7 +84,8 @@ class GateReadiness(StreamJob):
 
     def __init__(self, warehouse: Warehouse, landed_stream: DataFrame, watched: DataFrame):
         super().__init__(warehouse, by_path(landed_stream, "written_at"))
-        self.watched = watched
+        self.watched = materialize(watched)
+        self.expected = broadcast_if_small(materialize(expected_symbols(self.watched)))
         self.arrivals = warehouse.table("landing_arrivals", _ARRIVAL, by_day="date")
         self.readiness = warehouse.table("gate_readiness", _READINESS, by_day="date")
 
@@ -96,7 +97,7 @@ class GateReadiness(StreamJob):
         enough = ~is_outage(F.col("expected"), F.col("position"))
         self.readiness.replace_partitions(
             with_position(self.arrivals.read(days), BATCH_KEY, ["written_at", "symbol"])
-            .join(expected_symbols(self.watched), "source")
+            .join(self.expected, "source")
             .groupBy(*BATCH_KEY, "expected")
             .agg(
                 F.count("*").alias("found"),

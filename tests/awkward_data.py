@@ -122,7 +122,7 @@ def _with_faults(rng: random.Random, row: dict) -> list[dict]:
         on_the_hour = [datetime.combine(row["date"], time(hour)) for hour in (0, 6, 18)]
         row["loaded_at"] = rng.choice([*moments, *on_the_hour, datetime(2024, 3, 10, 2, 30)])
     copies = [row]
-    while row["symbol"] != "DOUBLING" and rng.random() < (0.6 if row["symbol"] == "ZQIX0" else 0.05):
+    while rng.random() < {"DOUBLING": 0, "ZQIX0": 0.6}.get(row["symbol"], 0.05):
         changes = [
             {},
             {"volume": rng.randrange(100_000)},
@@ -193,9 +193,13 @@ def _responses(rng: random.Random, vendor: Vendor) -> list[dict]:
     rows = []
     for fetch_id, (symbol, at, bars) in zip(rng.sample(range(10**6), len(fetches)), fetches):
         for row_no, bar in enumerate(bars, 1):
-            spelling = rng.choice([symbol, symbol, symbol.lower(), f"\N{IDEOGRAPHIC SPACE}{symbol}\t"])
-            moment = at + timedelta(hours=rng.choice([0, 0, 0, 2]) * (row_no - 1))
-            head = {"fetch_id": fetch_id, "row_no": row_no, "fetched_at": moment, "symbol": spelling}
+            padded = f"\N{IDEOGRAPHIC SPACE}{symbol}\t"
+            head = {
+                "fetch_id": fetch_id,
+                "row_no": row_no,
+                "fetched_at": at + timedelta(hours=rng.choice([0, 0, 0, 2]) * (row_no - 1)),
+                "symbol": rng.choice([symbol, symbol, symbol.lower(), padded]),
+            }
             rows.append(head | _as_sent(rng, vendor, bar))
     garbled = {"fetch_id": -1, "fetched_at": datetime(2024, 3, 10, 2, 30), "symbol": "AAA"}
     return rows + [garbled | {"row_no": row_no} for row_no in range(14, 0, -1)]

@@ -81,6 +81,7 @@ def test_hashed_search_finds_nine_in_ten_close_peers(spark, data_root):
         for peer, cosine in others.nlargest(5).items()
         if cosine >= 0.7
     }
-    peers = nearest_peers(listing_returns(Inputs(spark, data_dir).closes()), bucket_size=bucket_size)
+    returns = listing_returns(Inputs(spark, data_dir).closes())
+    peers = nearest_peers(returns, bucket_size=bucket_size)
     found = {tuple(row[:3]) for row in peers.collect()}
     assert len(wanted) > 100 and len(wanted & found) >= 0.9 * len(wanted)

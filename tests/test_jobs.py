@@ -91,7 +91,8 @@ def test_run_that_dies_between_load_and_marts_is_retried(spark, warehouse):
 
 @pytest.mark.slow
 def test_stale_raw_table_blocks_the_marts(spark, warehouse, monkeypatch):
-    warehouse.raw.overwrite(small_frame(spark, [bar("A", date(2023, 1, d), d) for d in (2, 3)], RAW))
+    history = [bar("A", day, 5) for day in weekdays(2, date(2023, 1, 2))]
+    warehouse.raw.overwrite(small_frame(spark, history, RAW))
     monkeypatch.setattr(daily, "load_landed", lambda *args: None)
     run = DailyIngest(warehouse, responses(spark), watching(spark, SYMBOLS)).run(DAYS[0])
     assert run.failed_stage == "freshness"

@@ -129,10 +129,12 @@ def test_clusters_are_settled_and_beat_volatility_bands(spark, data_dir, tmp_pat
 
 
 def test_anomaly_forecast_beats_the_base_rate_on_held_out_rows(spark, sample_dir, tmp_path):
-    forecast = forecast_anomalies(volume_anomaly(spark, sample_dir), queries.SPLIT_DAY, str(tmp_path))
+    flags = volume_anomaly(spark, sample_dir)
+    forecast = forecast_anomalies(flags, queries.SPLIT_DAY, str(tmp_path))
     mart = sql_frame(
         sample_dir,
-        """SELECT *, lead(is_volume_anomaly) OVER days AS outcome, lead(date) OVER days AS next_date,
+        """SELECT *, lead(is_volume_anomaly) OVER days AS outcome,
+                  lead(date) OVER days AS next_date,
                   if(avg_volume_20d_prior > 0, volume / avg_volume_20d_prior, 0) AS ratio
            FROM {{volume_anomaly}} WINDOW days AS (PARTITION BY market, symbol ORDER BY date)
            QUALIFY outcome IS NOT NULL""",

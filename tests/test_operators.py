@@ -58,9 +58,8 @@ def test_hot_group_is_spread_and_its_neighbours_cross_the_cuts(rows, groups):
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = random.Random(5).sample(range(100), 100)
     edges = [*pairwise(chain), *((150, leaf) for leaf in range(100, 150)), (200, 200)]
-    frame = small_frame(
-        spark, ({"graph": 1, "a": a, "b": b} for a, b in edges), dict.fromkeys(("graph", *"ab"), "int")
-    )
+    schema = {"graph": "int", "a": "int", "b": "int"}
+    frame = small_frame(spark, ({"graph": 1, "a": a, "b": b} for a, b in edges), schema)
     roots = dict(tuples(lowest_reachable(frame, ["graph"]), "node", "root"))
     assert roots == dict.fromkeys(range(1, 100), 0) | dict.fromkeys(range(101, 151), 100)
 

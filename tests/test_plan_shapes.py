@@ -55,7 +55,7 @@ def test_marts_of_the_close_read_only_what_they_need(spark, awkward_dir, capsys)
 
 @pytest.mark.parametrize("name", ["top_movers", "contract_report"])
 def test_top_rows_are_cut_before_the_shuffle(spark, awkward_dir, capsys, name):
-    assert re.search(r"row_number\(\), 10, Partial", plan_of(QUERIES[name](spark, awkward_dir), capsys))
+    assert "row_number(), 10, Partial" in plan_of(QUERIES[name](spark, awkward_dir), capsys)
 
 
 @pytest.mark.parametrize(

@@ -12,7 +12,7 @@ from marketbars.schemas import RAW, SchemaError
 from marketbars.sources.extracts import extract
 from marketbars.storage.landing import write_landing
 from marketbars.storage.raw import Batch
-from marketbars.storage.table import Table
+from marketbars.storage.table import ForeignFolderError, Table
 from marketbars.vendors import INTL, VN
 from tests.builders import bar, crashing, data_files, extracts_of, response, tuples, watching
 
@@ -38,7 +38,7 @@ def test_upsert_rewrites_only_the_touched_period(spark, table):
     table.upsert(small_frame(spark, [bar("A", FEBRUARY, 9), bar("C", FEBRUARY, 4)], RAW), KEY)
     assert tuples(table.read(), "symbol", "close") == [("A", 1), ("A", 9), ("B", 3), ("C", 4)]
     assert january and data_files(table, "month=2024-01-01/*") == january
-    assert not list(Path(table.root, "merges", table.name).iterdir())
+    assert not list(Path(table.root, "journal", table.name).iterdir())
 
 
 def test_merge_can_empty_a_period(table):
@@ -73,6 +73,15 @@ def test_wrong_type_is_refused_before_anything_is_written(table):
     assert data_files(table) == before
 
 
+def test_files_of_others_are_never_overwritten(spark, tmp_path):
+    keepsake = tmp_path / "landing" / "notes.txt"
+    keepsake.parent.mkdir()
+    keepsake.write_text("not ours")
+    with pytest.raises(ForeignFolderError):
+        Table(spark, str(tmp_path), "landing", RAW).overwrite_with([])
+    assert keepsake.exists()
+
+
 def test_landing_a_symbol_again_keeps_the_days_other_symbols(warehouse):
     land(warehouse, [response(VN, 5, "A", JANUARY), response(VN, 6, "0050", JANUARY)])
     keys = land(warehouse, [response(VN, 1, "A", JANUARY, row_no=n) for n in (1, 2)])
