@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marketbars.marts.listings import MIN_RETURNS, listing_returns, priced
 from marketbars.operators.arrays import as_series
 from marketbars.operators.components import lowest_reachable
+from marketbars.operators.joins import splittable
 from marketbars.operators.tiles import BLOCK_SIZE, Block, compare_in_tiles
 from marketbars.runtime import materialize
 from marketbars.schemas import LISTING
@@ -96,6 +97,7 @@ def comovement_groups(
     edges = local.select("market", F.col("symbol").alias("a"), F.col("hub").alias("b"))
     roots = lowest_reachable(edges, ["market"]).toDF(*LISTING, "group_symbol")
     group = ["market", "group_symbol"]
+    members = roots.groupBy(*group).agg(F.count("*").alias("others"))
     return (
         priced(bars)
         .select(*LISTING)
@@ -103,7 +105,7 @@ def comovement_groups(
         .join(local.groupBy(*LISTING).agg(F.sum("links").alias("links")), LISTING, "left")
         .join(roots, LISTING, "left")
         .withColumn("group_symbol", F.coalesce("group_symbol", "symbol"))
-        .join(roots.groupBy(*group).agg(F.count("*").alias("others")), group, "left")
+        .join(splittable(members), group, "left")
         .select(
             *LISTING,
             "group_symbol",

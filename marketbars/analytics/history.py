@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketbars.functions.dates import months_between
 from marketbars.functions.numbers import relative_change
 from marketbars.marts.facts import SHORT_FRAME
 from marketbars.marts.listings import priced, timeline, whole_listing
@@ -103,12 +104,12 @@ def month_end_snapshots(raw: DataFrame) -> DataFrame:
         .groupBy(symbol_first(LISTING))
         .agg(
             F.sort_array(F.collect_list(version), asc=False).alias("versions"),
-            F.trunc(F.min("known_from"), "month").alias("first_month"),
+            F.min("known_from").alias("first_cut_off"),
         )
         .withColumn("last_cut_off", raw.agg(F.max(cut_off)).scalar())
     )
     as_of = F.col("as_of")
-    months = F.sequence("first_month", "last_cut_off", F.expr("INTERVAL 1 MONTH"))
+    months = months_between(F.col("first_cut_off"), F.col("last_cut_off"))
     known = F.filter(
         "versions",
         lambda v: (v.known_from <= as_of) & (v.known_until.isNull() | (as_of < v.known_until)),

@@ -24,6 +24,11 @@ def days_between(first: Column, last: Column) -> Column:
     return F.when(first <= last, F.sequence(first, last))
 
 
+def months_between(first: Column, last: Column) -> Column:
+    """The first days of the months that an inclusive range of days touches, as an array."""
+    return F.sequence(F.trunc(first, "month"), F.last_day(last), F.expr("INTERVAL 1 MONTH"))
+
+
 def chunk_number(day: Column, start: Column, chunk_days: int) -> Column:
     """Which run of ``chunk_days`` calendar days from ``start`` holds ``day``, counted from 1."""
     return (F.floor(F.datediff(day, start) / chunk_days) + 1).cast("int")

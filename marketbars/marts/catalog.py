@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketbars.marts.facts import MARTS
 from marketbars.marts.refresh import mart_table
-from marketbars.marts.staging import PREFERENCE
+from marketbars.marts.staging import PREFERENCE, stage_bars
 from marketbars.runtime import concurrently
 from marketbars.schemas import VALUES, ddl
 from marketbars.storage.table import Table
@@ -45,6 +45,22 @@ def publish(warehouse: Warehouse, namespace: str) -> None:
         spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {text}")
 
 
+def publish_by_symbol(warehouse: Warehouse, namespace: str, buckets: int) -> DataFrame:
+    """Store a snapshot of the staged bars, bucketed by symbol, as ``bars_by_symbol``.
+
+    This pays off before a run of many analytics. Given the returned frame in place of
+    ``stage_bars``, their per-symbol windows and arrays need no shuffle.
+    """
+    _claim(warehouse, namespace)
+    bars = stage_bars(warehouse.raw.read())
+    table = warehouse.table("bars_by_symbol", dict(bars.dtypes))
+    table.recover()
+    name = f"{namespace}.{table.name}"
+    writer = bars.repartition(buckets, "symbol").write.bucketBy(buckets, "symbol")
+    writer.sortBy("symbol", "date").saveAsTable(name, "parquet", "overwrite", path=table.uri)
+    return warehouse.spark.table(name)
+
+
 def describe_relations(spark: SparkSession, namespace: str) -> DataFrame:
     """One row per published relation, with its kind, its counts and its range of dates."""
 
@@ -79,10 +95,11 @@ def _register(table: Table, name: str) -> None:
     spark = table.spark
     if spark.catalog.tableExists(name) and dict(spark.table(name).dtypes) != table.physical_schema:
         spark.sql(f"DROP TABLE {name}")
-    levels = ", ".join(table.partition_columns)
+    levels = table.partition_columns
+    partitioning = f"PARTITIONED BY ({', '.join(levels)})" if levels else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.physical_schema)}) USING parquet "
-        f"{f'PARTITIONED BY ({levels})' if levels else ''} LOCATION {_quoted(table.uri)}"
+        f"{partitioning} LOCATION {_quoted(table.uri)}"
     )
     if levels:
         spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")

@@ -8,7 +8,7 @@ starts afresh inside the slice, which can leave holes, and older corrections are
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,17 +62,23 @@ def lookback_refresh(warehouse: Warehouse, bars: DataFrame, marts: Sequence[Mart
     built in full, and one in an outdated layout is first brought to the current one.
     """
 
+    def input_since(mart: Mart, day: date) -> DataFrame:
+        rows = bars
+        if mart.upstream:
+            upstream = mart_table(warehouse, mart.upstream)
+            rows = upstream.read(upstream.periods(first=day))
+        return rows if day == date.min else rows.where(F.col("date") >= day)
+
     def refresh(mart: Mart) -> None:
         table = mart_table(warehouse, mart)
-        rows = mart_table(warehouse, mart.upstream).read() if mart.upstream else bars
         table.recover()
         newest = table.newest_date()
         if newest is None:
-            table.overwrite(mart.build(rows))
-            return
-        sync_columns(table)
-        recent = rows.where(F.col("date") >= newest - timedelta(days=mart.lookback_days))
-        table.upsert(mart.build(recent), MERGE_KEY)
+            table.overwrite(mart.build(input_since(mart, date.min)))
+        else:
+            sync_columns(table)
+            recent = input_since(mart, newest - timedelta(days=mart.lookback_days))
+            table.upsert(mart.build(recent), MERGE_KEY)
 
     for_each_mart(warehouse, marts, refresh)
 

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.functions.dates import months_between
 from marketbars.marts.context import bars_around
 from marketbars.marts.facts import MARTS, REACH, Mart, join_marts, with_indicators
 from marketbars.marts.staging import stage_bars
@@ -100,9 +101,7 @@ def _merge_changes(warehouse: Warehouse, marts: Sequence[Mart]) -> list[date]:
     if wide is None:
         return []
     spans = materialize(_widest_spans(changes.union(wide.select("symbol", "date", "date"))))
-    each_month = F.sequence(
-        F.trunc("first_changed", "month"), F.col("last_changed"), F.expr("INTERVAL 1 MONTH")
-    )
+    each_month = months_between(F.col("first_changed"), F.col("last_changed"))
     months = [row[0] for row in spans.select(F.explode(each_month)).distinct().collect()]
     for_each_mart(
         warehouse,

@@ -17,13 +17,12 @@ def with_next_match(
     are sought within that second, and otherwise among one summary row per later second. A range
     join would instead pair each event with all matches of its key.
     """
-    marked = events.withColumns(
-        {
-            "_second": F.floor(to_micros(F.col(time)) / MICROS_PER_SECOND),
-            "_match": F.when(is_match, F.col(time)),
-        }
-    )
     bucket = [*keys, "_second"]
+    marked = (
+        events.withColumn("_second", F.floor(to_micros(F.col(time)) / MICROS_PER_SECOND))
+        .withColumn("_match", F.when(is_match, F.col(time)))
+        .repartition(*bucket)
+    )
     later_seconds = (
         Window.partitionBy(*keys)
         .orderBy(F.desc("_second"))

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.operators.joins import splittable
 from marketbars.runtime import materialize
 
 
@@ -34,7 +35,7 @@ def _tidy(edges: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def _lowest_neighbours(links: DataFrame, groups: Sequence[str]) -> DataFrame:
-    return links.groupBy(*groups, "node").agg(F.min("root").alias("lowest"))
+    return splittable(links.groupBy(*groups, "node").agg(F.min("root").alias("lowest")))
 
 
 def _large_star(links: DataFrame, groups: Sequence[str]) -> DataFrame:

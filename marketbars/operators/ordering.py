@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketbars.operators.joins import splittable
 from marketbars.runtime import materialize
 from marketbars.schemas import symbol_first
 
@@ -116,5 +117,6 @@ def first_rows(
 def newest_rows(rows: DataFrame, groups: Sequence[str], version: Sequence[str]) -> DataFrame:
     """All rows, repeats included, that carry their group's greatest ``version``."""
     groups = symbol_first(groups)
-    newest = rows.groupBy(groups).agg(F.max(F.struct(*version)).alias("newest"))
-    return rows.join(newest.select(*groups, "newest.*"), [*groups, *version], "left_semi")
+    greatest = F.max(F.struct(*version)).alias("newest")
+    newest = rows.groupBy(groups).agg(greatest).select(*groups, "newest.*")
+    return rows.join(splittable(newest), [*groups, *version], "left_semi")

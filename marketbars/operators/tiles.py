@@ -18,7 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketbars.operators.arrays import flatten_arrays, spread_over_days
-from marketbars.runtime import broadcast_if_small, materialize
+from marketbars.operators.joins import broadcast_if_small
+from marketbars.runtime import materialize, shuffle_partitions
 from marketbars.schemas import Schema, ddl
 
 BLOCK_SIZE = 2048
@@ -79,7 +80,7 @@ def compare_in_tiles(
         return pa.table(labels | dict(found), arrow_result)
 
     # A fixed number of tasks: adaptive execution would merge them by bytes, not by arithmetic.
-    tasks = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(series.sparkSession)
     return copies.repartition(tasks, *tile_key).groupBy(*tile_key).applyInArrow(compare, result)
 
 

@@ -10,6 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.operators.joins import splittable
 from marketbars.operators.ordering import newest_rows
 from marketbars.plans.load import due_batches, gate_landed, load_landed
 from marketbars.quality.coverage import CHUNK_DAYS
@@ -112,7 +113,7 @@ class Backfill:
         invalid = rows.where(breaks_contract()).groupBy(*_PAIR).agg(reason.alias("reason"))
         absent = self.watched.join(rows.select(*_PAIR).distinct(), _PAIR, "left_anti")
         dropped = invalid.union(absent.select(*_PAIR, F.lit("no rows")))
-        kept = rows.join(invalid, _PAIR, "left_anti")
+        kept = rows.join(splittable(invalid), _PAIR, "left_anti")
 
         *_, sources = concurrently(
             self.warehouse.spark,

@@ -1,5 +1,6 @@
 """What the jobs need from a Spark session: shared folders, checkpoints and concurrent actions."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -10,13 +11,12 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketbars.schemas import Schema, ddl
 
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+log = logging.getLogger(__name__)
 
 
 def build_session(
@@ -52,6 +52,11 @@ def tune_session(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -72,8 +77,10 @@ def unique_name(label: str) -> str:
 
 
 def new_work_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{unique_name(label)}"
+    """A path in the shared folder that no other run uses. It is logged, so it can be found."""
+    path = f"{shared_folder(spark)}/{unique_name(label)}"
+    log.info("working in %s", path)
+    return path
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -100,16 +107,6 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
     return [future.result() for future in futures]
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Measure a join side that is cheap to read, and mark it for broadcast if it is small enough.
-
-    Adaptive execution would find this out too, but only after shuffling the large side. The
-    measure, the length of the rows as JSON, is a generous one. Beyond it, the join shuffles.
-    """
-    size = frame.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-    return F.broadcast(frame) if size <= BROADCAST_LIMIT_BYTES else frame
-
-
 def small_frame(
     spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: Schema
 ) -> DataFrame:

@@ -7,11 +7,13 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.runtime import broadcast_if_small, concurrently, empty_frame, materialize
+from marketbars.operators.joins import broadcast_if_small
+from marketbars.runtime import concurrently, empty_frame, materialize
 from marketbars.schemas import BAR, FETCH_ROW, UNIVERSE, VALUES, require_columns
 from marketbars.sources.contract import RULES, apply_contract, breaks_contract, summarize_errors
 from marketbars.sources.watchlist import only_watched, watch_list_of
@@ -89,10 +91,11 @@ def judge_fetches(
         wanted = only_watched(in_range, requested)
         absent = requested.join(in_range.select(*UNIVERSE).distinct(), list(UNIVERSE), "left_anti")
 
-    bad_rows = _set_aside_bad_rows(checked)
+    is_limited = any(limit is not None for limit in (requested, start, end))
+    bad_rows = _set_aside_bad_rows(checked.where(_id_range_of(wanted)) if is_limited else checked)
     bad_fetches = broadcast_if_small(bad_rows.select(*FETCH).distinct())
     records = wanted.join(bad_fetches, FETCH, "left_anti").select(*FETCH_ROW, *BAR)
-    if any(limit is not None for limit in (requested, start, end)):
+    if is_limited:
         concerned = wanted.join(bad_fetches, FETCH, "left_semi").select(*FETCH).distinct()
         bad_rows = bad_rows.join(concerned, FETCH, "left_semi")
     return Extraction(records, bad_rows, absent)
@@ -126,6 +129,13 @@ def _set_aside_bad_rows(checked: DataFrame) -> DataFrame:
     return materialize(checked.where(breaks_contract()).select(*REJECTED_FETCH))
 
 
+def _id_range_of(rows: DataFrame) -> Column:
+    """A filter that keeps the fetches of ``rows``. Ids mostly follow time, so it skips files."""
+    ranges = rows.groupBy("source").agg(F.min("fetch_id"), F.max("fetch_id")).collect()
+    matches = ((F.col("source") == s) & F.col("fetch_id").between(*ids) for s, *ids in ranges)
+    return reduce(or_, matches, F.lit(False))
+
+
 def _check_vendor(responses: DataFrame, vendor: Vendor) -> DataFrame:
     require_columns(responses, vendor.extract_schema, f"{vendor.source} extract")
     mapped = responses.select(

@@ -1,5 +1,6 @@
 """The input tables, which lie side by side in one folder as ``<name>.parquet``."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,19 +33,18 @@ class Inputs:
 
     def raw_table(self) -> Table:
         """The raw history as a table that a warehouse can build on without copying it."""
-        return Table(self.spark, self.folder, "raw_ohlcv.parquet", dict(self.raw().dtypes))
+        return Table(self.spark, self.folder, "raw_ohlcv.parquet", schemas.RAW)
 
     def landed(self) -> DataFrame:
         """A snapshot of a landing zone."""
         return self._read("landed_bars", schemas.LANDED)
 
-    def extract(self, vendor: Vendor) -> DataFrame:
-        """A vendor's responses. The files' own schema is used, so that drift shows."""
-        return self.spark.read.parquet(f"{self.folder}/{vendor.extract_table}.parquet")
-
-    def extracts(self) -> dict[Vendor, DataFrame]:
-        """The responses of every vendor."""
-        return {vendor: self.extract(vendor) for vendor in VENDORS}
+    def extracts(self, vendors: Iterable[Vendor] = VENDORS) -> dict[Vendor, DataFrame]:
+        """Each vendor's responses. The files' own schema is used, so that drift shows."""
+        return {
+            vendor: self.spark.read.parquet(f"{self.folder}/{vendor.extract_table}.parquet")
+            for vendor in vendors
+        }
 
     def vendor_files(self) -> DataFrame:
         """CSV deliveries, one row per file."""

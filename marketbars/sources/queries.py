@@ -1,4 +1,8 @@
-"""The readers as ready-made queries over a folder of input tables."""
+"""The readers as ready-made queries over a folder of input tables.
+
+Tables and reports are stored under ``output_dir``, by default a new folder in the session's
+shared one.
+"""
 
 from collections.abc import Collection
 from datetime import date
@@ -9,7 +13,7 @@ from marketbars.runtime import new_work_folder
 from marketbars.sources import extracts, revisions, seeds, vendor_files
 from marketbars.sources.inputs import Inputs
 from marketbars.storage.table import Table, store
-from marketbars.vendors import INTL, VN, Vendor
+from marketbars.vendors import INTL, VN
 
 
 def extract_vn(
@@ -18,9 +22,12 @@ def extract_vn(
     symbols: Collection[str] | None = None,
     start: date | None = None,
     end: date | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The typed rows of the VN vendor's accepted fetches. Rejections are stored as a report."""
-    return _extract(Inputs(spark, data_dir), VN, symbols=symbols, start=start, end=end)
+    extraction = extracts.extract(Inputs(spark, data_dir).extracts([VN]), symbols, start, end)
+    extraction.store_reports(output_dir or new_work_folder(spark, "extract_vn"))
+    return extraction.records
 
 
 def extract_intl(
@@ -29,16 +36,19 @@ def extract_intl(
     symbols: Collection[str] | None = None,
     start: date | None = None,
     end: date | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The same as ``extract_vn``, for the international vendor."""
-    return _extract(Inputs(spark, data_dir), INTL, symbols=symbols, start=start, end=end)
+    extraction = extracts.extract(Inputs(spark, data_dir).extracts([INTL]), symbols, start, end)
+    extraction.store_reports(output_dir or new_work_folder(spark, "extract_intl"))
+    return extraction.records
 
 
-def check_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_contract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine each vendor row that breaks the bar contract, and list the rules it breaks."""
+    output_dir = output_dir or new_work_folder(spark, "check_contract")
     bad_rows = extracts.quarantined_rows(extracts.check_rows(Inputs(spark, data_dir).extracts()))
-    quarantine = store(bad_rows, new_work_folder(spark, "check_contract"), "quarantined_rows")
-    return quarantine.drop("fetched_at", "original")
+    return store(bad_rows, output_dir, "quarantined_rows").drop("fetched_at", "original")
 
 
 def contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,28 +61,26 @@ def detect_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendor_files.schema_drift(Inputs(spark, data_dir).vendor_files())
 
 
-def ingest_vendor_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_vendor_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored, typed lines of all sound CSV deliveries. The other files are quarantined."""
+    output_dir = output_dir or new_work_folder(spark, "vendor_files")
     files = Inputs(spark, data_dir).vendor_files()
-    return vendor_files.ingest_vendor_files(files, new_work_folder(spark, "vendor_files")).records
+    return vendor_files.ingest_vendor_files(files, output_dir).records
 
 
-def load_seed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored rows of all well-formed seed files."""
-    seed = Table(spark, new_work_folder(spark, "seed"), "seed_rows", seeds.SEED_ROW)
+def load_seed_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The stored rows of all well-formed seed files, in place of an earlier seed."""
+    seed = Table(spark, output_dir or new_work_folder(spark, "seed"), "seed_rows", seeds.SEED_ROW)
     seeds.load_seed(Inputs(spark, data_dir).seed_files(), seed)
     return seed.read()
 
 
-def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def bar_revision_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every version of each bar that the vendors sent, stored with its time of validity."""
-    history = revisions.revision_history(
-        extracts.extract(Inputs(spark, data_dir).extracts()).records
-    )
-    return store(history, new_work_folder(spark, "revisions"), "bar_revisions")
-
-
-def _extract(inputs: Inputs, vendor: Vendor, **request) -> DataFrame:
-    extraction = extracts.extract({vendor: inputs.extract(vendor)}, **request)
-    extraction.store_reports(new_work_folder(inputs.spark, vendor.extract_table))
-    return extraction.records
+    output_dir = output_dir or new_work_folder(spark, "revisions")
+    records = extracts.extract(Inputs(spark, data_dir).extracts()).records
+    return store(revisions.revision_history(records), output_dir, "bar_revisions")

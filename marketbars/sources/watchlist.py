@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.functions.text import clean_symbol
+from marketbars.operators.joins import splittable
 from marketbars.runtime import small_frame
 from marketbars.schemas import UNIVERSE
 from marketbars.vendors import VENDORS, Vendor
@@ -35,7 +36,7 @@ def watch_list_of(
 
 def only_watched(rows: DataFrame, watched: DataFrame) -> DataFrame:
     """The rows whose exact source and symbol are watched."""
-    return rows.join(watched, ["source", "symbol"], "left_semi")
+    return rows.join(splittable(watched), ["source", "symbol"], "left_semi")
 
 
 def expected_symbols(watched: DataFrame) -> DataFrame:

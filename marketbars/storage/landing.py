@@ -7,6 +7,7 @@ partition of large files, because a file per object would overwhelm any store.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.operators.joins import splittable
 from marketbars.operators.ordering import newest_rows
 from marketbars.runtime import materialize
 from marketbars.schemas import BAR, PATH_KEY, RAW_KEY
@@ -30,7 +31,7 @@ def write_landing(landing: Table, records: DataFrame, keep_newer: bool = False)
     keys = objects.groupBy(*PATH_KEY, "written_at", "fetch_id").agg(F.count("*").alias("row_count"))
 
     def overwrite_by_key(stored: DataFrame) -> DataFrame:
-        winners = _not_outdated(keys, stored) if keep_newer else keys
+        winners = splittable(_not_outdated(keys, stored) if keep_newer else keys)
         fresh = objects.join(winners, PATH_KEY, "left_semi") if keep_newer else objects
         return stored.join(winners, PATH_KEY, "left_anti").unionByName(fresh)
 

@@ -7,6 +7,7 @@ from marketbars.functions.dates import from_micros, to_micros
 from marketbars.marts.context import bars_around
 from marketbars.marts.facts import SHORT_FRAME, is_unusual
 from marketbars.marts.staging import lowest_row, ranked_values, with_market
+from marketbars.operators.joins import splittable
 from marketbars.runtime import cached, materialize
 from marketbars.schemas import BAR_KEY, LISTING, RAW_KEY, symbol_first
 from marketbars.storage.warehouse import Warehouse
@@ -24,6 +25,7 @@ ALERT = {
 }
 
 _BAR = symbol_first(BAR_KEY)
+_NEARBY_VERSIONS = SHORT_FRAME + 5
 
 # Times are microseconds. These two stand for "before this micro-batch" and "not yet".
 _LONG_AGO = -(2**63)
@@ -88,7 +90,7 @@ def _versions(known: DataFrame, arrivals: DataFrame, loads: DataFrame) -> DataFr
     corrections = (
         loads.join(first_versions.select(*BAR_KEY, F.col("bar").alias("first_bar")), _BAR)
         .where("bar < first_bar")
-        .join(arrival_times, LISTING)
+        .join(splittable(arrival_times), LISTING)
         .groupBy(*BAR_KEY, F.coalesce(next_arrival, F.lit(_NEVER)).alias("since"))
         .agg(F.min("bar").alias("bar"), F.lit(False).alias("is_arrival"))
     )
@@ -108,15 +110,28 @@ def _versions(known: DataFrame, arrivals: DataFrame, loads: DataFrame) -> DataFr
 
 
 def _alerts(versions: DataFrame) -> DataFrame:
-    def with_prior_volumes(bar: Column) -> Column:
+    """Judge each arrival on its listing's versions, which lie in one array from the newest date.
+
+    The bars it needs nearly always follow it closely, so the whole array is only a second resort.
+    """
+
+    def prior_volumes(bar: Column, candidates: Column) -> Column:
         then_known = F.filter(
-            "versions",
+            candidates,
             lambda v: (v.date < bar.date) & (v.since <= bar.since) & (bar.since < v.until),
         )
-        return bar.withField("prior", F.slice(then_known, 1, SHORT_FRAME)["volume"])
+        return F.slice(then_known, 1, SHORT_FRAME)["volume"]
+
+    def look_nearby(bar: Column, index: Column) -> Column:
+        nearby = F.slice("versions", index + 2, _NEARBY_VERSIONS)
+        return bar.withField("prior", F.when(bar.is_arrival, prior_volumes(bar, nearby)))
+
+    def look_further(bar: Column) -> Column:
+        complete = bar.withField("prior", prior_volumes(bar, F.col("versions")))
+        return F.when(F.array_size(bar.prior) < SHORT_FRAME, complete).otherwise(bar)
 
     version = F.struct("date", "since", "until", "volume", "is_arrival")
-    arrivals = F.transform(F.filter("versions", lambda v: v.is_arrival), with_prior_volumes)
+    arrivals = F.transform(F.transform("versions", look_nearby), look_further)
     total = F.aggregate("prior", F.lit(0.0), lambda so_far, volume: so_far + volume)
     return (
         versions.groupBy(symbol_first(LISTING))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.dates import to_micros
+from marketbars.operators.joins import splittable
 from marketbars.runtime import cached, materialize
 from marketbars.sources.extracts import Extracts, check_rows
 from marketbars.storage.warehouse import Warehouse
@@ -96,7 +97,7 @@ def _bursts(activity: DataFrame) -> DataFrame:
         .select(*_PAIR, "slot", F.count_if("starts").over(in_order).alias("burst"))
     )
     return (
-        activity.join(slots, [*_PAIR, "slot"])
+        activity.join(splittable(slots), [*_PAIR, "slot"])
         .groupBy(*_PAIR, "burst")
         .agg(
             F.min("first_at").alias("first_at"),

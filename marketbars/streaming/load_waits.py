@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.operators.asof import with_next_match
+from marketbars.operators.joins import splittable
 from marketbars.runtime import cached
 from marketbars.schemas import PATH_KEY, RAW_KEY
 from marketbars.storage.landing import by_path
@@ -75,7 +76,7 @@ class LoadWaits(StreamJob):
 
 
 def _with_keys_of(events: DataFrame, others: DataFrame) -> DataFrame:
-    return events.join(others.select(*RAW_KEY).distinct(), RAW_KEY, "left_semi")
+    return events.join(splittable(others.select(*RAW_KEY).distinct()), RAW_KEY, "left_semi")
 
 
 def _waits(events: DataFrame) -> DataFrame:

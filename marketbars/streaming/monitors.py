@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.dates import from_micros, to_micros
+from marketbars.operators.joins import broadcast_if_small
 from marketbars.operators.ordering import with_position
 from marketbars.quality.coverage import is_outage
 from marketbars.quality.freshness import DAILY_RUN_TIME, with_freshness
-from marketbars.runtime import broadcast_if_small, cached, materialize
+from marketbars.runtime import cached, materialize
 from marketbars.schemas import BATCH_KEY, RAW_KEY
 from marketbars.sources.contract import breaks_contract
 from marketbars.sources.extracts import Extracts, check_rows

@@ -6,6 +6,7 @@ Each table arrives as several deliveries of files, and the job restarts for each
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketbars.operators.joins import splittable
 from marketbars.schemas import LANDED, RAW
 from marketbars.sources.extracts import Extracts
 from marketbars.sources.inputs import Inputs
@@ -42,7 +43,7 @@ class InputReplay(Replay):
             arrival = "completed_at" if whole_fetches else "fetched_at"
             if whole_fetches:
                 times = rows.groupBy("fetch_id").agg(F.max("fetched_at").alias(arrival))
-                rows = rows.join(times, "fetch_id")
+                rows = rows.join(splittable(times), "fetch_id")
             streams[vendor] = self.stream(rows, vendor.extract_schema, arrival)
         return streams
 

@@ -5,8 +5,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from marketbars import runtime
+from marketbars.analytics.risk import max_drawdown
+from marketbars.marts.catalog import publish_by_symbol
+from marketbars.marts.facts import with_indicators
+from marketbars.operators import joins
 from marketbars.queries import all_queries
+from marketbars.runtime import shared_folder, unique_name
+from marketbars.sources.inputs import Inputs
+from marketbars.storage.warehouse import Warehouse
+from tests.comparison import assert_same_rows
 
 QUERIES = all_queries()
 
@@ -47,6 +54,15 @@ def test_series_query_shuffles_once_to_stage_and_once_by_symbol(spark, awkward_d
     assert "partial_min" in plan and "BatchEvalPython" not in plan
 
 
+def test_bucketed_bars_need_no_shuffle(spark, awkward_dir, capsys):
+    inputs = Inputs(spark, awkward_dir)
+    warehouse = Warehouse.in_work_folder(spark, "bucketed", inputs.raw_table())
+    bars = publish_by_symbol(warehouse, unique_name("bucketed"), buckets=4)
+    for analysis in (with_indicators, max_drawdown):
+        assert count_nodes(plan_of(analysis(bars), capsys), "Exchange") == 0
+        assert_same_rows(analysis(bars), analysis(inputs.bars()))
+
+
 def test_marts_of_the_close_read_only_what_they_need(spark, awkward_dir, capsys):
     plan = plan_of(QUERIES["volatility"](spark, awkward_dir), capsys)
     assert "ReadSchema: struct<source:string,symbol:string,date:date,close:double>" in plan
@@ -67,14 +83,33 @@ def test_calendars_need_no_cross_join(spark, awkward_dir, capsys, name):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
-def test_join_side_is_broadcast_only_within_the_limit(spark, monkeypatch):
-    side = spark.range(100)
-    assert runtime.broadcast_if_small(side) is not side
-    monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", 100)
-    assert runtime.broadcast_if_small(side) is side
+@pytest.fixture
+def tiny_limits(spark):
+    """Scales Spark's limits for broadcasts and for skew down to the size of a test."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+@pytest.mark.parametrize(("limit", "join"), [(10_000, "BroadcastHashJoin"), (100, "skew=true")])
+def test_hot_key_is_met_by_a_broadcast_or_a_split(
+    spark, tiny_limits, monkeypatch, capsys, limit, join
+):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+    rows = spark.range(0, 50_000, numPartitions=8).selectExpr("id", "least(id, 99) AS key")
+    joined = rows.join(joins.broadcast_if_small(rows.groupBy("key").count()), "key")
+    assert len(joined.collect()) == 50_000
+    assert join in plan_of(joined, capsys)
 
 
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
