@@ -36,8 +36,9 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def tune_session(spark: SparkSession) -> None:
-    """Fill in a few settings that affect only speed, where the session has not chosen them."""
+@contextmanager
+def tuned(spark: SparkSession) -> Iterator[None]:
+    """For the length of a block, fill in a few speed settings that the session has not chosen."""
     cores = spark.sparkContext.defaultParallelism
     settings = {
         # Split a hot join key even when the step after the join must then shuffle again.
@@ -47,9 +48,14 @@ def tune_session(spark: SparkSession) -> None:
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
     }
-    for name, value in settings.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    open_choices = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in open_choices:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in open_choices:
+            spark.conf.unset(name)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -86,13 +92,15 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, so that it outlives any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    with tuned(frame.sparkSession):
+        return frame.checkpoint()
 
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Persist ``frame`` for a block of actions. Lost partitions are recomputed from lineage."""
-    frame.persist()
+    with tuned(frame.sparkSession):
+        frame.persist()
     try:
         yield frame
     finally:
@@ -102,7 +110,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions side by side, wait for all, and return their results."""
     tasks = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
+    with tuned(spark), ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
         futures = [pool.submit(task) for task in tasks]
     return [future.result() for future in futures]
 

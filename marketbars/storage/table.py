@@ -5,14 +5,20 @@ from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.runtime import empty_frame, materialize, small_frame, tune_session
+from marketbars.runtime import empty_frame, materialize, small_frame, tuned
 from marketbars.schemas import Schema, conform, ddl
 from marketbars.storage.folders import Folder
 
 MONTH = "month"
+
+# What an overwrite replaces, by Spark's names for it.
+_EVERYTHING = "static"
+_SAME_PARTITIONS = "dynamic"
+
+# The marker files in a merge's staging folder.
 _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
 
@@ -78,7 +84,8 @@ class Table:
             paths = [self._subfolder(day) for day in sorted(set(periods) & set(self.periods()))]
         if not paths:
             return empty_frame(self.spark, self.schema)
-        rows = reader.parquet(*paths).select(*self.schema)
+        with tuned(self.spark):
+            rows = reader.parquet(*paths).select(*self.schema)
         # Spark reads an empty partition value back as null.
         return rows.fillna("", list(self.then_by)) if self.then_by else rows
 
@@ -133,12 +140,12 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
         self.recover()
-        self._writer(rows).mode("append").parquet(self.path)
+        self._write(rows, replacing=None)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all its rows."""
         self.recover()
-        _replacing(self._writer(rows), "static").parquet(self.path)
+        self._write(rows, replacing=_EVERYTHING)
 
     def overwrite_with(self, rows: Iterable[Mapping[str, object]]) -> None:
         """Replace all its rows with a few literal ones."""
@@ -154,7 +161,7 @@ class Table:
         if not self.partition_columns:
             raise ValueError(f"{self.name} is not partitioned")
         self.recover()
-        _replacing(self._writer(rows), "dynamic").parquet(self.path)
+        self._write(rows, replacing=_SAME_PARTITIONS)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Let ``rows`` replace all stored rows with the same key, and keep the others.
@@ -183,7 +190,7 @@ class Table:
             return
         with self._journal.temporary_child("merge") as stage:
             staged = replace(self, root=stage.path)
-            staged._writer(combine(self.read(periods))).parquet(staged.path)
+            staged._write(combine(self.read(periods)), replacing=None)
             stage.write_text(_STAGED, json.dumps(periods, default=date.isoformat))
             self._publish(stage)
 
@@ -205,11 +212,9 @@ class Table:
     def _publish(self, stage: Folder) -> None:
         staged = replace(self, root=stage.path)
         periods = json.loads(stage.read_text(_STAGED))
-        writer = self._writer(staged.read(), balance=False)
-        if periods is None:
-            _replacing(writer, "static").parquet(self.path)
-        else:
-            _replacing(writer, "dynamic").parquet(self.path)
+        scope = _EVERYTHING if periods is None else _SAME_PARTITIONS
+        self._write(staged.read(), replacing=scope, balance=False)
+        if periods is not None:
             # A dynamic overwrite skips periods that are left without rows.
             emptied = set(map(date.fromisoformat, periods)) - set(staged.periods())
             for period in emptied.intersection(self.periods()):
@@ -219,21 +224,18 @@ class Table:
     def _overwrite_partition(self, value: date | int, rows: DataFrame) -> None:
         outermost, *inner = self.partition_columns
         schema = {name: kind for name, kind in self.schema.items() if name != outermost}
-        writer = conform(rows, schema, self.name).write.partitionBy(inner)
-        _replacing(writer, "static").parquet(self._subfolder(value))
+        _save(conform(rows, schema, self.name), self._subfolder(value), inner, _EVERYTHING)
 
-    def _writer(self, rows: DataFrame, balance: bool = True) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, replacing: str | None, balance: bool = True) -> None:
         """Rebalancing gives few large files: small partitions share a task, large ones split."""
         rows = conform(rows, self.schema, self.name)
         levels = self.partition_columns
-        if not levels:
-            return rows.write
-        tune_session(rows.sparkSession)
         if self.by_month:
             rows = rows.withColumn(MONTH, self._period())
-        if balance:
-            rows = rows.hint("rebalance", *levels)
-        return rows.sortWithinPartitions(*levels, *self.sorted_by).write.partitionBy(levels)
+        if levels:
+            balanced = rows.hint("rebalance", *levels) if balance else rows
+            rows = balanced.sortWithinPartitions(*levels, *self.sorted_by)
+        _save(rows, self.path, levels, replacing)
 
     @property
     def _folder(self) -> Folder:
@@ -262,6 +264,10 @@ def store(rows: DataFrame, root: str, name: str) -> DataFrame:
     return table.read()
 
 
-def _replacing(writer: DataFrameWriter, scope: str) -> DataFrameWriter:
-    """The scope is set on each write, so that the session's default never decides what is lost."""
-    return writer.mode("overwrite").option("partitionOverwriteMode", scope)
+def _save(rows: DataFrame, path: str, levels: list[str], replacing: str | None) -> None:
+    """The overwrite mode is set on each write, so the session's default never decides it."""
+    writer = rows.write.partitionBy(levels).mode("append")
+    if replacing:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", replacing)
+    with tuned(rows.sparkSession):
+        writer.parquet(path)

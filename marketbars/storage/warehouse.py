@@ -4,7 +4,7 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketbars.runtime import new_work_folder, shared_folder, tune_session
+from marketbars.runtime import new_work_folder, shared_folder
 from marketbars.schemas import LANDED, RAW, Schema
 from marketbars.storage.table import Table, store
 
@@ -24,7 +24,6 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, raw: Table | None = None):
-        tune_session(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self.landing = self.table(

@@ -73,6 +73,13 @@ def test_wrong_type_is_refused_before_anything_is_written(table):
     assert data_files(table) == before
 
 
+def test_writing_leaves_the_session_settings_as_they_were(spark, table):
+    before = spark.conf.getAll
+    table.upsert(small_frame(spark, [bar("A", FEBRUARY, 9)], RAW), KEY)
+    assert spark.conf.getAll == before
+    assert "spark.sql.adaptive.forceOptimizeSkewedJoin" not in before
+
+
 def test_files_of_others_are_never_overwritten(spark, tmp_path):
     keepsake = tmp_path / "landing" / "notes.txt"
     keepsake.parent.mkdir()
