@@ -18,7 +18,9 @@ MONTH = "month"
 _EVERYTHING = "static"
 _SAME_PARTITIONS = "dynamic"
 
-# The marker files in a merge's staging folder.
+# In a table's journal: its own marker file, the prefix of merge folders, and their marker files.
+_OWNED = "_OWNED"
+_MERGE = "merge"
 _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
 
@@ -188,7 +190,7 @@ class Table:
         self.recover()
         if periods is not None and not periods:
             return
-        with self._journal.temporary_child("merge") as stage:
+        with self._journal.temporary_child(_MERGE) as stage:
             staged = replace(self, root=stage.path)
             staged._write(combine(self.read(periods)), replacing=None)
             stage.write_text(_STAGED, json.dumps(periods, default=date.isoformat))
@@ -200,11 +202,12 @@ class Table:
         Every write does this first. So should a job that decides what to write from stored rows.
         """
         journal = self._journal
-        if not journal.exists():
+        entries = journal.names()
+        if _OWNED not in entries:
             if self._folder.names():
                 raise ForeignFolderError(f"{self.path} was not written by this library")
-            journal.create()
-        for stage in map(journal.child, journal.names()):
+            journal.write_text(_OWNED, "")
+        for stage in (journal.child(name) for name in entries if name.startswith(_MERGE)):
             names = stage.names()
             if _STAGED in names and _PUBLISHED not in names:
                 self._publish(stage)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from marketbars.marts.refresh import refresh_changes
 from marketbars.plans.load import due_batches, gate_landed, load_landed
 from marketbars.quality.gate import LOADED
-from marketbars.runtime import concurrently, materialize
+from marketbars.runtime import cached, concurrently, materialize
 from marketbars.schemas import BAR
 from marketbars.sources import extracts
 from marketbars.storage.landing import write_landing
@@ -38,14 +38,15 @@ class FetchIngest(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         landing = self.warehouse.landing
-        extraction = extracts.judge_fetches(batch)
-        keys, _ = concurrently(
-            self.warehouse.spark,
-            [
-                lambda: write_landing(landing, extraction.records, keep_newer=True),
-                lambda: append_once(self.rejected, extraction.rejected, batch_id),
-            ],
-        )
+        with cached(batch) as checked:
+            extraction = extracts.judge_fetches(checked)
+            keys, _ = concurrently(
+                self.warehouse.spark,
+                [
+                    lambda: write_landing(landing, extraction.records, keep_newer=True),
+                    lambda: append_once(self.rejected, extraction.rejected, batch_id),
+                ],
+            )
         due = due_batches(self.sources, landing.periods_of(keys), self.holidays)
         verdicts = gate_landed(self.warehouse, self.watched, due)
         waiting = {verdict.date for verdict in verdicts.values() if verdict.status != LOADED}

@@ -38,7 +38,7 @@ def test_upsert_rewrites_only_the_touched_period(spark, table):
     table.upsert(small_frame(spark, [bar("A", FEBRUARY, 9), bar("C", FEBRUARY, 4)], RAW), KEY)
     assert tuples(table.read(), "symbol", "close") == [("A", 1), ("A", 9), ("B", 3), ("C", 4)]
     assert january and data_files(table, "month=2024-01-01/*") == january
-    assert not list(Path(table.root, "journal", table.name).iterdir())
+    assert not list(Path(table.root, "journal", table.name).glob("merge*"))
 
 
 def test_merge_can_empty_a_period(table):
