@@ -54,7 +54,7 @@ class FetchBursts(StreamJob):
 
         oldest = reopened.agg(F.min("since").cast("date")).first()[0]
         activity = self.activity.read(self.activity.periods(first=oldest))
-        rebuilt = _bursts(activity.join(reopened, _PAIR).where("first_at >= since"))
+        rebuilt = _bursts(activity, reopened)
 
         def replace_reopened(stored: DataFrame) -> DataFrame:
             closed = stored.join(reopened, _PAIR, "left").where("since IS NULL OR first_at < since")
@@ -88,11 +88,14 @@ def _summed_into_slots(rows: DataFrame) -> DataFrame:
     )
 
 
-def _bursts(activity: DataFrame) -> DataFrame:
+def _bursts(activity: DataFrame, reopened: DataFrame) -> DataFrame:
+    """The bursts of the reopened symbols from their ``since`` on."""
     in_order = Window.partitionBy(*_PAIR).orderBy("slot")
     slots = (
         activity.groupBy(*_PAIR, "slot")
         .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+        .join(reopened, _PAIR)
+        .where("first_at >= since")
         .withColumn("starts", F.col("first_at") > F.lag("last_at").over(in_order) + GAP)
         .select(*_PAIR, "slot", F.count_if("starts").over(in_order).alias("burst"))
     )
