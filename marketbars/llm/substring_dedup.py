@@ -32,7 +32,7 @@ from marketbars.llm.repeats import (
     minimizers,
     remove_repeats,
 )
-from marketbars.llm.texts import Texts, fold_windows, hash_pairs, scramble
+from marketbars.llm.texts import Texts, fold_windows, hash_pairs
 
 _RESULT = (
     "doc_id long, n_words long, n_removed long,"
@@ -81,8 +81,8 @@ def recompress(words: np.ndarray, rounds: int) -> Iterator[Symbols]:
     for number in range(rounds):
         # A run ends where it does because of both its neighbours.
         firsts = run_starts(text.names)
-        counts = np.diff(firsts, append=len(text.names))
-        text, made = _replace(text, firsts, scramble(counts.view(np.uint64)), 1, 1)
+        counts = np.diff(firsts, append=len(text.names)).view(np.uint64)
+        text, made = _replace(text, firsts, hash_pairs(counts, counts), 1, 1)
         yield made
 
         # A symbol stays single because of the one neighbour that it could have paired with.
