@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.operators.arrays import as_series, flatten_arrays, spread_over_days
-from marketbars.runtime import small_frame
+from marketbars.runtime import shuffle_partitions, small_frame
 
 _STRIPE_DAYS = 32
 _STRIPES = "market string, first_row bigint, cells array<double>"
@@ -57,10 +57,10 @@ def _summarize(cells: DataFrame, entry: str, summed: str) -> dict[str, DaySummar
     totals = cells.groupBy("market", "date").agg(F.sum(summed).alias("total")).toArrow()
     by_market = _split_markets(totals.sort_by("date"))
     days = {market: rows["date"].to_numpy() for market, rows in by_market.items()}
-    # One partial sum per core, however many partitions the cells have.
+    # One partial sum per shuffle partition, however many partitions the cells have.
     stripes = (
         as_series(cells, entry)
-        .coalesce(cells.sparkSession.sparkContext.defaultParallelism)
+        .coalesce(shuffle_partitions(cells.sparkSession))
         .mapInArrow(partial(_partial_grams, entry=entry, days=days), _STRIPES)
         .groupBy("market", "first_row")
         .applyInArrow(_add_stripes, _STRIPES)

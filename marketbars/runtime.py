@@ -2,7 +2,9 @@
 
 import logging
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -18,12 +20,22 @@ from marketbars.schemas import Schema, ddl
 
 log = logging.getLogger(__name__)
 
+_MAX_CONCURRENT_ACTIONS = 8
+
+# Split a hot join key even when the step after the join must then shuffle again.
+_SKEW_SPLIT = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+# How many running ``tuned`` blocks rely on each setting that one of them gave to a session.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, Any] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit applies."""
     defaults = {
+        **_SKEW_SPLIT,
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -38,24 +50,34 @@ def build_session(
 
 @contextmanager
 def tuned(spark: SparkSession) -> Iterator[None]:
-    """For the length of a block, fill in a few speed settings that the session has not chosen."""
+    """For the length of a block, fill in a few speed settings that the session has not chosen.
+
+    Blocks may overlap across threads. A setting stays until the last of them ends.
+    """
     cores = spark.sparkContext.defaultParallelism
     settings = {
-        # Split a hot join key even when the step after the join must then shuffle again.
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        **_SKEW_SPLIT,
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         # Write hundreds of small daily folders in parallel, and list them in few tasks.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
     }
-    open_choices = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_choices:
-        spark.conf.set(name, settings[name])
+    held = []
+    with _holders_lock:
+        for name, value in settings.items():
+            if (spark, name) in _holders or spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                _holders[spark, name] += 1
+                held.append(name)
     try:
         yield
     finally:
-        for name in open_choices:
-            spark.conf.unset(name)
+        with _holders_lock:
+            for name in held:
+                _holders[spark, name] -= 1
+                if not _holders[spark, name]:
+                    del _holders[spark, name]
+                    spark.conf.unset(name)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -110,7 +132,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions side by side, wait for all, and return their results."""
     tasks = [inheritable_thread_target(spark)(action) for action in actions]
-    with tuned(spark), ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
+    with tuned(spark), ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(task) for task in tasks]
     return [future.result() for future in futures]
 
