@@ -1,26 +1,35 @@
 """Listings whose returns move together, found exactly.
 
-Each pair is correlated over just the dates that the two share, so no index over whole series can
-rule a pair out. All pairs are therefore evaluated, but as matrix products in bounded tiles, and
-only the linked ones ever become rows.
+Pairs are evaluated as matrix products in bounded tiles, and only the linked ones ever become rows.
+
+On the same dates, a correlation is the cosine of the angle between two centred series, and angles
+obey the triangle inequality. So two series whose angles to the market differ by more than the
+rule's angle cannot be linked. Blocks are formed by dates and by that angle, and tiles that hold only
+such pairs are skipped. Series with different dates are correlated over just those they share. No
+such bound holds for them, so their tiles are always evaluated.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketbars.functions.numbers import is_finite
 from marketbars.marts.listings import MIN_RETURNS, listing_returns, priced
 from marketbars.operators.arrays import as_series
 from marketbars.operators.components import lowest_reachable
-from marketbars.operators.joins import splittable
+from marketbars.operators.joins import broadcast_if_small, splittable
+from marketbars.operators.ordering import with_position
 from marketbars.operators.tiles import BLOCK_SIZE, Block, compare_in_tiles
 from marketbars.runtime import materialize
 from marketbars.schemas import LISTING
 
 # A variance below this share of the mean square has lost too many digits in the one-pass formula.
 _CANCELLATION = 1e-4
+# Radians that are allowed for rounding before an angle rules a pair out.
+_ANGLE_SLACK = 1e-4
 
 
 @dataclass(frozen=True)
@@ -77,8 +86,8 @@ def correlated_pairs(
         "common_days": "bigint",
         "correlation": "double",
     }
-    series = _long_enough(bars, rule)
-    return compare_in_tiles(series, ["market"], "daily_return", rule.pairs, pair, block_size)
+    series = in_blocks_by_angle(bars, rule, block_size)
+    return compare_in_tiles(series, ["market"], "daily_return", rule.pairs, pair)
 
 
 def comovement_groups(
@@ -90,9 +99,9 @@ def comovement_groups(
     copies does not give a row per pair.
     """
     member = {"symbol": "string", "hub": "string", "links": "bigint"}
-    series = _long_enough(bars, rule)
+    series = in_blocks_by_angle(bars, rule, block_size)
     local = materialize(
-        compare_in_tiles(series, ["market"], "daily_return", rule.local_groups, member, block_size)
+        compare_in_tiles(series, ["market"], "daily_return", rule.local_groups, member)
     )
     edges = local.select("market", F.col("symbol").alias("a"), F.col("hub").alias("b"))
     roots = lowest_reachable(edges, ["market"]).toDF(*LISTING, "group_symbol")
@@ -115,11 +124,56 @@ def comovement_groups(
     )
 
 
-def _long_enough(bars: DataFrame, rule: LinkRule) -> DataFrame:
-    """The series that can have a link at all: long enough, and not constant."""
+def in_blocks_by_angle(bars: DataFrame, rule: LinkRule, block_size: int) -> DataFrame:
+    """The series that can have a link, with their ``block`` and the ``partners`` that it must meet."""
+    ranked = with_position(_with_angles(bars, rule), ["market"], ["calendar", "angle", "symbol"])
+    series = ranked.withColumn("block", F.floor((F.col("position") - 1) / block_size))
+    is_bounded = (F.min("calendar") == F.max("calendar")) & (F.count("angle") == F.count("*"))
+    blocks = series.groupBy("market", "block").agg(
+        F.when(is_bounded, F.min("calendar")).alias("calendar"),
+        F.min("angle").alias("least"),
+        F.max("angle").alias("greatest"),
+        F.floor((F.max("group_size") - 1) / block_size).alias("last_block"),
+    )
+
+    def out_of_reach(other: Column) -> Column:
+        gap = F.greatest(other["least"] - F.col("greatest"), F.col("least") - other["greatest"])
+        return F.isnotnull("calendar") & (gap > math.acos(rule.min_correlation) + _ANGLE_SLACK)
+
+    same_dates = Window.partitionBy("market", "calendar")
+    alike = F.collect_list(F.struct("block", "least", "greatest")).over(same_dates)
+    skipped = F.filter("alike", out_of_reach)["block"]
+    partners = blocks.withColumn("alike", alike).select(
+        "market",
+        "block",
+        F.array_except(F.sequence(F.lit(0), "last_block"), skipped).alias("partners"),
+    )
+    return series.join(broadcast_if_small(materialize(partners)), ["market", "block"])
+
+
+def _with_angles(bars: DataFrame, rule: LinkRule) -> DataFrame:
+    """The series that are long enough and not constant, with their ``angle`` to the market.
+
+    ``calendar`` names a series' set of dates. The angle is null where it cannot be trusted.
+    """
     series = as_series(listing_returns(bars), "daily_return")
     varies = F.array_min("daily_return") < F.array_max("daily_return")
-    return materialize(series.where((F.size("date") >= rule.min_common_days) & varies))
+    series = materialize(series.where((F.size("date") >= rule.min_common_days) & varies))
+
+    returns = series.select(*LISTING, F.inline(F.arrays_zip("date", "daily_return")))
+    rising = F.avg((F.col("daily_return") > 0).cast("int")).alias("rising")
+    # One row per market and date.
+    market = F.broadcast(returns.groupBy("market", "date").agg(rising))
+    spread = F.var_pop("daily_return")
+    is_sound = is_finite(spread) & (spread > _CANCELLATION * F.avg(F.col("daily_return") ** 2))
+    cosine = F.try_divide(F.covar_pop("daily_return", "rising"), F.sqrt(spread * F.var_pop("rising")))
+    angles = (
+        returns.join(market, ["market", "date"])
+        .groupBy(*LISTING)
+        .agg(F.when(is_sound & (F.abs(cosine) <= 1), F.acos(cosine)).alias("angle"))
+    )
+    calendar = F.sha2(F.col("date").cast("string"), 256)
+    return materialize(series.join(angles, LISTING).withColumn("calendar", calendar))
 
 
 def _correlate(

@@ -1,9 +1,9 @@
 """Each listing's most similar listings, by the cosine between their returns.
 
 Random hyperplanes hash a market into buckets several times over (Charikar, 2002), and listings are
-compared only within a bucket. The number of hyperplanes grows with the market, which keeps the
-work well below quadratic; a small market is a single bucket and is searched exactly. Buckets are
-compared in tiles, so a crowded one is split up and never cut short.
+compared only within a bucket. Markets of all sizes are searched this way, and with the same chance
+of finding a close pair. Larger ones get more hyperplanes and more tables, which keeps the work well
+below quadratic. Buckets are compared in tiles, so a crowded one is split up and never cut short.
 """
 
 import math
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from marketbars.marts.listings import MIN_RETURNS, whole_listing
 from marketbars.operators.arrays import as_series, flatten_arrays, spread_over_days
 from marketbars.operators.ordering import first_rows
-from marketbars.operators.tiles import BLOCK_SIZE, Block, compare_in_tiles
+from marketbars.operators.tiles import BLOCK_SIZE, Block, compare_in_tiles, in_hashed_blocks
 from marketbars.runtime import materialize
 from marketbars.schemas import LISTING, ddl
 
@@ -28,8 +28,9 @@ PEERS = 5
 
 # A pair this similar shares a bucket with this probability. More similar pairs do so more surely.
 DESIGN_SIMILARITY = 0.7
-DESIGN_RECALL = 0.95
+DESIGN_RECALL = 0.98
 
+_MIN_BITS = 4
 _SEED = 20_240_101
 
 
@@ -40,23 +41,23 @@ class Hashing(NamedTuple):
     tables: int
 
     @classmethod
-    def for_size(cls, listings: int, bucket_size: int) -> "Hashing":
-        """Aim at buckets of ``bucket_size``, unless comparing everything is no more work."""
-        bits = math.ceil(math.log2(listings / bucket_size))
-        if bits > 0:
-            collision = (1 - math.acos(DESIGN_SIMILARITY) / math.pi) ** bits
-            tables = math.ceil(math.log(1 - DESIGN_RECALL) / math.log(1 - collision))
-            if tables < 2**bits:
-                return cls(bits, tables)
-        return cls(bits=0, tables=1)
+    def for_size(cls, listings: int, bucket_size: int, similarity: float) -> "Hashing":
+        """Aim at buckets of at most ``bucket_size``, and at finding the pairs this similar."""
+        bits = max(math.ceil(math.log2(listings / bucket_size)), _MIN_BITS)
+        collision = (1 - math.acos(similarity) / math.pi) ** bits
+        return cls(bits, math.ceil(math.log(1 - DESIGN_RECALL) / math.log(1 - collision)))
 
 
 def nearest_peers(
-    returns: DataFrame, count: int = PEERS, bucket_size: int = BLOCK_SIZE
+    returns: DataFrame,
+    count: int = PEERS,
+    bucket_size: int = BLOCK_SIZE,
+    design_similarity: float = DESIGN_SIMILARITY,
 ) -> DataFrame:
     """Up to ``count`` peers per listing, with their ``place`` and true ``similarity``.
 
-    ``returns`` has a ``daily_return`` per listing and date. A date without one counts as 0.
+    ``returns`` has a ``daily_return`` per listing and date. A date without one counts as 0. Peers
+    below ``design_similarity`` are found only by luck, and less often in a larger market.
     """
     listing = whole_listing()
     length = F.sqrt(F.sum(F.col("daily_return") ** 2).over(listing))
@@ -67,18 +68,18 @@ def nearest_peers(
     )
     series = materialize(as_series(units, "unit"))
     sizes = series.groupBy("market").count().collect()
-    plans = {market: Hashing.for_size(listings, bucket_size) for market, listings in sizes}
+    plans = {market: Hashing.for_size(n, bucket_size, design_similarity) for market, n in sizes}
 
     hashed = series.mapInArrow(
         partial(_add_buckets, plans=plans), ddl(dict(series.dtypes, buckets="array<bigint>"))
     )
+    bucket = ["market", "bucket"]
     candidates = compare_in_tiles(
-        hashed.withColumn("bucket", F.explode("buckets")),
-        ["market", "bucket"],
+        in_hashed_blocks(hashed.withColumn("bucket", F.explode("buckets")), bucket, 2 * bucket_size),
+        bucket,
         "unit",
         partial(_best_in_tile, count=count),
         {"symbol": "string", "peer_symbol": "string", "similarity": "double"},
-        block_size=2 * bucket_size,
     )
     distinct = (
         candidates.repartition(*LISTING)

@@ -16,6 +16,9 @@ from marketbars.quality.prices import ordinary_move
 from marketbars.runtime import materialize
 from marketbars.schemas import BAR_KEY, LISTING
 
+# Only peers this similar guide a gap, and the search is sized to find those in any market.
+MIN_SIMILARITY = 0.5
+
 # Keeps the weight of an exact twin finite.
 _MIN_UNEXPLAINED = 0.01
 
@@ -88,7 +91,8 @@ def _sessions(bars: DataFrame, holidays: DataFrame) -> DataFrame:
 
 def _peer_moves(steps: DataFrame, moves: DataFrame) -> DataFrame:
     """Each peer predicts the move by regression, and counts by its ratio of signal to noise."""
-    peers = nearest_peers(moves).where(F.col("similarity") > 0)
+    found = nearest_peers(moves, design_similarity=MIN_SIMILARITY)
+    peers = found.where(F.col("similarity") >= MIN_SIMILARITY)
     observed = moves.select(
         "market",
         F.col("symbol").alias("peer_symbol"),

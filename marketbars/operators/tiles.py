@@ -1,9 +1,9 @@
 """Comparing every series of a group with every other, without ever forming a row per pair.
 
-A group is hashed into blocks of about ``block_size`` series, and each two blocks meet in one task
-as dense matrices: a tile. The task multiplies them and emits only its findings. So the size of a
-task is the same however large the group is, and a series is shuffled once per block rather than
-once per partner. The arithmetic still grows with the square of the group.
+A group is cut into blocks of about ``block_size`` series, and two blocks meet in one task as dense
+matrices: a tile. The task multiplies them and emits only its findings. So the size of a task is the
+same however large the group is, and a series is shuffled once per tile rather than once per
+partner. Unless a layout rules tiles out, the work still grows with the square of the group.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -41,25 +41,29 @@ class Block(NamedTuple):
 Kernel = Callable[[Block, Block], Mapping[str, np.ndarray]]
 
 
+def in_hashed_blocks(series: DataFrame, groups: Sequence[str], block_size: int) -> DataFrame:
+    """Add each series' ``block`` and the ``partners`` of that block: all those of its group."""
+    sizes = series.groupBy(*groups).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    return series.join(broadcast_if_small(materialize(sizes)), list(groups)).withColumns(
+        {
+            "block": F.pmod(F.xxhash64("symbol"), F.col("blocks")),
+            "partners": F.sequence(F.lit(0), F.col("blocks") - 1),
+        }
+    )
+
+
 def compare_in_tiles(
-    series: DataFrame,
-    groups: Sequence[str],
-    column: str,
-    kernel: Kernel,
-    findings: Schema,
-    block_size: int = BLOCK_SIZE,
+    series: DataFrame, groups: Sequence[str], column: str, kernel: Kernel, findings: Schema
 ) -> DataFrame:
     """Run ``kernel`` on each tile and give its ``findings``, after the group's columns.
 
-    ``series`` has ``symbol`` and the arrays ``date`` and ``column``. Two series of a group share
-    exactly one tile. Where a block meets itself, the kernel gets the same object twice.
+    ``series`` has ``symbol``, the arrays ``date`` and ``column``, and its ``block`` with that one's
+    ``partners``. Two blocks that name each other share exactly one tile. Where a block meets
+    itself, the kernel gets the same object twice.
     """
-    sizes = series.groupBy(*groups).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     tile_key = [*groups, "low", "high"]
     copies = (
-        series.join(broadcast_if_small(materialize(sizes)), list(groups))
-        .withColumn("block", F.pmod(F.xxhash64("symbol"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        series.withColumn("other", F.explode("partners"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .select(*tile_key, "block", "symbol", "date", column)
     )

@@ -2,12 +2,13 @@
 
 from collections import Counter
 from datetime import timedelta
+from itertools import groupby
 
 import numpy as np
 import pytest
 
 from marketbars.analytics import queries
-from marketbars.analytics.peers import Hashing, nearest_peers
+from marketbars.analytics.peers import nearest_peers
 from marketbars.analytics.sketches import PERCENTILES
 from marketbars.marts.listings import listing_returns
 from marketbars.sources.inputs import Inputs
@@ -61,27 +62,30 @@ def test_heavy_symbols_have_their_true_counts(spark, data_dir):
     assert set(map(tuple, queries.approx_heavy_symbols(spark, data_dir).collect())) == expected
 
 
-def test_peers_of_a_small_market_are_exact(spark, data_dir):
-    cosines = true_similarities(data_dir)
-    result = queries.approx_nearest_peers(spark, data_dir).collect()
-    assert len(result) == 5 * len(cosines)
-    for row in result:
-        others = cosines[row.market, row.symbol]
-        assert row.similarity == pytest.approx(others[row.peer_symbol], abs=1e-12)
-        assert row.similarity == pytest.approx(others.nlargest(5).iloc[row.place - 1], abs=1e-12)
-
-
-def test_hashed_search_finds_nine_in_ten_close_peers(spark, data_root):
-    data_dir, bucket_size = str(data_root / "sf0.1"), 32
-    cosines = true_similarities(data_dir)
-    assert Hashing.for_size(len(cosines) // 2, bucket_size).bits >= 4
+def assert_nine_in_ten_close_peers(rows, cosines, least_pairs):
     wanted = {
         (*listing, peer)
         for listing, others in cosines.items()
         for peer, cosine in others.nlargest(5).items()
         if cosine >= 0.7
     }
-    returns = listing_returns(Inputs(spark, data_dir).closes())
-    peers = nearest_peers(returns, bucket_size=bucket_size)
-    found = {tuple(row[:3]) for row in peers.collect()}
-    assert len(wanted) > 100 and len(wanted & found) >= 0.9 * len(wanted)
+    found = {tuple(row[:3]) for row in rows}
+    assert len(wanted) > least_pairs and len(wanted & found) >= 0.9 * len(wanted)
+
+
+def test_peers_come_in_order_with_their_true_similarity(spark, data_dir):
+    cosines = true_similarities(data_dir)
+    rows = queries.approx_nearest_peers(spark, data_dir).sort("market", "symbol", "place").collect()
+    assert_nine_in_ten_close_peers(rows, cosines, least_pairs=0)
+    for listing, peers in groupby(rows, key=lambda row: row[:2]):
+        _, _, names, places, similarities = zip(*peers)
+        assert places == (1, 2, 3, 4, 5)[: len(set(names))]
+        assert similarities == pytest.approx(list(cosines[listing][list(names)]), abs=1e-12)
+        assert list(similarities) == sorted(similarities, reverse=True)
+
+
+@pytest.mark.parametrize("options", [{}, {"bucket_size": 16}])
+def test_hashed_search_finds_nine_in_ten_close_peers(spark, data_root, options):
+    data_dir = str(data_root / "sf0.1")
+    peers = nearest_peers(listing_returns(Inputs(spark, data_dir).closes()), **options)
+    assert_nine_in_ten_close_peers(peers.collect(), true_similarities(data_dir), least_pairs=100)

@@ -5,18 +5,27 @@ import statistics
 from datetime import datetime, timedelta
 from itertools import pairwise
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from marketbars.analytics.correlation import comovement_groups, correlated_pairs
+from marketbars.analytics.correlation import (
+    LinkRule,
+    comovement_groups,
+    correlated_pairs,
+    in_blocks_by_angle,
+)
 from marketbars.equivalent_sql import statement
+from marketbars.marts.staging import stage_closes
 from marketbars.operators import ordering
 from marketbars.operators.asof import with_next_match
 from marketbars.operators.components import lowest_reachable
 from marketbars.runtime import small_frame
+from marketbars.schemas import RAW
 from marketbars.sources.inputs import Inputs
 from marketbars.sources.queries import bar_revision_history
-from tests.builders import tuples
+from tests.builders import series, tuples
 from tests.comparison import assert_same_rows, run_sql
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -83,6 +92,23 @@ def test_small_tiles_miss_no_pair(spark, data_dir, search):
     assert_same_rows(found, run_sql(data_dir, statement(search.__name__)))
 
 
+def test_skipping_distant_tiles_misses_no_pair(spark):
+    rng, rows = np.random.default_rng(8), []
+    market = rng.normal(0, 0.01, 90)
+    for number, beta in enumerate(rng.choice([4, 4, 2, 0, -4], 70)):
+        bars = series(f"S{number:02}", 100 * np.cumprod(1 + beta * market + rng.normal(0, 0.01, 90)))
+        rows += [row for row in bars if number < 60 or rng.random() > 0.05]
+    closes = stage_closes(small_frame(spark, rows, RAW))
+    blocks = dict(tuples(in_blocks_by_angle(closes, LinkRule(), 5), "block", "partners"))
+    assert sum(map(len, blocks.values())) < 0.85 * len(blocks) ** 2
+
+    frame = pd.DataFrame(rows)
+    frame["move"] = frame.groupby("symbol").close.pct_change()
+    true = frame.pivot(index="date", columns="symbol", values="move").corr(min_periods=60)
+    linked = [(a, b) for a in true for b in true if a < b and true[a][b] >= 0.8]
+    assert tuples(correlated_pairs(closes, block_size=5), "symbol_a", "symbol_b") == linked
+
+
 def test_revisions_do_not_depend_on_the_slices(spark, awkward_dir):
     expected = run_sql(awkward_dir, statement("bar_revision_history"))
     assert_same_rows(bar_revision_history(spark, awkward_dir), expected)
