@@ -1,6 +1,6 @@
 """Other views of a listing's history: gap-free, rolled up, split-adjusted, and as once known."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.dates import months_between
@@ -9,7 +9,7 @@ from marketbars.marts.facts import SHORT_FRAME
 from marketbars.marts.listings import priced, timeline, whole_listing
 from marketbars.marts.staging import with_market
 from marketbars.operators.calendars import on_each_weekday
-from marketbars.quality.prices import with_jumps
+from marketbars.quality.prices import JUMP_RATIO
 from marketbars.schemas import BAR_KEY, LISTING, PRICES, symbol_first
 
 PERIODS = ["week", "month"]
@@ -62,25 +62,50 @@ def roll_up(bars: DataFrame) -> DataFrame:
 def adjust_for_splits(bars: DataFrame) -> DataFrame:
     """The priced bars on today's scale, without bad prints, so that returns run through splits.
 
-    The vendors send no corporate actions, so each lasting jump is taken for one, in full. Earlier
-    prices are multiplied by ``factor``, the product of all later jumps, and volumes divided by it.
+    This is for listings without notices of corporate actions: each lasting jump is taken for one,
+    in full. A jump lasts if the next bar lies nearer to the new level than to the old, so one on
+    the newest bar changes nothing yet. Earlier prices are multiplied by ``factor``, the product of
+    all later lasting jumps, and volumes divided by it.
     """
+    close, before, after = _neighbouring_closes()
+    lasts = (_spread(close, before) >= JUMP_RATIO) & (_spread(after, close) < _spread(after, before))
     newer = whole_listing().orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
-    shift = F.when(F.col("kind") == "level_shift", F.col("ratio"))
     factor = F.col("factor")
     return (
-        with_jumps(bars)
-        .where(~F.col("kind").eqNullSafe("spike"))
-        .withColumn("factor", F.coalesce(F.product(shift).over(newer), F.lit(1.0)))
+        _without_bad_prints(priced(bars))
+        .withColumn("shift", F.when(lasts, close / before))
+        .withColumn("factor", F.coalesce(F.product("shift").over(newer), F.lit(1.0)))
         .select(
             *BAR_KEY,
             *((F.col(name) * factor).alias(name) for name in PRICES),
-            (F.col("volume") / factor).alias("volume"),
+            F.try_divide("volume", factor).alias("volume"),
             factor,
         )
     )
 
 
+def _without_bad_prints(bars: DataFrame) -> DataFrame:
+    """Drop each bar that jumps away from a level to which the next bar returns.
+
+    A good bar between two bad prints looks the same, so of such bars in a row every other one goes.
+    """
+    close, before, after = _neighbouring_closes()
+    jumps_twice = F.least(_spread(close, before), _spread(close, after)) >= JUMP_RATIO
+    suspect = F.coalesce(jumps_twice & (_spread(before, after) < JUMP_RATIO), F.lit(False))
+    numbered = bars.withColumns({"suspect": suspect, "place": F.row_number().over(timeline())})
+    last_sound = F.max(F.when(~F.col("suspect"), F.col("place"))).over(timeline())
+    return numbered.withColumn("streak", F.col("place") - last_sound).where("streak % 2 = 0")
+
+
+def _neighbouring_closes() -> tuple[Column, Column, Column]:
+    return F.col("close"), F.lag("close").over(timeline()), F.lead("close").over(timeline())
+
+
+def _spread(one: Column, other: Column) -> Column:
+    """The larger price over the smaller; null if one is missing."""
+    return F.greatest(one / other, other / one)
+
+
 def month_end_snapshots(raw: DataFrame) -> DataFrame:
     """Each listing's close and 20-bar mean as known at each month's end, before later corrections.
 
