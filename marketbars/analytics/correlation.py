@@ -4,9 +4,9 @@ Pairs are evaluated as matrix products in bounded tiles, and only the linked one
 
 On the same dates, a correlation is the cosine of the angle between two centred series, and angles
 obey the triangle inequality. So two series whose angles to the market differ by more than the
-rule's angle cannot be linked. Blocks are formed by dates and by that angle, and tiles that hold only
-such pairs are skipped. Series with different dates are correlated over just those they share. No
-such bound holds for them, so their tiles are always evaluated.
+rule's angle cannot be linked. Blocks are formed by dates and by that angle, and tiles that hold
+only such pairs are skipped. Series with different dates are correlated over just those they share.
+No such bound holds for them, so their tiles are always evaluated.
 """
 
 import math
@@ -125,7 +125,7 @@ def comovement_groups(
 
 
 def in_blocks_by_angle(bars: DataFrame, rule: LinkRule, block_size: int) -> DataFrame:
-    """The series that can have a link, with their ``block`` and the ``partners`` that it must meet."""
+    """The series that can have a link, with their ``block`` and the ``partners`` it must meet."""
     ranked = with_position(_with_angles(bars, rule), ["market"], ["calendar", "angle", "symbol"])
     series = ranked.withColumn("block", F.floor((F.col("position") - 1) / block_size))
     is_bounded = (F.min("calendar") == F.max("calendar")) & (F.count("angle") == F.count("*"))
@@ -166,7 +166,8 @@ def _with_angles(bars: DataFrame, rule: LinkRule) -> DataFrame:
     market = F.broadcast(returns.groupBy("market", "date").agg(rising))
     spread = F.var_pop("daily_return")
     is_sound = is_finite(spread) & (spread > _CANCELLATION * F.avg(F.col("daily_return") ** 2))
-    cosine = F.try_divide(F.covar_pop("daily_return", "rising"), F.sqrt(spread * F.var_pop("rising")))
+    lengths = F.sqrt(spread * F.var_pop("rising"))
+    cosine = F.try_divide(F.covar_pop("daily_return", "rising"), lengths)
     angles = (
         returns.join(market, ["market", "date"])
         .groupBy(*LISTING)

@@ -3,9 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketbars.marts.facts import MOVING_AVERAGES, REACH, series, with_indicators
+from marketbars.marts.facts import (
+    MOVING_AVERAGES,
+    REACH,
+    RETURNS,
+    VOLATILITY,
+    series,
+    with_indicators,
+)
 from marketbars.marts.listings import timeline, whole_listing
-from marketbars.marts.staging import stage_bars, with_market
+from marketbars.marts.staging import stage_bars, stage_closes, with_market
 from marketbars.operators.ordering import with_position
 from marketbars.runtime import materialize
 from marketbars.schemas import BAR_KEY, LISTING, symbol_first
@@ -26,7 +33,7 @@ def chart_series(raw: DataFrame, chosen: DataFrame) -> DataFrame:
         "volatility_20d_annualized": F.col("volatility_20d_annualized"),
     }
     # A series spans markets, so a market can be left out only after the windows.
-    bars = stage_bars(raw).join(chosen, "symbol", "left_semi")
+    bars = stage_closes(raw).join(chosen, "symbol", "left_semi")
     points = (
         F.struct(
             F.lit(name).alias("metric"),
@@ -37,7 +44,7 @@ def chart_series(raw: DataFrame, chosen: DataFrame) -> DataFrame:
         for name, value in metrics.items()
     )
     return (
-        with_indicators(bars)
+        with_indicators(bars, [RETURNS, MOVING_AVERAGES, VOLATILITY])
         .join(with_market(chosen), symbol_first(LISTING), "left_semi")
         .withColumn("points", F.array(*points))
         .select(*LISTING, F.inline("points"))

@@ -68,12 +68,13 @@ def adjust_for_splits(bars: DataFrame) -> DataFrame:
     all later lasting jumps, and volumes divided by it.
     """
     close, before, after = _neighbouring_closes()
-    lasts = (_spread(close, before) >= JUMP_RATIO) & (_spread(after, close) < _spread(after, before))
+    jumps = _spread(close, before) >= JUMP_RATIO
+    lasts = _spread(after, close) < _spread(after, before)
     newer = whole_listing().orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
     factor = F.col("factor")
     return (
         _without_bad_prints(priced(bars))
-        .withColumn("shift", F.when(lasts, close / before))
+        .withColumn("shift", F.when(jumps & lasts, close / before))
         .withColumn("factor", F.coalesce(F.product("shift").over(newer), F.lit(1.0)))
         .select(
             *BAR_KEY,

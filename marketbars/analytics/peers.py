@@ -73,9 +73,9 @@ def nearest_peers(
     hashed = series.mapInArrow(
         partial(_add_buckets, plans=plans), ddl(dict(series.dtypes, buckets="array<bigint>"))
     )
-    bucket = ["market", "bucket"]
+    entries, bucket = hashed.withColumn("bucket", F.explode("buckets")), ["market", "bucket"]
     candidates = compare_in_tiles(
-        in_hashed_blocks(hashed.withColumn("bucket", F.explode("buckets")), bucket, 2 * bucket_size),
+        in_hashed_blocks(entries, bucket, 2 * bucket_size),
         bucket,
         "unit",
         partial(_best_in_tile, count=count),

@@ -3,6 +3,7 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketbars.analytics import (
     correlation,
@@ -27,8 +28,11 @@ def symbol_series(
 ) -> DataFrame:
     """The dashboard's chart points for some symbols; by default, for the watch list."""
     inputs = Inputs(spark, data_dir)
-    chosen = inputs.watched() if symbols is None else watch_list_of(spark, symbols)
-    return dashboard.chart_series(inputs.raw(), chosen)
+    if symbols is None:
+        return dashboard.chart_series(inputs.raw(), inputs.watched())
+    chosen = watch_list_of(spark, symbols)
+    cleaned = {row.symbol for row in chosen.collect()}
+    return dashboard.chart_series(inputs.raw().where(F.col("symbol").isin(cleaned)), chosen)
 
 
 def anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:

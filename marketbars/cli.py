@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.marts import catalog, lookback, refresh
+from marketbars.marts.restatement import AdjustedMarts
 from marketbars.marts.staging import stage_bars
 from marketbars.plans import build
 from marketbars.plans.backfill import FAILED, Backfill, parse_range
@@ -81,11 +82,30 @@ def _import_history(spark: SparkSession, options: Namespace) -> bool:
 
 def _daily(spark: SparkSession, options: Namespace) -> bool:
     """Ingest trading days, then refresh and test the marts."""
-    inputs = Inputs(spark, options.inputs)
-    job = DailyIngest(Warehouse(spark, options.warehouse), inputs.extracts(), inputs.watched())
+    job = _daily_job(spark, options, with_holidays=options.holidays)
     return not any(run.failed_stage for run in job.run_days(options.days))
 
 
+def _catch_up(spark: SparkSession, options: Namespace) -> bool:
+    """Ingest the trading days of a range that never loaded, then refresh and test the marts."""
+    dates = parse_range(options.start, options.end)
+    runs = _daily_job(spark, options, with_holidays=True).catch_up(*dates) if dates else []
+    return not any(run.failed_stage for run in runs)
+
+
+def _daily_job(spark: SparkSession, options: Namespace, with_holidays: bool) -> DailyIngest:
+    inputs, warehouse = Inputs(spark, options.inputs), Warehouse(spark, options.warehouse)
+    holidays = inputs.holidays() if with_holidays else None
+    return DailyIngest(warehouse, inputs.extracts(), inputs.watched(), holidays)
+
+
+def _adjust(spark: SparkSession, options: Namespace) -> bool:
+    """Bring the marts on adjusted prices up to date with the inputs' raw history and notices."""
+    inputs = Inputs(spark, options.inputs)
+    AdjustedMarts(spark, options.warehouse).update(inputs.raw(), inputs.corporate_actions())
+    return True
+
+
 def _backfill(spark: SparkSession, options: Namespace) -> bool:
     """Ingest a past range again, or resume doing so. The marts wait for the next refresh."""
     dates = parse_range(options.start, options.end)
@@ -170,6 +190,9 @@ def _parser() -> argparse.ArgumentParser:
 
     daily = add("daily", _daily, "inputs", "warehouse", "publish")
     daily.add_argument("days", nargs="+", type=date.fromisoformat, metavar="DAY")
+    daily.add_argument("--holidays", action="store_true", help="expect nothing of a closed market")
+    add("catch-up", _catch_up, "inputs", "warehouse", "publish", "start", "end")
+    add("adjust", _adjust, "inputs", "warehouse")
 
     marts = add("refresh", _refresh, "warehouse", "publish")
     marts.add_argument("--mode", choices=["changes", "full", "lookback"], default="changes")

@@ -1,5 +1,6 @@
 """Publishing a warehouse's layers under a namespace of Spark's catalog, for SQL users."""
 
+import hashlib
 import re
 from functools import partial, reduce
 
@@ -31,7 +32,7 @@ def publish(warehouse: Warehouse, namespace: str) -> None:
     No data is copied. Call it again after a write, so that the catalog learns of new partitions.
     """
     spark = warehouse.spark
-    _claim(warehouse, namespace)
+    claim(warehouse, namespace)
     tables = {RAW_RELATION: warehouse.raw} | {m.relation: mart_table(warehouse, m) for m in MARTS}
     concurrently(
         spark, [partial(_register, table, f"{namespace}.{name}") for name, table in tables.items()]
@@ -51,7 +52,7 @@ def publish_by_symbol(warehouse: Warehouse, namespace: str, buckets: int) -> Dat
     This pays off before a run of many analytics. Given the returned frame in place of
     ``stage_bars``, their per-symbol windows and arrays need no shuffle.
     """
-    _claim(warehouse, namespace)
+    claim(warehouse, namespace)
     bars = stage_bars(warehouse.raw.read())
     table = warehouse.table("bars_by_symbol", dict(bars.dtypes))
     table.recover()
@@ -77,17 +78,26 @@ def describe_relations(spark: SparkSession, namespace: str) -> DataFrame:
     return reduce(DataFrame.unionByName, map(describe, RELATIONS))
 
 
-def _claim(warehouse: Warehouse, namespace: str) -> None:
-    """A namespace's comment names its warehouse, so one environment cannot replace another's."""
+def claim(warehouse: Warehouse, namespace: str) -> None:
+    """Reserve a new or empty namespace, so that one environment cannot replace another's relations.
+
+    A long job should call this before its work, since it raises ``NamespaceError`` otherwise.
+    """
     if not re.fullmatch(r"[A-Za-z_]\w*", namespace, re.ASCII):
         raise NamespaceError(f"{namespace!r} is not a plain SQL identifier")
-    comment = f"Market bars at {warehouse.root}"
-    warehouse.spark.sql(
+    spark, comment = warehouse.spark, f"Market bars at {warehouse.root}"
+    spark.sql(
         f"CREATE DATABASE IF NOT EXISTS {namespace} "
         f"COMMENT {_quoted(comment)} LOCATION {_quoted(f'{warehouse.root}/catalog')}"
     )
-    if warehouse.spark.catalog.getDatabase(namespace).description != comment:
+    # A namespace that someone else made keeps its comment and is marked by a property instead.
+    mark = hashlib.sha256(warehouse.root.encode()).hexdigest()
+    details = dict(spark.sql(f"DESCRIBE DATABASE EXTENDED {namespace}").collect())
+    if details.get("Comment") == comment or mark in details.get("Properties", ""):
+        return
+    if not spark.sql(f"SHOW TABLES IN {namespace}").where("NOT isTemporary").isEmpty():
         raise NamespaceError(f"namespace {namespace} does not belong to {warehouse.root}")
+    spark.sql(f"ALTER DATABASE {namespace} SET DBPROPERTIES (marketbars_root = '{mark}')")
 
 
 def _register(table: Table, name: str) -> None:

@@ -5,7 +5,7 @@ not days, so a missing session makes a frame reach further back. No frame is wor
 running totals, so a NaN or an infinite close spoils only the frames it is in.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -165,14 +165,14 @@ MARTS = (RETURNS, MOVING_AVERAGES, VOLATILITY, VOLUME_ANOMALY)
 REACH = max(mart.warm_up_bars for mart in MARTS)
 
 
-def with_indicators(bars: DataFrame) -> DataFrame:
-    """Add ``bar_no`` and the measures of all marts to each bar, with one shuffle and one sort.
+def with_indicators(bars: DataFrame, marts: Sequence[Mart] = MARTS) -> DataFrame:
+    """Add ``bar_no`` and the measures of the marts to each bar, with one shuffle and one sort.
 
     A measure is null during its mart's warm-up.
     """
     wide = bars.withColumn("bar_no", F.row_number().over(series()))
     once_warm = {}
-    for mart in MARTS:
+    for mart in marts:
         wide = mart.add_measures(wide)
         for name in mart.measures:
             once_warm[name] = F.expr(f"IF(bar_no > {mart.warm_up_bars}, {name}, NULL)")

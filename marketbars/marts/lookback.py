@@ -5,9 +5,7 @@ starts afresh inside the slice, which can leave holes, and older corrections are
 ``drift_audit`` finds the symbols that this has harmed; ``refresh.refresh_changes`` avoids it.
 """
 
-import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -17,12 +15,10 @@ from marketbars.functions.numbers import differs
 from marketbars.marts import facts
 from marketbars.marts.facts import MARTS, Mart
 from marketbars.marts.refresh import for_each_mart, mart_table
-from marketbars.schemas import BAR_KEY, LISTING, Schema, symbol_first
-from marketbars.storage.table import Table
+from marketbars.schemas import BAR_KEY, LISTING, symbol_first
+from marketbars.storage.evolution import sync_columns
 from marketbars.storage.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 MERGE_KEY = ["symbol", "date"]
 
 # The measure of each mart that depends on the most history.
@@ -34,27 +30,6 @@ _AUDITED = {
 }
 
 
-@dataclass(frozen=True)
-class SchemaChange:
-    """How a stored table's columns differ from those of its model."""
-
-    added: list[str]
-    removed: list[str]
-    retyped: list[str]
-
-    @classmethod
-    def between(cls, stored: Schema, wanted: Schema) -> "SchemaChange":
-        """Compare two schemas. The order of columns does not count."""
-        return cls(
-            added=[name for name in wanted if name not in stored],
-            removed=[name for name in stored if name not in wanted],
-            retyped=[name for name, kind in wanted.items() if stored.get(name, kind) != kind],
-        )
-
-    def __bool__(self) -> bool:
-        return bool(self.added or self.removed or self.retyped)
-
-
 def lookback_refresh(warehouse: Warehouse, bars: DataFrame, marts: Sequence[Mart] = MARTS) -> None:
     """Refresh each mart from its lookback, counted back from its own newest stored date.
 
@@ -80,24 +55,10 @@ def lookback_refresh(warehouse: Warehouse, bars: DataFrame, marts: Sequence[Mart
             recent = input_since(mart, newest - timedelta(days=mart.lookback_days))
             table.upsert(mart.build(recent), MERGE_KEY)
 
+    warehouse.mark_untested()
     for_each_mart(warehouse, marts, refresh)
 
 
-def sync_columns(table: Table) -> SchemaChange:
-    """Rewrite a non-empty table in its declared schema, if its files hold another one.
-
-    Nothing is recomputed: added columns are null, and retyped ones are cast.
-    """
-    stored = table.as_stored()
-    change = SchemaChange.between(stored.schema, table.schema)
-    if change:
-        log.info("changing the columns of %s: %s", table.name, change)
-        added = {name: F.lit(None).cast(table.schema[name]) for name in change.added}
-        retyped = {name: F.col(name).cast(table.schema[name]) for name in change.retyped}
-        table.merge(lambda _: stored.read().drop(*change.removed).withColumns(added | retyped))
-    return change
-
-
 def drift_audit(bars: DataFrame, stored: Mapping[Mart, DataFrame]) -> DataFrame:
     """Per mart, market and symbol, count the stored rows that a rebuild would add or correct."""
     compared = facts.with_indicators(bars)

@@ -4,8 +4,10 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketbars.marts import catalog, lookback, refresh
+from marketbars.marts.adjustments import adjust_bars
 from marketbars.marts.facts import (
     MARTS,
     MOVING_AVERAGES,
@@ -15,8 +17,9 @@ from marketbars.marts.facts import (
     Mart,
     join_marts,
 )
+from marketbars.marts.restatement import AdjustedMarts
 from marketbars.marts.staging import stage_bars, stage_closes, stage_vendor
-from marketbars.runtime import unique_name
+from marketbars.runtime import new_work_folder, unique_name
 from marketbars.sources.inputs import Inputs
 from marketbars.storage.raw import loaded_before
 from marketbars.storage.warehouse import Warehouse
@@ -60,13 +63,16 @@ def volume_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     return VOLUME_ANOMALY.build(Inputs(spark, data_dir).bars())
 
 
-def full_refresh(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, data_dir: str, namespace: str | None = None, root: str | None = None
+) -> DataFrame:
     """Rebuild and publish all layers, and give each bar with its values in the published marts.
 
-    Without a ``namespace``, a new one is made up.
+    Without a ``namespace``, a new one is made up. Marts that are to last need a ``root`` folder.
     """
     namespace = namespace or unique_name("bars")
-    warehouse = Warehouse.of_namespace(spark, namespace, Inputs(spark, data_dir).raw_table())
+    warehouse = Warehouse.of_namespace(spark, namespace, root, Inputs(spark, data_dir).raw_table())
+    catalog.claim(warehouse, namespace)
     refresh.full_refresh(warehouse)
     catalog.publish(warehouse, namespace)
     marts = {mart: spark.table(f"{namespace}.{mart.relation}") for mart in MARTS}
@@ -111,6 +117,28 @@ def lookback_drift_audit(
     return lookback.drift_audit(inputs.bars(), stored)
 
 
+def adjust_for_corporate_actions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The stored bars, back-adjusted for declared splits and dividends."""
+    inputs = Inputs(spark, data_dir)
+    adjustment = adjust_bars(inputs.bars(), inputs.corporate_actions())
+    return adjustment.store(output_dir or new_work_folder(spark, "adjusted"))
+
+
+def restate_adjusted_marts(
+    spark: SparkSession, data_dir: str, built_on: date = FIRST_BUILD_DAY
+) -> DataFrame:
+    """The marts on adjusted prices, built as of ``built_on`` and then brought up to date."""
+    inputs = Inputs(spark, data_dir)
+    raw, actions = inputs.raw(), inputs.corporate_actions()
+    marts = AdjustedMarts(spark, new_work_folder(spark, "warehouse"))
+    is_early = F.col("announced_at") < F.lit(built_on).cast("timestamp_ntz")
+    marts.update(loaded_before(raw, built_on), actions.where(is_early))
+    marts.update(raw, actions)
+    return marts.read()
+
+
 def _build_then_refresh(
     inputs: Inputs, marts: Sequence[Mart], built_on: date
 ) -> dict[Mart, DataFrame]:

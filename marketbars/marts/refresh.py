@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.dates import months_between
-from marketbars.marts.context import bars_around
+from marketbars.marts.context import SeriesIndex, Surroundings
 from marketbars.marts.facts import MARTS, REACH, Mart, join_marts, with_indicators
 from marketbars.marts.staging import stage_bars
 from marketbars.runtime import cached, concurrently, materialize
 from marketbars.schemas import BAR_KEY
+from marketbars.storage.evolution import sync_columns
 from marketbars.storage.table import Table
 from marketbars.storage.warehouse import Warehouse
 
+_INPUTS = ["close", "volume"]
+
 
 def mart_table(warehouse: Warehouse, mart: Mart) -> Table:
     """Where a mart is stored."""
@@ -24,51 +27,42 @@ def mart_table(warehouse: Warehouse, mart: Mart) -> Table:
     )
 
 
-def bars_with_marts(warehouse: Warehouse, day: date | None = None) -> DataFrame:
-    """Every bar of the raw table, or of one day, with its values as the marts have them stored."""
+def bars_with_marts(
+    warehouse: Warehouse,
+    first: date | None = None,
+    last: date = date.max,
+    marts: Sequence[Mart] = MARTS,
+) -> DataFrame:
+    """Every bar of the raw table, or of a range, with its values as the marts have them stored."""
 
     def read(table: Table) -> DataFrame:
-        if day is None:
+        if first is None:
             return table.read()
-        return table.read([table.period_of(day)]).where(F.col("date") == day)
+        return table.read(table.periods(first, last)).where(F.col("date").between(first, last))
 
-    marts = {mart: read(mart_table(warehouse, mart)) for mart in MARTS}
-    return join_marts(stage_bars(read(warehouse.raw)), marts)
+    stored = {mart: read(mart_table(warehouse, mart)) for mart in marts}
+    return join_marts(stage_bars(read(warehouse.raw)), stored)
 
 
-def full_refresh(warehouse: Warehouse) -> None:
+def full_refresh(warehouse: Warehouse, marts: Sequence[Mart] = MARTS) -> None:
     """Rebuild all marts from the whole raw history. No row of an earlier build survives."""
-    _rebuild(warehouse, MARTS)
-    forget_changes(warehouse)
-
-
-def refresh_changes(warehouse: Warehouse) -> None:
-    """Apply the pending changes and then forget them, so a stopped refresh can simply be rerun."""
-    apply_changes(warehouse)
-    forget_changes(warehouse)
+    _rebuild(warehouse, marts, marts)
+    warehouse.pending_changes.overwrite_with([])
 
 
-def apply_changes(warehouse: Warehouse) -> list[date] | None:
-    """Bring the marts to equal a rebuild, given the pending changes of the raw table.
+def refresh_changes(warehouse: Warehouse, marts: Sequence[Mart] = MARTS) -> None:
+    """Bring all marts to equal a rebuild, given the pending changes of the raw table.
 
     Per symbol, only the rows from its first changed date to ``REACH`` bars after its last are
-    replaced, and only the months that hold such rows are touched. Returns those months, or None
-    if a mart was empty and has been built in full.
+    replaced. An empty mart is built in full. One in an outdated layout first gets the current
+    columns, without being recomputed. The changes stay pending until all this is done, so a stopped
+    refresh can simply be rerun.
     """
-    needs_build = concurrently(
-        warehouse.spark, [partial(_is_empty, mart_table(warehouse, mart)) for mart in MARTS]
-    )
-    empty = [mart for mart, needed in zip(MARTS, needs_build) if needed]
-    filled = [mart for mart in MARTS if mart not in empty]
-    months = _merge_changes(warehouse, filled) if filled else []
-    if not empty:
-        return months
-    _rebuild(warehouse, empty)
-    return None
-
-
-def forget_changes(warehouse: Warehouse) -> None:
-    """Mark all pending changes as applied."""
+    filled = concurrently(warehouse.spark, [partial(_prepare, warehouse, mart) for mart in marts])
+    if any(filled):
+        _merge_changes(warehouse, marts, [mart for mart, rows in zip(marts, filled) if rows])
+    if not all(filled):
+        _rebuild(warehouse, marts, [mart for mart, rows in zip(marts, filled) if not rows])
     warehouse.pending_changes.overwrite_with([])
 
 
@@ -87,58 +81,71 @@ def for_each_mart(
     concurrently(warehouse.spark, [partial(run_chain, mart) for mart in heads])
 
 
-def _rebuild(warehouse: Warehouse, marts: Sequence[Mart]) -> None:
-    bars = stage_bars(warehouse.raw.read()).select(*BAR_KEY, "close", "volume")
-    with cached(with_indicators(bars)) as wide:
-        for_each_mart(
-            warehouse, marts, lambda mart: mart_table(warehouse, mart).overwrite(mart.pick(wide))
+def _series_index(warehouse: Warehouse) -> SeriesIndex:
+    return SeriesIndex(warehouse.raw, warehouse.root, "series_index", ["symbol"], _INPUTS, REACH)
+
+
+def _prepare(warehouse: Warehouse, mart: Mart) -> bool:
+    """Make a mart ready for a merge, and say whether it has rows."""
+    table = mart_table(warehouse, mart)
+    table.recover()
+    if table.is_empty():
+        return False
+    if table.as_stored().schema != table.schema:
+        warehouse.mark_untested()
+        sync_columns(table)
+    return True
+
+
+def _rebuild(warehouse: Warehouse, marts: Sequence[Mart], chosen: Sequence[Mart]) -> None:
+    def write(mart: Mart) -> None:
+        mart_table(warehouse, mart).overwrite(mart.pick(wide))
+
+    warehouse.mark_untested()
+    bars = stage_bars(warehouse.raw.read()).select(*BAR_KEY, *_INPUTS)
+    with cached(with_indicators(bars, marts)) as wide:
+        concurrently(
+            warehouse.spark,
+            [
+                lambda: for_each_mart(warehouse, chosen, write),
+                lambda: _series_index(warehouse).rebuild(wide),
+            ],
         )
 
 
-def _merge_changes(warehouse: Warehouse, marts: Sequence[Mart]) -> list[date]:
-    changes = _widest_spans(warehouse.pending_changes.read())
-    wide = bars_around(warehouse.raw, changes, REACH, REACH, finish=_recompute)
-    if wide is None:
-        return []
+def _merge_changes(warehouse: Warehouse, marts: Sequence[Mart], chosen: Sequence[Mart]) -> None:
+    index = _series_index(warehouse)
+    found = index.look_up(_widest_spans(warehouse.pending_changes.read()))
+    if found:
+        concurrently(
+            warehouse.spark,
+            [lambda: _replace_spans(warehouse, marts, chosen, found), lambda: index.learn(found)],
+        )
+
+
+def _replace_spans(
+    warehouse: Warehouse, marts: Sequence[Mart], chosen: Sequence[Mart], found: Surroundings
+) -> None:
+    # The bars ahead of a change fill its frames and use up the warm-up, and are then dropped.
+    wide = with_indicators(found.around(REACH, REACH), marts)
+    wide = materialize(wide.where(F.col("date") >= F.col("first_changed")))
+    changes = found.entries.select("symbol", "first_changed", "last_changed")
     spans = materialize(_widest_spans(changes.union(wide.select("symbol", "date", "date"))))
     each_month = months_between(F.col("first_changed"), F.col("last_changed"))
     months = [row[0] for row in spans.select(F.explode(each_month)).distinct().collect()]
-    for_each_mart(
-        warehouse,
-        marts,
-        lambda mart: _replace_spans(mart_table(warehouse, mart), months, spans, mart.pick(wide)),
-    )
-    return months
-
-
-def _replace_spans(table: Table, months: list[date], spans: DataFrame, rows: DataFrame) -> None:
-    """An ordinary new day replaces nothing, and is appended instead of rewriting its month.
-
-    If such an append dies halfway, the rerun finds its rows within the spans and merges.
-    """
 
     def match_spans(stored: DataFrame, how: str) -> DataFrame:
         in_span = stored["date"].between(spans["first_changed"], spans["last_changed"])
         return stored.join(spans, (stored["symbol"] == spans["symbol"]) & in_span, how)
 
-    if match_spans(table.read(months), "left_semi").isEmpty():
-        table.append(rows)
-    else:
-        table.merge(lambda stored: match_spans(stored, "left_anti").unionByName(rows), months)
-
+    def write(mart: Mart) -> None:
+        mart_table(warehouse, mart).replace_matching(match_spans, mart.pick(wide), months)
 
-def _recompute(bars: DataFrame) -> DataFrame:
-    """The bars ahead of a change fill its frames and use up the warm-up, and are then dropped."""
-    wide = with_indicators(bars.drop("open", "high", "low"))
-    return wide.where(F.col("date") >= F.col("first_changed"))
+    warehouse.mark_untested(months)
+    for_each_mart(warehouse, chosen, write)
 
 
 def _widest_spans(changes: DataFrame) -> DataFrame:
     return changes.groupBy("symbol").agg(
         F.min("first_changed").alias("first_changed"), F.max("last_changed").alias("last_changed")
     )
-
-
-def _is_empty(table: Table) -> bool:
-    table.recover()
-    return table.is_empty()

@@ -18,7 +18,7 @@ from marketbars.quality.gate import LOADED, describe_verdict
 from marketbars.runtime import concurrently, materialize, small_frame
 from marketbars.schemas import BATCH_KEY, RAW_KEY
 from marketbars.sources.contract import breaks_contract
-from marketbars.sources.extracts import Extracts, check_rows
+from marketbars.sources.extracts import Extracts, rows_near
 from marketbars.sources.watchlist import only_watched
 from marketbars.storage.landing import FETCH_ORDER, write_landing
 from marketbars.storage.raw import Batch, batch_totals
@@ -79,7 +79,8 @@ class Backfill:
         self.watched = materialize(watched)
         self.holidays = holidays
         self.sources = [vendor.source for vendor in extracts]
-        self.checked = check_rows(extracts).drop("original")
+        self.extracts = extracts
+        self.start = start
         self.chunks = cut_into_chunks(start, end, chunk_days)
 
         folder = f"backfills/{start}_{end}_{chunk_days}"
@@ -106,8 +107,10 @@ class Backfill:
         One invalid row among them drops its symbol for the whole chunk. Older fetches do not
         stand in for it, since the newest one is what the vendor says now.
         """
-        in_chunk = self.checked.where(F.col("date").between(chunk.start, chunk.end))
-        rows = materialize(newest_rows(only_watched(in_chunk, self.watched), RAW_KEY, FETCH_ORDER))
+        near = rows_near(self.extracts, chunk.start, chunk.end)
+        in_chunk = near.where(F.col("date").between(chunk.start, chunk.end))
+        sent = materialize(only_watched(in_chunk, self.watched))
+        rows = materialize(newest_rows(sent, RAW_KEY, FETCH_ORDER))
         first_error = F.min(F.concat_ws(": ", "date", "errors"))
         reason = F.format_string("%d invalid rows, the first on %s", F.count("*"), first_error)
         invalid = rows.where(breaks_contract()).groupBy(*_PAIR).agg(reason.alias("reason"))
@@ -128,10 +131,12 @@ class Backfill:
     def load(self, chunk: Chunk, landed_sources: set[str]) -> bool:
         """Gate a landed chunk, load its days up to the first failure, and say if there was none.
 
-        Days count source by source, in date order. A source that landed nothing is skipped.
+        Days count source by source, in date order. A source that landed nothing is skipped. What
+        earlier runs landed of the symbols that this chunk dropped is neither counted nor loaded.
         """
         batches = self._sessions(chunk)
-        verdicts = gate_landed(self.warehouse, self.watched, batches)
+        dropped = self.dropped_symbols.read().where(F.col("chunk_no") == chunk.number)
+        verdicts = gate_landed(self.warehouse, self.watched, batches, dropped)
         statuses = dict.fromkeys(batches, NOT_REACHED)
         for batch in batches:
             if batch.source not in landed_sources:
@@ -144,7 +149,7 @@ class Backfill:
                 break
 
         passed = [batch for batch in batches if statuses[batch] == LOADED]
-        load_landed(self.warehouse, self.watched, passed)
+        load_landed(self.warehouse, self.watched, passed, dropped)
         self._save_statuses(chunk, statuses)
         if FAILED in statuses.values():
             for later in self.chunks[chunk.number :]:

@@ -26,7 +26,7 @@ def daily_ingest(spark: SparkSession, data_dir: str, day: date = RUN_WEEK[0]) ->
     """Run one day and give its bars with their stored mart values; none if the gate blocked it."""
     job = _daily_job(Inputs(spark, data_dir))
     run = job.run(day)
-    rows = bars_with_marts(job.warehouse, day)
+    rows = bars_with_marts(job.warehouse, day, day)
     return rows if run.loaded else rows.limit(0)
 
 
@@ -110,13 +110,15 @@ def model_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.build_and_test(Warehouse.in_work_folder(spark, "warehouse", raw)).report
 
 
-def ci_seed_build(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+def ci_seed_build(
+    spark: SparkSession, data_dir: str, namespace: str | None = None, root: str | None = None
+) -> DataFrame:
     """Build a test environment from the seed files and describe its eight relations.
 
-    Without a ``namespace``, a new one is made up.
+    Without a ``namespace``, a new one is made up. Tables that are to last need a ``root`` folder.
     """
     namespace = namespace or unique_name("ci")
-    warehouse = Warehouse.of_namespace(spark, namespace)
+    warehouse = Warehouse.of_namespace(spark, namespace, root)
     return build.build_from_seed(warehouse, Inputs(spark, data_dir).seed_files(), namespace)
 
 

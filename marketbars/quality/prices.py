@@ -78,3 +78,30 @@ def jump_suspects(bars: DataFrame, min_ratio: float = JUMP_RATIO) -> DataFrame:
     """The bars of ``with_jumps`` that jump."""
     jumps = with_jumps(bars, min_ratio).where(F.col("kind").isNotNull())
     return jumps.select(*BAR_KEY, "close", "prev_close", "ratio", "kind")
+
+
+def score_against_splits(bars: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Each bar that jumps or has a declared split, with the ``status`` of the one given the other.
+
+    ``verdicts`` are those of ``adjust_bars``. A split is ``contradicted`` if the prices still jump
+    after allowing for it, ``confirmed`` by a level shift, and otherwise ``undetected``. A level
+    shift without a split is ``undeclared``, and any other jump ``transient``.
+    """
+    splits = verdicts.where("reason IS NULL AND split_ratio != 1")
+    declared = splits.groupBy(*LISTING, F.col("falls_on").alias("date")).agg(
+        F.product("split_ratio").alias("declared_ratio")
+    )
+    restored, before = F.col("close") * F.col("declared_ratio"), F.col("prev_close")
+    remaining_jump = F.try_divide(F.greatest(restored, before), F.least(restored, before))
+    is_shift = F.col("kind") == "level_shift"
+    status = (
+        F.when(F.isnull("declared_ratio"), F.when(is_shift, "undeclared").otherwise("transient"))
+        .when(remaining_jump < JUMP_RATIO, F.when(is_shift, "confirmed").otherwise("undetected"))
+        .otherwise("contradicted")
+    )
+    return (
+        with_jumps(bars)
+        .join(declared, BAR_KEY, "left")
+        .where("kind IS NOT NULL OR declared_ratio IS NOT NULL")
+        .select(*BAR_KEY, "close", "prev_close", "kind", "declared_ratio", status.alias("status"))
+    )

@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketbars.quality import coverage, freshness, gate, loads, prices
+from marketbars.marts.adjustments import adjust_bars
+from marketbars.quality import channels, coverage, freshness, gate, loads, prices
+from marketbars.sources import queries as sources
+from marketbars.sources.extracts import extract
 from marketbars.sources.inputs import Inputs
 from marketbars.storage.landing import by_path
 
@@ -95,3 +98,18 @@ def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_jump_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jumps in the closes, told apart into bad prints and lasting shifts."""
     return prices.jump_suspects(Inputs(spark, data_dir).closes())
+
+
+def reconcile_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price jumps scored against declared splits: undeclared, confirmed or contradicted."""
+    inputs = Inputs(spark, data_dir)
+    verdicts = adjust_bars(inputs.bars(), inputs.corporate_actions()).verdicts
+    return prices.score_against_splits(inputs.closes(), verdicts)
+
+
+def reconcile_vendor_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars on which a vendor's CSV deliveries and its API responses disagree."""
+    inputs = Inputs(spark, data_dir)
+    receipts = inputs.vendor_files().select("file_id", "received_at")
+    files = sources.ingest_vendor_files(spark, data_dir).join(receipts, "file_id")
+    return channels.channel_disagreements(files, extract(inputs.extracts()).records)

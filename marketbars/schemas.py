@@ -48,6 +48,15 @@ VENDOR_FILE = {
 SEED_FILE = {"csv_id": "bigint", "body": "string"}
 UNIVERSE = {"source": "string", "symbol": "string"}
 HOLIDAY = {"source": "string", "date": "date", "holiday_name": "string"}
+CORPORATE_ACTION = {
+    "action_id": "bigint",
+    "source": "string",
+    "symbol": "string",
+    "ex_date": "date",
+    "split_ratio": "double",
+    "dividend": "double",
+    "announced_at": "timestamp_ntz",
+}
 
 
 class SchemaError(ValueError):

@@ -5,7 +5,7 @@ A fetch is trusted whole or not at all: one invalid row rejects it, and other fe
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 from operator import or_
 
@@ -67,38 +67,61 @@ def extract(
     start: date | None = None,
     end: date | None = None,
 ) -> Extraction:
-    """Accept or reject each fetch, optionally only for some symbols and an inclusive date range."""
-    checked = check_rows(extracts)
+    """Accept or reject each fetch, optionally only for some symbols and an inclusive date range.
+
+    A fetch is judged on all its rows, also those outside the request. For a request, one narrow
+    scan finds the fetches concerned, and only their rows are checked and kept.
+    """
+    checked = check_rows(extracts).drop("original")
+    if symbols is None and start is None and end is None:
+        return judge_fetches(checked)
     requested = None if symbols is None else watch_list_of(checked.sparkSession, symbols, extracts)
-    return judge_fetches(checked, requested, start, end)
 
+    def wanted(rows: DataFrame) -> DataFrame:
+        rows = rows.where(_dated_within(start, end))
+        return rows if requested is None else only_watched(rows, requested)
 
-def judge_fetches(
-    checked: DataFrame,
-    requested: DataFrame | None = None,
-    start: date | None = None,
-    end: date | None = None,
-) -> Extraction:
-    """``extract`` for rows of ``check_rows``, with the symbols as a watch list.
+    fetches = materialize(wanted(rows_near(extracts, start, end)).select(*FETCH).distinct())
+    in_id_range = checked.where(_id_range_of(fetches))
+    rows = materialize(in_id_range.join(broadcast_if_small(fetches), FETCH, "left_semi"))
+    whole = judge_fetches(rows)
+    absent = whole.absent
+    if requested is not None:
+        came = wanted(rows).select(*UNIVERSE).distinct()
+        absent = requested.join(came, list(UNIVERSE), "left_anti")
+    return Extraction(wanted(whole.records), whole.rejected, absent)
+
+
+def rows_near(extracts: Extracts, start: date | None, end: date | None) -> DataFrame:
+    """The rows of ``check_rows`` that may be dated, or were fetched, within an inclusive range.
+
+    The filter compares the day as text, before it is parsed, so that it reaches the scan.
+    """
 
-    A fetch is judged on all its rows, also those outside the request. The invalid rows are set
-    aside first, so that the valid ones need no shuffle as long as the invalid ones are few.
+    def within(value: Column, kind: str) -> Column:
+        inside = F.lit(True) if start is None else value >= F.lit(str(start)).cast(kind)
+        if end in (None, date.max):
+            return inside
+        return inside & (value < F.lit(str(end + timedelta(days=1))).cast(kind))
+
+    def near(vendor: Vendor, responses: DataFrame) -> DataFrame:
+        _require_layout(responses, vendor)
+        day = F.col(vendor.day_column).cast("string")
+        return responses.where(within(day, "string") | within(F.col("fetched_at"), "timestamp_ntz"))
+
+    return check_rows({v: near(v, responses) for v, responses in extracts.items()}).drop("original")
+
+
+def judge_fetches(checked: DataFrame) -> Extraction:
+    """Accept or reject the whole fetches among rows of ``check_rows``.
+
+    The invalid rows are set aside first, so that the valid ones need no shuffle as long as the
+    invalid ones are few.
     """
-    in_range = checked.where(_dated_within(start, end))
-    if requested is None:
-        wanted, absent = in_range, empty_frame(checked.sparkSession, UNIVERSE)
-    else:
-        wanted = only_watched(in_range, requested)
-        absent = requested.join(in_range.select(*UNIVERSE).distinct(), list(UNIVERSE), "left_anti")
-
-    is_limited = any(limit is not None for limit in (requested, start, end))
-    bad_rows = _set_aside_bad_rows(checked.where(_id_range_of(wanted)) if is_limited else checked)
+    bad_rows = _set_aside_bad_rows(checked)
     bad_fetches = broadcast_if_small(bad_rows.select(*FETCH).distinct())
-    records = wanted.join(bad_fetches, FETCH, "left_anti").select(*FETCH_ROW, *BAR)
-    if is_limited:
-        concerned = wanted.join(bad_fetches, FETCH, "left_semi").select(*FETCH).distinct()
-        bad_rows = bad_rows.join(concerned, FETCH, "left_semi")
-    return Extraction(records, bad_rows, absent)
+    records = checked.join(bad_fetches, FETCH, "left_anti").select(*FETCH_ROW, *BAR)
+    return Extraction(records, bad_rows, empty_frame(checked.sparkSession, UNIVERSE))
 
 
 def quarantined_rows(checked: DataFrame) -> DataFrame:
@@ -136,8 +159,12 @@ def _id_range_of(rows: DataFrame) -> Column:
     return reduce(or_, matches, F.lit(False))
 
 
-def _check_vendor(responses: DataFrame, vendor: Vendor) -> DataFrame:
+def _require_layout(responses: DataFrame, vendor: Vendor) -> None:
     require_columns(responses, vendor.extract_schema, f"{vendor.source} extract")
+
+
+def _check_vendor(responses: DataFrame, vendor: Vendor) -> DataFrame:
+    _require_layout(responses, vendor)
     mapped = responses.select(
         *FETCH_ROW,
         F.lit(vendor.source).alias("source"),

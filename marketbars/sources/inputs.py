@@ -66,5 +66,9 @@ class Inputs:
         """The days on which a source's market is closed."""
         return self._read("market_holidays", schemas.HOLIDAY).select(*schemas.BATCH_KEY)
 
+    def corporate_actions(self) -> DataFrame:
+        """The vendors' notices of splits and dividends."""
+        return self._read("corporate_actions", schemas.CORPORATE_ACTION)
+
     def _read(self, name: str, schema: schemas.Schema) -> DataFrame:
         return self.spark.read.schema(schemas.ddl(schema)).parquet(f"{self.folder}/{name}.parquet")

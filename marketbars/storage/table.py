@@ -24,6 +24,9 @@ _MERGE = "merge"
 _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
 
+# The marker file with which Spark ends a write.
+_COMMITTED = "_SUCCESS"
+
 
 class ForeignFolderError(FileExistsError):
     """A write was aimed at files that this library did not put there."""
@@ -132,11 +135,17 @@ class Table:
 
     def as_stored(self) -> "Table":
         """This table with the schema found in its files instead of the declared one."""
-        found = dict(self.spark.read.parquet(self.path).dtypes)
+        periods = self.periods() if self._period_column else []
+        sample = self._subfolder(periods[0]) if periods else self.path
+        found = dict(self.spark.read.option("basePath", self.path).parquet(sample).dtypes)
         if self.by_month:
             del found[MONTH]
         return replace(self, schema=found)
 
+    def has_whole_partition(self, value: date | int) -> bool:
+        """Whether an ``overwrite_partition`` of this outermost partition came to its end."""
+        return _COMMITTED in Folder(self.spark, self._subfolder(value)).names()
+
     # Writing
 
     def append(self, rows: DataFrame) -> None:
@@ -172,10 +181,32 @@ class Table:
         """
         fresh = materialize(conform(rows, self.schema, self.name))
         keys = fresh.select(*key).distinct()
-        self.merge(
-            lambda stored: stored.join(keys, list(key), "left_anti").unionByName(fresh),
-            self.periods_of(fresh) if self._period_column else None,
-        )
+
+        def match_keys(stored: DataFrame, how: str) -> DataFrame:
+            return stored.join(keys, list(key), how)
+
+        if self._period_column:
+            self.replace_matching(match_keys, fresh, self.periods_of(fresh))
+        else:
+            self.merge(lambda stored: match_keys(stored, "left_anti").unionByName(fresh))
+
+    def replace_matching(
+        self, match: Callable[[DataFrame, str], DataFrame], rows: DataFrame, periods: Sequence[date]
+    ) -> None:
+        """Within some periods, put ``rows`` in place of the stored rows that a join matches.
+
+        ``match(stored, how)`` makes that join. Only periods with a match are rewritten; the others
+        keep their files and get new ones. If this dies halfway, rows may be there twice but none is
+        lost, and a rerun sets that right provided that the join also matches ``rows`` themselves.
+        """
+        self.recover()
+        rows = conform(rows, self.schema, self.name)
+        outdated = self.periods_of(match(self.read(periods), "left_semi"))
+        is_rewritten = self._period().isin(outdated)
+        if len(outdated) < len(periods):
+            self._write(rows.where(~is_rewritten), replacing=None)
+        merged = rows.where(is_rewritten)
+        self.merge(lambda stored: match(stored, "left_anti").unionByName(merged), outdated)
 
     def merge(
         self, combine: Callable[[DataFrame], DataFrame], periods: Sequence[date] | None = None

@@ -1,10 +1,12 @@
 """The tables of one environment, which share one root folder."""
 
+from collections.abc import Iterable
+from datetime import date
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketbars.runtime import new_work_folder, shared_folder
+from marketbars.runtime import new_work_folder, shared_folder, small_frame
 from marketbars.schemas import LANDED, RAW, Schema
 from marketbars.storage.table import Table, store
 
@@ -21,6 +23,8 @@ class Warehouse:
             already lies elsewhere.
         pending_changes: Per symbol, the dates that loads have changed since the last refresh of
             the marts. A load writes here first, so no change is forgotten when a run dies.
+        untested_months: The months that refreshes have touched since the last model tests, with
+            null for all months. It exists once the tests have run.
     """
 
     def __init__(self, spark: SparkSession, root: str, raw: Table | None = None):
@@ -34,6 +38,7 @@ class Warehouse:
             "raw_ohlcv", RAW, by_day="date", then_by=["source"], sorted_by=["symbol"]
         )
         self.pending_changes = self.table("pending_changes", CHANGE)
+        self.untested_months = self.table("untested_months", {"month": "date"})
 
     @classmethod
     def in_work_folder(
@@ -44,15 +49,23 @@ class Warehouse:
 
     @classmethod
     def of_namespace(
-        cls, spark: SparkSession, namespace: str, raw: Table | None = None
+        cls, spark: SparkSession, namespace: str, root: str | None, raw: Table | None = None
     ) -> "Warehouse":
-        """The warehouse in the session's shared folder that belongs to a catalog namespace."""
-        return cls(spark, f"{shared_folder(spark)}/namespaces/{quote(namespace, safe='')}", raw)
+        """A catalog namespace's warehouse: at ``root``, or for a trial in the shared folder."""
+        trial = f"namespaces/{quote(namespace, safe='')}"
+        return cls(spark, root or f"{shared_folder(spark)}/{trial}", raw)
 
     def table(self, name: str, schema: Schema, **layout) -> Table:
         """A table of this warehouse. ``layout`` holds the partitioning options of ``Table``."""
         return Table(self.spark, self.root, name, schema, **layout)
 
+    def mark_untested(self, months: Iterable[date | None] = (None,)) -> None:
+        """Note, before changing the marts, that some or all months will need testing again."""
+        table = self.untested_months
+        if table.exists():
+            rows = small_frame(self.spark, ({"month": month} for month in months), table.schema)
+            table.append(rows.coalesce(1))
+
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a report, replacing the earlier one of that name, and read it back."""
         return store(rows, self.root, name)

@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.dates import from_micros, to_micros
-from marketbars.marts.context import bars_around
+from marketbars.marts.context import SeriesIndex
 from marketbars.marts.facts import SHORT_FRAME, is_unusual
 from marketbars.marts.staging import lowest_row, ranked_values, with_market
 from marketbars.operators.joins import splittable
 from marketbars.runtime import cached, materialize
-from marketbars.schemas import BAR_KEY, LISTING, RAW_KEY, symbol_first
+from marketbars.schemas import BAR_KEY, LISTING, RAW_KEY, VALUES, symbol_first
 from marketbars.storage.warehouse import Warehouse
-from marketbars.streaming.job import StreamJob, append_once
+from marketbars.streaming.job import StreamJob
 from marketbars.streaming.marts import bar_table, new_or_preferred
 from marketbars.vendors import SOURCES
 
@@ -25,6 +25,7 @@ ALERT = {
 }
 
 _BAR = symbol_first(BAR_KEY)
+_LISTING = symbol_first(LISTING)
 _NEARBY_VERSIONS = SHORT_FRAME + 5
 
 # Times are microseconds. These two stand for "before this micro-batch" and "not yet".
@@ -45,14 +46,20 @@ class VolumeAlerts(StreamJob):
     def __init__(self, warehouse: Warehouse, raw_stream: DataFrame):
         super().__init__(warehouse, raw_stream.where(F.col("source").isin(SOURCES)))
         self.judged_bars = bar_table(warehouse, "judged_bars")
+        self.index = SeriesIndex(
+            self.judged_bars, warehouse.root, "judged_series", _LISTING, VALUES, SHORT_FRAME
+        )
         self.alerts = self.batch_log("volume_alerts", ALERT)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Alerts are written first: a batch repeated after both writes finds nothing to judge."""
+        """Alerts are written first and once: a repeated batch may find its own bars stored."""
         with cached(batch) as rows:
             self.judged_bars.recover()
-            self._raise_alerts(rows, batch_id)
+            if not self.alerts.has_whole_partition(batch_id):
+                self._raise_alerts(rows, batch_id)
             self.judged_bars.upsert(new_or_preferred(self.judged_bars, rows), RAW_KEY)
+            if touched := self.index.look_up(_spans(with_market(rows))):
+                self.index.learn(touched)
 
     def result(self) -> DataFrame:
         return self.alerts.read().select(*ALERT)
@@ -69,13 +76,16 @@ class VolumeAlerts(StreamJob):
             .agg(F.min("since").alias("since"), F.min_by("bar", "since").alias("bar"))
             .join(judged, _BAR, "left_anti")
         )
-        spans = arrivals.groupBy(*LISTING).agg(
-            F.min("date").alias("first_changed"), F.max("date").alias("last_changed")
-        )
-        context = bars_around(self.judged_bars, spans, before=SHORT_FRAME, after=0)
-        if context is not None:
+        if found := self.index.look_up(_spans(arrivals)):
+            context = found.around(before=SHORT_FRAME, after=0)
             known = context.select(*_BAR, F.lit(_LONG_AGO), ranked_values())
-            append_once(self.alerts, _alerts(_versions(known, arrivals, loads)), batch_id)
+            self.alerts.overwrite_partition(batch_id, _alerts(_versions(known, arrivals, loads)))
+
+
+def _spans(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(_LISTING).agg(
+        F.min("date").alias("first_changed"), F.max("date").alias("last_changed")
+    )
 
 
 def _versions(known: DataFrame, arrivals: DataFrame, loads: DataFrame) -> DataFrame:

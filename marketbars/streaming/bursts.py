@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.dates import to_micros
-from marketbars.operators.joins import splittable
+from marketbars.operators.joins import broadcast_if_small
 from marketbars.runtime import cached, materialize
 from marketbars.sources.extracts import Extracts, check_rows
 from marketbars.storage.warehouse import Warehouse
@@ -39,8 +39,8 @@ class FetchBursts(StreamJob):
     def __init__(self, warehouse: Warehouse, streams: Extracts):
         rows = check_rows(streams).where(F.col("symbol").isNotNull())
         super().__init__(warehouse, rows.select(*_PAIR, "fetch_id", "fetched_at"))
-        self.activity = self.batch_log("fetch_activity", _ACTIVITY, by_month="day")
-        self.bursts = warehouse.table("fetch_bursts", _BURST, by_month="day", sorted_by=["symbol"])
+        self.activity = self.batch_log("fetch_activity", _ACTIVITY, by_day="day")
+        self.bursts = warehouse.table("fetch_bursts", _BURST, by_day="day", sorted_by=["symbol"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(_summed_into_slots(batch)) as fresh:
@@ -49,29 +49,29 @@ class FetchBursts(StreamJob):
                 return
             append_once(self.activity, fresh, batch_id)
             # A burst is filed under the day on which it ends.
-            open_months = self.activity.periods(first=earliest)
-            reopened = self._rebuild_points(fresh, open_months)
+            open_days = self.activity.periods(first=earliest)
+            reopened = broadcast_if_small(self._rebuild_points(fresh, open_days))
+
+        def match_reopened(rows: DataFrame, how: str) -> DataFrame:
+            since = reopened.toDF("own_source", "own_symbol", "since")
+            matches = "source = own_source AND symbol = own_symbol AND first_at >= since"
+            return rows.join(since, F.expr(matches), how)
 
         oldest = reopened.agg(F.min("since").cast("date")).first()[0]
         activity = self.activity.read(self.activity.periods(first=oldest))
-        rebuilt = _bursts(activity, reopened)
-
-        def replace_reopened(stored: DataFrame) -> DataFrame:
-            closed = stored.join(reopened, _PAIR, "left").where("since IS NULL OR first_at < since")
-            return closed.drop("since").unionByName(rebuilt)
-
-        self.bursts.merge(replace_reopened, open_months)
+        rebuilt = materialize(_bursts(match_reopened(activity, "left_semi")))
+        self.bursts.replace_matching(match_reopened, rebuilt, open_days)
 
     def result(self) -> DataFrame:
         return self.bursts.read().where("fetches >= 2").drop("day")
 
-    def _rebuild_points(self, fresh: DataFrame, open_months: list[date]) -> DataFrame:
+    def _rebuild_points(self, fresh: DataFrame, open_days: list[date]) -> DataFrame:
         """Per symbol with new rows, the time ``since`` which its bursts may have changed."""
         self.bursts.recover()
         touched = fresh.groupBy(*_PAIR).agg(F.min("first_at").alias("new_from"))
         reached = F.when(F.col("last_at") >= F.col("new_from") - GAP, F.col("first_at"))
         return materialize(
-            self.bursts.read(open_months)
+            self.bursts.read(open_days)
             .join(touched, _PAIR, "right")
             .groupBy(*_PAIR)
             .agg(F.min(F.least("new_from", reached)).alias("since"))
@@ -88,26 +88,30 @@ def _summed_into_slots(rows: DataFrame) -> DataFrame:
     )
 
 
-def _bursts(activity: DataFrame, reopened: DataFrame) -> DataFrame:
-    """The bursts of the reopened symbols from their ``since`` on."""
+def _bursts(activity: DataFrame) -> DataFrame:
+    """Sum activity into bursts. It is spread by fetch, and only sums of slots meet by symbol.
+
+    A fetch counts in the first of its slots within a burst: the one whose ``earlier_slot`` of the
+    same fetch, if any, lies before the burst.
+    """
+    earlier_slot = F.lag("slot").over(Window.partitionBy("fetch_id", *_PAIR).orderBy("slot"))
     in_order = Window.partitionBy(*_PAIR).orderBy("slot")
-    slots = (
-        activity.groupBy(*_PAIR, "slot")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-        .join(reopened, _PAIR)
-        .where("first_at >= since")
-        .withColumn("starts", F.col("first_at") > F.lag("last_at").over(in_order) + GAP)
-        .select(*_PAIR, "slot", F.count_if("starts").over(in_order).alias("burst"))
-    )
+    last_before = F.max("last_at").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.col("first_at") > last_before + GAP, F.lit(True))
+    is_new = F.coalesce(F.col("earlier_slot") < F.col("first_slot"), F.lit(True))
+    totals = [
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("row_count").alias("row_count"),
+        F.max("day").alias("day"),
+    ]
     return (
-        activity.join(splittable(slots), [*_PAIR, "slot"])
-        .groupBy(*_PAIR, "burst")
-        .agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.count_distinct("fetch_id").alias("fetches"),
-            F.sum("row_count").alias("row_count"),
-            F.max("day").alias("day"),
-        )
-        .drop("burst")
+        activity.withColumn("earlier_slot", earlier_slot)
+        .groupBy(*_PAIR, "slot", "earlier_slot")
+        .agg(*totals, F.count("*").alias("fetches"))
+        .withColumn("first_at", F.min("first_at").over(in_order.rangeBetween(0, 0)))
+        .withColumn("first_slot", F.when(starts, F.col("slot")))
+        .withColumn("first_slot", F.max("first_slot").over(in_order))
+        .groupBy(*_PAIR, "first_slot")
+        .agg(*totals, F.sum(F.when(is_new, F.col("fetches"))).alias("fetches"))
     )

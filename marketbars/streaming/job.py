@@ -53,10 +53,10 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
-    def batch_log(self, name: str, schema: Schema, by_month: str | None = None) -> Table:
+    def batch_log(self, name: str, schema: Schema, by_day: str | None = None) -> Table:
         """A table that only grows, to be written with ``append_once``."""
         return self.warehouse.table(
-            name, {**schema, BATCH_ID: "bigint"}, by_month=by_month, then_by=[BATCH_ID]
+            name, {**schema, BATCH_ID: "bigint"}, by_day=by_day, then_by=[BATCH_ID]
         )
 
 

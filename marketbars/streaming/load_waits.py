@@ -53,20 +53,20 @@ class LoadWaits(StreamJob):
         loads = raw_stream.select(*RAW_KEY, "loaded_at", F.lit(True))
         events = writes.union(loads).withColumnRenamed("written_at", "at")
         super().__init__(warehouse, events.withColumn("day", F.col("at").cast("date")))
-        self.events = self.batch_log("landing_and_load_events", _EVENT, by_month="day")
-        self.waits = warehouse.table("load_waits", _WAIT, by_month="day")
+        self.events = self.batch_log("landing_and_load_events", _EVENT, by_day="day")
+        self.waits = warehouse.table("load_waits", _WAIT, by_day="day")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as fresh:
-            first, last = fresh.agg(F.min("day"), F.max("day")).first()
-            if first is None:
+            days = self.events.periods_of(fresh)
+            if not days:
                 return
             append_once(self.events, fresh, batch_id)
 
-            low, high = first - MAX_WAIT, last + MAX_WAIT
-            months = self.events.periods(low, high)
-            nearby = self.events.read(months).where(F.col("day").between(low, high)).select(*_EVENT)
-            writes = nearby.where(~F.col("is_load") & (F.col("day") <= last))
+            write_days = {*days, *(day - MAX_WAIT for day in days)}
+            load_days = {*write_days, *(day + MAX_WAIT for day in days)}
+            nearby = self.events.read(load_days).select(*_EVENT)
+            writes = nearby.where(~F.col("is_load") & F.col("day").isin(write_days))
             affected = _with_keys_of(writes, fresh)
             events = affected.unionByName(_with_keys_of(nearby.where("is_load"), affected))
             self.waits.upsert(_waits(events.distinct()), [*PATH_KEY, "day", "written_at"])

@@ -1,11 +1,11 @@
 """Monitors of the data as it flows: stale symbols, gate readiness and the health of the feeds."""
 
-from functools import reduce
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions.dates import from_micros, to_micros
+from marketbars.functions.dates import MICROS_PER_HOUR, MICROS_PER_MINUTE, from_micros, to_micros
 from marketbars.operators.joins import broadcast_if_small
 from marketbars.operators.ordering import with_position
 from marketbars.quality.coverage import is_outage
@@ -17,7 +17,7 @@ from marketbars.sources.extracts import Extracts, check_rows
 from marketbars.sources.watchlist import expected_symbols, only_watched
 from marketbars.storage.landing import by_path
 from marketbars.storage.warehouse import Warehouse
-from marketbars.streaming.job import StreamJob
+from marketbars.streaming.job import StreamJob, append_once
 
 _NEWEST_BAR = {
     "source": "string",
@@ -35,6 +35,14 @@ _READINESS = {
     "ready_at": "timestamp_ntz",
     "last_arrival_at": "timestamp_ntz",
 }
+_QUARTER = 15 * MICROS_PER_MINUTE
+_FEED_COUNTS = ["row_count", "bad_rows", "late_rows"]
+_FEED_QUARTER = {
+    "source": "string",
+    "quarter": "bigint",
+    **dict.fromkeys(_FEED_COUNTS, "bigint"),
+    "day": "date",
+}
 _FEED_HOUR = {
     "source": "string",
     "window_start": "timestamp_ntz",
@@ -114,45 +122,52 @@ class GateReadiness(StreamJob):
 class FeedHealth(StreamJob):
     """Counts each vendor's rows, contract failures and late rows over a sliding hour.
 
-    Each stream must come in ``fetched_at`` order, give or take ``disorder``. Each has a watermark
-    of its own, so one vendor running ahead never makes the other's rows late.
+    There is no watermark, so a row counts however late it comes. Each micro-batch stores its counts
+    by quarter of an hour, and the windows that it touches are summed again from those.
     """
 
     name = "feed_health"
-    output_mode = "update"
 
-    def __init__(self, warehouse: Warehouse, streams: Extracts, disorder: str = "7 days"):
-        instant = F.timestamp_micros(to_micros(F.col("fetched_at")))
-        feeds = (
-            check_rows({vendor: rows}).withColumn("at", instant).withWatermark("at", disorder)
-            for vendor, rows in streams.items()
-        )
-        hours = (
-            reduce(DataFrame.unionByName, feeds)
-            .groupBy("source", F.window("at", "1 hour", "15 minutes"))
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_if(breaks_contract()).alias("bad_rows"),
-                F.count_if(F.col("date") < F.col("fetched_at").cast("date")).alias("late_rows"),
-            )
-        )
-        super().__init__(warehouse, hours)
-        self.hours = warehouse.table("feed_health", _FEED_HOUR, by_month="day")
+    def __init__(self, warehouse: Warehouse, streams: Extracts):
+        super().__init__(warehouse, check_rows(streams).drop("original"))
+        self.quarters = self.batch_log("feed_quarters", _FEED_QUARTER, by_day="day")
+        self.hours = warehouse.table("feed_health", _FEED_HOUR, by_day="day")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        start = from_micros(F.unix_micros("window.start"))
-        changed = batch.withColumns(
-            {
-                "window_start": start,
-                "day": start.cast("date"),
-                "bad_share": F.col("bad_rows") / F.col("row_count"),
-            }
+        day = F.col("fetched_at").cast("date")
+        quarter = F.floor(to_micros(F.col("fetched_at")) / _QUARTER)
+        counts = batch.groupBy("source", quarter.alias("quarter"), day.alias("day")).agg(
+            F.count("*").alias("row_count"),
+            F.count_if(breaks_contract()).alias("bad_rows"),
+            F.count_if(F.col("date") < day).alias("late_rows"),
         )
-        self.hours.upsert(changed, ["source", "day", "window_start"])
+        fresh = materialize(counts)
+        append_once(self.quarters, fresh, batch_id)
+
+        # A window can reach across midnight.
+        touched = self.quarters.periods_of(fresh)
+        days = [own + timedelta(shift) for own in touched for shift in (-1, 0, 1)]
+        window = ["source", "day", "window_start"]
+        hours = (
+            _in_each_hour(self.quarters.read(days))
+            .join(_in_each_hour(fresh), window, "left_semi")
+            .groupBy(window)
+            .agg(*(F.sum(name).alias(name) for name in _FEED_COUNTS))
+        )
+        self.hours.upsert(hours.withColumn("bad_share", F.expr("bad_rows / row_count")), window)
 
     def result(self) -> DataFrame:
         return self.hours.read().drop("day")
 
 
+def _in_each_hour(quarters: DataFrame) -> DataFrame:
+    """Repeat each quarter for the windows that hold it, with their ``window_start`` and ``day``."""
+    lags = F.explode(F.lit(list(range(MICROS_PER_HOUR // _QUARTER))))
+    start = from_micros((F.col("quarter") - F.col("lag")) * _QUARTER)
+    return quarters.withColumn("lag", lags).withColumns(
+        {"window_start": start, "day": start.cast("date")}
+    )
+
+
 def _earliest(arrivals: DataFrame) -> DataFrame:
     return arrivals.groupBy(*RAW_KEY).agg(F.min("written_at").alias("written_at"))

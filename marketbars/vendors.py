@@ -87,3 +87,8 @@ def by_vendor(value: Callable[[Vendor], object]) -> Column:
 def market_of_source() -> Column:
     """The market of a row's ``source``, named ``market``."""
     return by_vendor(lambda vendor: vendor.market).alias("market")
+
+
+def source_of_market() -> Column:
+    """The source that covers a row's ``market``."""
+    return F.coalesce(*(F.when(F.col("market") == v.market, v.source) for v in VENDORS))

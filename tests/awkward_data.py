@@ -51,7 +51,7 @@ def write_table(folder: Path, name: str, schema: schemas.Schema, rows: list[dict
 
 
 def write_awkward_tables(folder: Path, seed: int = 1) -> None:
-    """Fill a folder with all eight input tables."""
+    """Fill a folder with all nine input tables."""
     rng = random.Random(seed)
     raw = _raw_rows(rng)
     write_table(folder, "raw_ohlcv", schemas.RAW, raw)
@@ -64,6 +64,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     write_table(folder, "symbol_universe", schemas.UNIVERSE, _universe())
     holidays = [{"source": source, "date": day} for source, day in HOLIDAYS]
     write_table(folder, "market_holidays", schemas.HOLIDAY, holidays)
+    write_table(folder, "corporate_actions", schemas.CORPORATE_ACTION, _notices(rng))
 
 
 def _days(rng: random.Random, first: date, last: date) -> list[date]:
@@ -278,6 +279,26 @@ def _seed_files(raw: list[dict]) -> list[dict]:
     return [{"csv_id": number, "body": body} for number, body in enumerate(bodies)]
 
 
+def _notices(rng: random.Random) -> list[dict]:
+    ratios = [None, None, None, 1.0, 2.0, 0.2, 1.1, 0.0, -2.0, math.nan, math.inf]
+    dividends = [None, None, None, 0.0, 0.5, 2.0, -1.0, math.nan, 1e9]
+    rows = []
+    for vendor, symbols in SYMBOLS.items():
+        for symbol in [*symbols, " aaa\xa0", " ", None, "UNKNOWN"] * 8:
+            ex_date = date(2025, 1, 10) - timedelta(rng.randrange(rng.choice([90, 520])))
+            at = datetime.combine(ex_date, time()) - timedelta(rng.choice([30, 5, -60]))
+            head = {
+                "source": rng.choices([vendor.source, "YFinance"], [20, 1])[0],
+                "symbol": symbol,
+                "ex_date": rng.choices([ex_date, None], [20, 1])[0],
+            }
+            for delay in rng.choice([[0], [0], [0, 0], [0, 100]]):
+                terms = {"split_ratio": rng.choice(ratios), "dividend": rng.choice(dividends)}
+                rows.append(head | terms | {"announced_at": at + timedelta(delay)})
+    rng.shuffle(rows)
+    return [row | {"action_id": number} for number, row in enumerate(rows)]
+
+
 def _universe() -> list[dict]:
     entries = [(vendor.source, symbol) for vendor in VENDORS for symbol in SYMBOLS[vendor]]
     entries += [(VN.source, " aaa\xa0"), (VN.source, " "), ("third", "AAA"), (INTL.source, "NEVER")]

@@ -20,6 +20,7 @@ INPUT_TABLES = [
     "bar_csv_files",
     "symbol_universe",
     "market_holidays",
+    "corporate_actions",
 ]
 
 

@@ -33,6 +33,7 @@ def test_life_of_a_warehouse(spark, run):
     assert run("import-history {places}") == 0
     assert run("daily {places} 2024-01-03") == 0
     assert run("daily {places} 2024-01-04") == 1
+    assert run("catch-up {places}") == 0
     assert run("backfill {places}") == 0
     assert run("backfill {places} --start 2024-01-02 --end 2024-01-02") == 0
     assert run(f"refresh --warehouse {{root}}/warehouse --publish {namespace}") == 0

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketbars.marts.facts import RETURNS
-from marketbars.marts.refresh import mart_table
+from marketbars.marts.refresh import mart_table, refresh_changes
 from marketbars.plans import daily, queries
 from marketbars.plans.backfill import Backfill, cut_into_chunks
 from marketbars.plans.build import BUILD_STATUS, build_and_test
@@ -15,6 +15,7 @@ from marketbars.quality.freshness import with_freshness
 from marketbars.quality.model_tests import find_failures, run_model_tests
 from marketbars.runtime import small_frame
 from marketbars.schemas import HOLIDAY, RAW, SchemaError
+from marketbars.storage.raw import changed_spans
 from marketbars.vendors import INTL, VN
 from tests.builders import (
     bar,
@@ -26,8 +27,10 @@ from tests.builders import (
     watching,
     weekdays,
 )
+from tests.comparison import assert_same_rows
 
 DAYS = weekdays(6)
+OLD_DAYS = weekdays(60, date(2023, 10, 2))
 SYMBOLS = {VN: "AB", INTL: "XY"}
 
 
@@ -67,19 +70,53 @@ def test_outage_of_one_source_blocks_both(spark, warehouse):
 
 def test_schema_drift_is_logged_under_its_stage_and_raised(spark, warehouse):
     drifted = {vendor: rows.drop("low") for vendor, rows in responses(spark).items()}
-    job = DailyIngest(warehouse, drifted, watching(spark, SYMBOLS))
+    alerts = []
+    job = DailyIngest(warehouse, drifted, watching(spark, SYMBOLS), on_failure=alerts.append)
     with pytest.raises(SchemaError):
         job.run_days(DAYS[:1], retries=1)
     assert set(tuples(job.run_log.read(), "failed_stage")) == {("extract",)}
+    assert [run.failed_stage for run in alerts] == ["extract"]
+
+
+@pytest.mark.slow
+def test_catch_up_loads_one_market_on_the_holiday_of_the_other(spark, warehouse):
+    loaded = [bar("A", DAYS[2], 5), bar("X", DAYS[2], 5, vendor=INTL)]
+    warehouse.raw.overwrite(small_frame(spark, [*loaded, bar("OLD", DAYS[1], 5)], RAW))
+    extracts = responses(spark, without=[(VN, DAYS[0]), (INTL, DAYS[1])])
+    holidays = small_frame(spark, [{"source": VN.source, "date": DAYS[0]}], HOLIDAY)
+    job = DailyIngest(warehouse, extracts, watching(spark, SYMBOLS), holidays)
+    assert [run.loaded for run in job.catch_up(DAYS[0], DAYS[2])] == [True, False]
+    assert tuples(job.outcomes(), "run_date", "source", "status", "raw_rows") == [
+        (DAYS[0], VN.source, "closed", 0),
+        (DAYS[0], INTL.source, "loaded", 2),
+        (DAYS[1], VN.source, "blocked", 1),
+        (DAYS[1], INTL.source, "outage", 0),
+    ]
+    assert tuples(mart_table(warehouse, RETURNS).read(), "symbol", "daily_return") == [("X", -0.5)]
+
+
+@pytest.mark.slow
+def test_daily_report_covers_a_month_that_another_refresh_changed(spark, warehouse):
+    warehouse.raw.overwrite(small_frame(spark, [bar("A", d, 5) for d in OLD_DAYS], RAW))
+    assert build_and_test(warehouse).failed_tests == 0
+    twin = small_frame(spark, [bar("A", OLD_DAYS[3], 0, vendor=INTL)], RAW)
+    warehouse.pending_changes.append(changed_spans(twin))
+    warehouse.raw.append(twin)
+    refresh_changes(warehouse)
+
+    run = DailyIngest(warehouse, responses(spark), watching(spark, SYMBOLS)).run(DAYS[0])
+    assert run.failed_stage == "model_tests"
+    stored = spark.read.parquet(f"{warehouse.root}/model_test_report").toArrow()
+    assert_same_rows(stored, run_model_tests(warehouse).report)
 
 
 @pytest.mark.slow
 def test_run_that_dies_between_load_and_marts_is_retried(spark, warehouse):
-    history = [bar("A", day, 5) for day in weekdays(60, date(2023, 10, 2))]
+    history = [bar("A", day, 5) for day in OLD_DAYS]
     warehouse.raw.overwrite(small_frame(spark, history, RAW))
     build_and_test(warehouse)
     job = DailyIngest(warehouse, responses(spark), watching(spark, SYMBOLS))
-    with crashing(daily, "apply_changes"):
+    with crashing(daily, "refresh_changes"):
         job.run(DAYS[0])
     assert set(tuples(job.run_log.read(), "loaded", "failed_stage")) == {(True, "marts")}
 
@@ -169,3 +206,11 @@ def test_restarted_backfill_skips_finished_chunks(spark, warehouse):
     assert first_chunk and first_chunk < data_files(warehouse.raw)
     assert saturday in warehouse.landing.periods() and saturday not in warehouse.raw.periods()
     assert mart_table(warehouse, RETURNS).is_empty()
+
+
+@pytest.mark.slow
+def test_second_backfill_removes_the_rows_of_a_dropped_symbol(spark, warehouse):
+    backfill_job(warehouse, responses(spark), chunk_days=30).run()
+    spoiled = response(VN, 9999, "B", DAYS[1], volume="-1")
+    backfill_job(warehouse, responses(spark, extra=[spoiled]), chunk_days=30).run()
+    assert set(tuples(warehouse.raw.read(), "symbol")) == {("A",), ("X",), ("Y",)}

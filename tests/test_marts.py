@@ -4,16 +4,18 @@ import math
 import random
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from marketbars.marts import catalog, context
 from marketbars.marts.facts import MARTS, MOVING_AVERAGES, RETURNS, VOLATILITY, VOLUME_ANOMALY
-from marketbars.marts.lookback import SchemaChange, lookback_refresh, sync_columns
+from marketbars.marts.lookback import lookback_refresh
 from marketbars.marts.refresh import full_refresh, mart_table, refresh_changes
 from marketbars.marts.staging import stage_bars
 from marketbars.runtime import small_frame, unique_name
 from marketbars.schemas import BAR, RAW
+from marketbars.storage.evolution import SchemaChange, sync_columns
 from marketbars.storage.raw import changed_spans
 from marketbars.storage.table import Table
 from marketbars.storage.warehouse import Warehouse
@@ -145,6 +147,52 @@ def test_exact_refresh_equals_a_rebuild(monthly, monkeypatch, changed_days, filt
     assert_equals_rebuild(monthly)
 
 
+@pytest.mark.slow
+def test_refresh_opens_only_the_raw_months_that_it_needs(monthly, monkeypatch):
+    days, opened, read = weekdays(400), set(), Table.read
+
+    def watched_read(table, periods=None):
+        periods = periods and list(periods)
+        if table is monthly.raw:
+            opened.update(table.periods() if periods is None else periods)
+        return read(table, periods)
+
+    def months_opened_for(old, new):
+        replace_raw(monthly, old, new)
+        opened.clear()
+        refresh_changes(monthly)
+        months = sorted(f"{month:%y%m}" for month in opened)
+        assert_equals_rebuild(monthly)
+        return months
+
+    monkeypatch.setattr(Table, "read", watched_read)
+    first = series("DAILY", range(1, 400)) + series("HALTED", range(1, 100))
+    months_opened_for([], first)
+    second = first + [bar(symbol, days[-1], 7) for symbol in ("DAILY", "HALTED", "NEW")]
+    assert months_opened_for(first, second) == ["2507"]
+
+    # This change lies too deep in the tail, so the monthly counts must lead across the halt.
+    third = [row for row in second if row["symbol"] != "HALTED" or row["date"] not in days[70:99]]
+    assert months_opened_for(second, third) == ["2401", "2402", "2403", "2404", "2405", "2507"]
+    assert months_opened_for(third, [*third, bar("HALTED", days[-2], 3)]) == ["2507"]
+
+
+@pytest.mark.slow
+def test_regular_refresh_leaves_one_layout(spark, monthly):
+    replace_raw(monthly, [], ramp(60))
+    full_refresh(monthly)
+    table = mart_table(monthly, RETURNS)
+    outdated = RETURNS.build(bars_of(spark, ramp(60))).drop("prev_close")
+    monthly.table(table.name, dict(outdated.dtypes), by_month="date").overwrite(outdated)
+
+    replace_raw(monthly, ramp(60), ramp(61))
+    with crashing(Table, "_publish", when=lambda written, _: written.name == table.name):
+        refresh_changes(monthly)
+    refresh_changes(monthly)
+    assert {tuple(pq.read_schema(file).names) for file in data_files(table)} == {(*table.schema,)}
+    assert tuples(table.read(), "prev_close") == [(160,)] + [(None,)] * 59
+
+
 @pytest.mark.slow
 def test_stopped_refresh_is_rerun_and_rewrites_only_the_months_in_reach(monthly):
     old = series("A", range(1, 301))
@@ -170,6 +218,7 @@ def test_stopped_refresh_is_rerun_and_rewrites_only_the_months_in_reach(monthly)
 @pytest.mark.slow
 def test_published_layers_follow_a_rebuild_and_keep_to_their_namespace(spark, monthly, tmp_path):
     namespace = unique_name("bars")
+    spark.sql(f"CREATE DATABASE {namespace}")
     for rows in (ramp(), series("B", [1, 2]) * 2 + series("B", [3], INTL)):
         monthly.raw.overwrite(small_frame(spark, rows, RAW))
         full_refresh(monthly)

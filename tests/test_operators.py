@@ -96,7 +96,7 @@ def test_skipping_distant_tiles_misses_no_pair(spark):
     rng, rows = np.random.default_rng(8), []
     market = rng.normal(0, 0.01, 90)
     for number, beta in enumerate(rng.choice([4, 4, 2, 0, -4], 70)):
-        bars = series(f"S{number:02}", 100 * np.cumprod(1 + beta * market + rng.normal(0, 0.01, 90)))
+        bars = series(f"S{number:02}", np.cumprod(1 + beta * market + rng.normal(0, 0.01, 90)))
         rows += [row for row in bars if number < 60 or rng.random() > 0.05]
     closes = stage_closes(small_frame(spark, rows, RAW))
     blocks = dict(tuples(in_blocks_by_angle(closes, LinkRule(), 5), "block", "partners"))

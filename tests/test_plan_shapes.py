@@ -1,6 +1,7 @@
 """Properties of the physical plans that small inputs would never reveal through slowness."""
 
 import re
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -11,6 +12,7 @@ from marketbars.marts.facts import with_indicators
 from marketbars.operators import joins
 from marketbars.queries import all_queries
 from marketbars.runtime import shared_folder, unique_name
+from marketbars.sources.extracts import rows_near
 from marketbars.sources.inputs import Inputs
 from marketbars.storage.warehouse import Warehouse
 from tests.comparison import assert_same_rows
@@ -69,6 +71,15 @@ def test_marts_of_the_close_read_only_what_they_need(spark, awkward_dir, capsys)
     assert "PushedFilters: [In(source" in plan
 
 
+def test_requested_days_and_symbols_reach_the_scan(spark, awkward_dir, capsys):
+    day = date(2024, 12, 2)
+    plan = plan_of(rows_near(Inputs(spark, awkward_dir).extracts(), day, day), capsys)
+    for column in ("time", "date"):
+        assert f"GreaterThanOrEqual({column},2024-12-02),LessThan({column},2024-12-03)" in plan
+    chart = QUERIES["symbol_series"](spark, awkward_dir, [" zqix0"])
+    assert "EqualTo(symbol,ZQIX0)" in plan_of(chart, capsys)
+
+
 @pytest.mark.parametrize("name", ["top_movers", "contract_report"])
 def test_top_rows_are_cut_before_the_shuffle(spark, awkward_dir, capsys, name):
     assert "row_number(), 10, Partial" in plan_of(QUERIES[name](spark, awkward_dir), capsys)

@@ -1,5 +1,6 @@
 """Tables, the landing zone and loads into the raw table."""
 
+from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketbars.plans.load import gate_landed, load_landed
-from marketbars.runtime import small_frame
+from marketbars.runtime import small_frame, tuned
 from marketbars.schemas import RAW, SchemaError
 from marketbars.sources.extracts import extract
 from marketbars.storage.landing import write_landing
@@ -18,6 +19,7 @@ from tests.builders import bar, crashing, data_files, extracts_of, response, tup
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 KEY = ["symbol", "date"]
+TUNED_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 @pytest.fixture
@@ -41,6 +43,13 @@ def test_upsert_rewrites_only_the_touched_period(spark, table):
     assert not list(Path(table.root, "journal", table.name).glob("merge*"))
 
 
+def test_upsert_of_new_keys_leaves_the_stored_files_alone(spark, table):
+    january = data_files(table, "month=2024-01-01/*")
+    table.upsert(small_frame(spark, [bar("C", JANUARY, 4), bar("A", FEBRUARY, 9)], RAW), KEY)
+    assert tuples(table.read(), "symbol", "close") == [("A", 1), ("A", 9), ("B", 3), ("C", 4)]
+    assert january < data_files(table, "month=2024-01-01/*")
+
+
 def test_merge_can_empty_a_period(table):
     table.merge(lambda stored: stored.where("false"), [FEBRUARY])
     assert tuples(table.read(), "date") == [(JANUARY,)]
@@ -77,7 +86,16 @@ def test_writing_leaves_the_session_settings_as_they_were(spark, table):
     before = spark.conf.getAll
     table.upsert(small_frame(spark, [bar("A", FEBRUARY, 9)], RAW), KEY)
     assert spark.conf.getAll == before
-    assert "spark.sql.adaptive.forceOptimizeSkewedJoin" not in before
+    assert TUNED_SETTING not in before
+
+
+def test_overlapping_blocks_keep_their_settings_until_the_last_ends(spark):
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(tuned(spark))
+        second.enter_context(tuned(spark))
+        first.close()
+        assert TUNED_SETTING in spark.conf.getAll
+    assert TUNED_SETTING not in spark.conf.getAll
 
 
 def test_files_of_others_are_never_overwritten(spark, tmp_path):

@@ -1,5 +1,7 @@
 """Streams give the same result after a crash, and whatever the order of arrival may be."""
 
+from itertools import count
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,13 +10,13 @@ from marketbars.functions.dates import from_micros
 from marketbars.marts.refresh import bars_with_marts
 from marketbars.schemas import LANDED, RAW
 from marketbars.sources.inputs import Inputs
-from marketbars.storage.table import Table
+from marketbars.storage import table
 from marketbars.streaming import queries
 from marketbars.streaming.bursts import FetchBursts
 from marketbars.streaming.ingest import FetchIngest
 from marketbars.streaming.job import StreamJob
 from marketbars.streaming.load_waits import LoadWaits
-from marketbars.streaming.monitors import GateReadiness, SymbolFreshness
+from marketbars.streaming.monitors import FeedHealth, GateReadiness, SymbolFreshness
 from marketbars.streaming.replay import Replay
 from tests.builders import crashing
 from tests.comparison import assert_same_rows, run_sql
@@ -65,7 +67,11 @@ def test_crash_in_every_batch_neither_loses_nor_doubles(spark, awkward_dir, monk
     catch_up = StreamJob.catch_up
 
     def crash_then_resume(job):
-        with crashing(Table, "_publish"):
+        """Die between a batch's first two writes, and again after its last one."""
+        writes, process = count(), job.process
+        with crashing(table, "_save", when=lambda *_: next(writes) > 0):
+            catch_up(job)
+        with crashing(job, "process", when=lambda *batch: process(*batch) is None):
             catch_up(job)
         catch_up(job)
 
@@ -93,6 +99,10 @@ def test_readiness_in_any_order(shuffled, warehouse):
     shuffled.check(job, "stream_gate_readiness")
 
 
+def test_feed_health_counts_rows_that_come_months_late(shuffled, warehouse):
+    shuffled.check(FeedHealth(warehouse, shuffled.extracts()), "stream_feed_health")
+
+
 def test_late_fetches_join_bursts(shuffled, warehouse):
     shuffled.check(FetchBursts(warehouse, shuffled.extracts()), "stream_fetch_bursts")
 
