@@ -1,12 +1,14 @@
 """The Spark session and the input folders that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from marketbars.queries import all_queries
 from marketbars.runtime import build_session
 from marketbars.storage.warehouse import Warehouse
 from tests.awkward_data import write_awkward_tables
@@ -57,6 +59,26 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def ask(spark: SparkSession, tmp_path: Path) -> Callable[..., list[tuple]]:
+    """Runs a ready-made query on the tables in ``tmp_path``, and gives its sorted rows.
+
+    Dates become ``MM-DD``, and numbers are rounded to nine places.
+    """
+
+    def plain(value: object) -> object:
+        if isinstance(value, date):
+            return f"{value:%m-%d}"
+        return round(value, 9) if isinstance(value, float) else value
+
+    def run(name: str, columns: str, where: str = "true") -> list[tuple]:
+        result = all_queries()[name](spark, str(tmp_path)).where(where)
+        rows = result.select(columns.split()).orderBy(columns.split()).collect()
+        return [tuple(map(plain, row)) for row in rows]
+
+    return run
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     """An empty warehouse."""
