@@ -88,7 +88,7 @@ class CollectionIndex:
         return common
 
     def _least_prefixes(self, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The least stored prefix in each range. One scan reduces the stretches between all ends."""
+        """The least stored prefix in each range. One scan reduces the stretches between ends."""
         cuts, indexes = np.unique(np.concatenate([begins, ends, [0]]), return_inverse=True)
         least, start = np.full(len(cuts), np.iinfo(_ENTRY).max, _ENTRY), 0
         for block in self._read("prefixes"):
@@ -101,7 +101,7 @@ class CollectionIndex:
     def _merged(
         self, places: np.ndarray, rows: tuple[np.ndarray, ...], next_prefixes: np.ndarray
     ) -> Iterator[list[np.ndarray]]:
-        """The stored blocks with new rows at ``places``, and new prefixes in the rows after them."""
+        """The stored blocks with new rows at ``places``, and new prefixes in the next rows."""
         gaps = places - np.arange(len(places))
         start = first = 0
         for blocks in zip(*map(self._read, _FILES)):
@@ -137,7 +137,7 @@ class CollectionIndex:
 
 
 def _range_minima(values: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The minimum of each non-empty range, from two overlapping runs whose length is a power of 2."""
+    """The minimum of each non-empty range, from two overlapping runs of a power of 2."""
     minima, levels = np.empty(len(begins), values.dtype), np.frexp(ends - begins)[1] - 1
     for level in range(levels.max() + 1):
         own, size = np.flatnonzero(levels == level), 1 << level

@@ -87,8 +87,8 @@ def size_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 def leaf_quotas(sized: DataFrame, mixture: Mixture) -> DataFrame:
     """Each usable leaf's ``n_docs``, ``supply`` of tokens and ``quota``, in whole tokens."""
-    leaves = sized.where("n_tokens > 0").groupBy(*LEVELS)
-    leaves = materialize(leaves.agg(F.count("*").alias("n_docs"), F.sum("n_tokens").alias("supply")))
+    sizes = [F.count("*").alias("n_docs"), F.sum("n_tokens").alias("supply")]
+    leaves = materialize(sized.where("n_tokens > 0").groupBy(*LEVELS).agg(*sizes))
     budget = mixture.tokens
     if budget is None:
         budget = int(mixture.corpus_share * (leaves.agg(F.sum("supply")).first()[0] or 0))

@@ -149,7 +149,7 @@ def _best(candidates: DataFrame, limit: int) -> DataFrame:
 
 
 def _into_tiles(members: DataFrame) -> DataFrame:
-    """Lay each root out as a grid. A member ``asks`` along its row and ``answers`` in its column."""
+    """Lay each root out as a grid. A member ``asks`` in its row and ``answers`` in its column."""
     row, column = (F.pmod(F.xxhash64("doc_id"), F.col(size)) for size in ("rows", "columns"))
     outside = F.col("component") != F.col("largest")
 

@@ -97,8 +97,8 @@ class Similarity:
         values = (np.concatenate(sets) >> 32).astype(np.uint32) | 1
         shape = (self.trees, ROOT_DEPTH + PATH_DEPTH)
         seeds = np.arange(1, math.prod(shape) + 1, dtype=np.uint64)
-        multipliers, permuted = scramble(seeds).astype(np.uint32) | 1, np.empty_like(values)
-        minima = [np.minimum.reduceat(np.multiply(values, m, permuted), starts) for m in multipliers]
+        factors, permuted = scramble(seeds).astype(np.uint32) | 1, np.empty_like(values)
+        minima = [np.minimum.reduceat(np.multiply(values, f, permuted), starts) for f in factors]
         levels = np.array(minima, np.uint64).reshape(*shape, len(starts)).transpose(1, 2, 0)
 
         roots, paths = np.arange(self.trees, dtype=np.uint64), 0

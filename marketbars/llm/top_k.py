@@ -99,7 +99,7 @@ def _to_flags(bitmaps: np.ndarray) -> np.ndarray:
 
 
 def _slice(block: pa.RecordBatch) -> Columns:
-    """Slice each component's excess over its minimum, with the vectors in the order of their ids."""
+    """Slice each component's excess over its minimum, with the vectors in order of id."""
     block = block.sort_by("vec_id")
     values = _matrix(block["vector"])
     minima = values.min(axis=0)

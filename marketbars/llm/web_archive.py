@@ -45,8 +45,8 @@ def write_packages(
 ) -> DataFrame:
     """Archive ``page_id``, ``url`` and ``html`` in new packages, and list their ``path``.
 
-    Of equal payloads with at least ``revisit_bytes``, the page with the largest id is a response and
-    the others are revisits of it. A null html is empty, and a null URL is the record's id. Ids
+    Of equal payloads with at least ``revisit_bytes``, the page with the largest id is a response
+    and the others are revisits of it. A null html is empty, and a null URL is the record's id. Ids
     follow ``one_row_per_id``, and an empty table gives no package. The date defaults to now.
 
     Every task attempt writes under new names, and only the packages of attempts that succeeded are
@@ -72,8 +72,8 @@ def read_packages(packages: DataFrame, range_bytes: int = 8 << 20) -> DataFrame:
 
     Returns ``record_id``, ``record_type``, ``url``, ``date``, the declared ``payload_digest``,
     ``refers_to`` and the ``payload``. The ranges cover the whole archives, so records that no index
-    lists are read too. An archive without an index, or one that the ZIP file compresses, is streamed
-    by one task. A damaged package fails the job. Null paths are ignored and repeated ones read once.
+    lists are read too. An archive without an index, or one that the ZIP file compresses, is
+    streamed by one task. A damaged package fails the job. Null and repeated paths are ignored.
     """
     tasks = shuffle_partitions(packages.sparkSession)
     paths = packages.select("path").dropna().repartition(tasks, "path").distinct()
