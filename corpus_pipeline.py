@@ -25,7 +25,7 @@ MIXTURE = replace(recipes.DEFAULT_MIXTURE, corpus_share=0.8, max_epochs=1)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null or have no letter, and those in which no language has half the words.
+    """Drop texts that are null or have no letter, or in which no language has half the words.
 
     The model learns from the labels of the documents in the input folder.
     """
