@@ -15,8 +15,9 @@ from marketbars.llm.corpus import WHITESPACE, one_row_per_id
 from marketbars.operators.joins import broadcast_if_small, splittable
 from marketbars.runtime import materialize
 
-# A sentence with its closing mark, or 512 characters where no mark comes.
-_SENTENCE = r"(?s)[^.!?。]{0,511}."
+# A chunk beyond this size is cut again, before other closing marks or else at a fixed length.
+_LONG_CHUNK_BYTES = 1 << 15
+_PART_OF_LONG_CHUNK = r"(?s).{1,4096}[^!?。]{0,4096}"
 
 
 def exact_duplicates(
@@ -56,10 +57,10 @@ def _delete_whitespace(text: Column) -> Column:
 
 
 def _cut_into_chunks(texts: DataFrame, chunk_sentences: int) -> DataFrame:
-    """One row per ``chunk`` and ``position``; an empty text has one empty chunk.
+    """One row per ``chunk`` and ``position``.
 
     A chunk ends after a sentence whose hash is divisible by ``chunk_sentences``, so an edit moves
-    no cut beyond its own chunk. Rare cuts at fixed places bound the chunks of monotonous text.
+    no cut beyond its own chunk. Together, a text's chunks spell that text and one more full stop.
     """
     text = F.coalesce("text", F.lit(""))
     normalised = texts.select(
@@ -69,24 +70,25 @@ def _cut_into_chunks(texts: DataFrame, chunk_sentences: int) -> DataFrame:
         "doc_id",
         "n_chars",
         F.sha2("text", 256).alias("text_sha256"),
-        F.regexp_extract_all("text", F.lit(_SENTENCE), 0).alias("sentences"),
+        F.split("text", r"\.").alias("sentences"),
     )
 
     def cut_after(sentence: Column, index: Column) -> Column:
-        by_content = F.xxhash64(sentence) % chunk_sentences == 0
-        by_place = (index + 1) % (32 * chunk_sentences) == 0
-        return F.when((by_content | by_place) & (index + 1 < F.size("sentences")), index + 1)
+        is_cut = F.xxhash64(sentence) % chunk_sentences == 0
+        return F.when(is_cut & (index + 1 < F.size("sentences")), index + 1)
 
     def chunk_from(start: Column, index: Column) -> Column:
         end = F.coalesce(F.get("starts", index + 1), F.size("sentences"))
-        return F.array_join(F.slice("sentences", start + 1, end - start), "")
+        return F.concat_ws(".", F.slice("sentences", start + 1, end - start), F.lit(""))
+
+    def bounded(chunk: Column) -> Column:
+        parts = F.regexp_extract_all(chunk, F.lit(_PART_OF_LONG_CHUNK), 0)
+        return F.when(F.octet_length(chunk) > _LONG_CHUNK_BYTES, parts).otherwise(F.array(chunk))
 
     starts = F.array_prepend(F.array_compact(F.transform("sentences", cut_after)), 0)
+    chunks = F.flatten(F.transform(F.transform("starts", chunk_from), bounded))
     return sentences.withColumn("starts", starts).select(
-        "doc_id",
-        "n_chars",
-        "text_sha256",
-        F.posexplode_outer(F.transform("starts", chunk_from)).alias("position", "chunk"),
+        "doc_id", "n_chars", "text_sha256", F.posexplode_outer(chunks).alias("position", "chunk")
     )
 
 
