@@ -84,10 +84,16 @@ def chunks(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def range_members(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The ``counts[i]`` integers from each ``starts[i]`` on, one range after the other."""
+    members = np.repeat(starts - offsets_of(counts)[:-1], counts)
+    members += np.arange(len(members))
+    return members
+
+
 def expand_ranges(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """List ``counts[i]`` integers from each ``starts[i]`` on: the ``i`` of each, and its value."""
-    owners = np.repeat(np.arange(len(counts)), counts)
-    return owners, np.arange(len(owners)) + (starts - offsets_of(counts)[:-1])[owners]
+    """For each of the ``range_members``: the index of its range, and its value."""
+    return np.repeat(np.arange(len(counts)), counts), range_members(starts, counts)
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:

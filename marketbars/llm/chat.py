@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from marketbars.llm.batches import Columns, map_slices, offsets_of
 from marketbars.llm.tokens import TextEncoder
@@ -48,8 +49,8 @@ def rotate_perspectives(
     can forge one: ``<|`` in a message becomes ``< |``, and names are percent-encoded.
 
     Messages go by ``turn``, null first, then by speaker and the hash of the text. Repeated rows
-    count once. A conversation goes on in a new ``part`` after every ``max_turns`` messages, and each
-    part is rendered for those who speak in it; ``system`` is no participant. A null speaker is
+    count once. A conversation goes on in a new ``part`` after every ``max_turns`` messages, and
+    each part is rendered for those who speak in it; ``system`` is no participant. A null speaker is
     ``unknown``, a null text is empty, and rows without a ``conv_id`` are ignored. An empty table
     gives an empty result.
     """
@@ -68,7 +69,8 @@ def rotate_perspectives(
         "conv_id", "part", F.col("turns.place.speaker"), F.col("turns.text").alias("text")
     )
     schema = ", ".join(f"{name} {kind}" for name, kind in _EXAMPLE.items())
-    return map_slices(rows, _Renderer(encoder).render, schema)
+    shared = messages.sparkSession.sparkContext.broadcast(encoder)
+    return map_slices(rows, lambda batch: _render(batch, shared.value.tokenizer), schema)
 
 
 def _with_parts(messages: DataFrame, max_turns: int) -> DataFrame:
@@ -90,36 +92,30 @@ class _Fragment:
     ids: np.ndarray
 
 
-class _Renderer:
-    """Tokenises each message once, however many perspectives show it."""
-
-    def __init__(self, encoder: TextEncoder):
-        self._encoder = encoder
-
-    def render(self, dialogues: pa.RecordBatch) -> Columns:
-        tokenizer = self._encoder.tokenizer
-        tokenizer.encode_special_tokens = True
-        start_id = tokenizer.get_vocab_size()
-
-        def ids_of(text: str) -> list[int]:
-            return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-        def header(role: str) -> _Fragment:
-            return _Fragment(f"{START}{role}\n", np.int32([start_id, *ids_of(f"{role}\n")]))
-
-        line_break, assistant = _Fragment("\n", np.int32(ids_of("\n"))), header("assistant")
-        examples = []
-        for conv_id, part, speakers, texts in zip(*dialogues.to_pydict().values()):
-            bodies = [_Fragment(t + END, np.int32([*ids_of(t), start_id + 1])) for t in texts]
-            headers = {name: header(_role_of_other(name)) for name in speakers}
-            for participant in sorted(headers.keys() - {SYSTEM}):
-                fragments, trained = [], []
-                for name, body in zip(speakers, bodies):
-                    own = name == participant
-                    fragments += [assistant if own else headers[name], body, line_break]
-                    trained += [False, own, False]
-                examples.append((conv_id, part, participant, *_join(fragments, trained)))
-        return {name: [row[at] for row in examples] for at, name in enumerate(_EXAMPLE)}
+def _render(dialogues: pa.RecordBatch, tokenizer: Tokenizer) -> Columns:
+    """Each message is tokenised once, however many perspectives show it."""
+    tokenizer.encode_special_tokens = True
+    start_id = tokenizer.get_vocab_size()
+
+    def ids_of(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    def header(role: str) -> _Fragment:
+        return _Fragment(f"{START}{role}\n", np.int32([start_id, *ids_of(f"{role}\n")]))
+
+    line_break, assistant = _Fragment("\n", np.int32(ids_of("\n"))), header("assistant")
+    examples = []
+    for conv_id, part, speakers, texts in zip(*dialogues.to_pydict().values()):
+        bodies = [_Fragment(text + END, np.int32([*ids_of(text), start_id + 1])) for text in texts]
+        headers = {name: header(_role_of_other(name)) for name in set(speakers)}
+        for participant in sorted(headers.keys() - {SYSTEM}):
+            fragments, trained = [], []
+            for name, body in zip(speakers, bodies):
+                own = name == participant
+                fragments += [assistant if own else headers[name], body, line_break]
+                trained += [False, own, False]
+            examples.append((conv_id, part, participant, *_join(fragments, trained)))
+    return {name: [row[at] for row in examples] for at, name in enumerate(_EXAMPLE)}
 
 
 def _role_of_other(speaker: str) -> str:

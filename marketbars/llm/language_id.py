@@ -180,7 +180,7 @@ def _word_forms(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct forms (a word's letters in lower case), each word's form, each text's offset."""
     texts = Texts.of(column)
     words = texts.words()
-    distinct, codes = texts.vocabulary(words)
+    distinct, codes = texts.vocabulary(words.begins, words.ends)
     letters = pc.replace_substring_regex(distinct.cast(pa.string()), r"\P{L}+", "")
     forms = pc.utf8_lower(letters).dictionary_encode()
     return forms.dictionary, forms.indices.to_numpy()[codes], words.offsets

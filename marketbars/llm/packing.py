@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from marketbars.llm.batches import Columns, expand_ranges, map_groups, map_slices, offsets_of
 from marketbars.llm.corpus import document_bytes, stored
 from marketbars.llm.tokens import TextEncoder
-from marketbars.operators.joins import broadcast_if_small
 from marketbars.runtime import materialize
 
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
@@ -30,18 +29,30 @@ def pack_documents(
 ) -> DataFrame:
     """Place every document, followed by ``end_id``, in sequences of at most ``capacity`` tokens.
 
-    Only longer documents are cut, into full pieces and a rest. Returns one row per piece:
-    ``doc_id``, ``piece`` from 0, its ``start`` in the document, ``length``, the ``ids`` as
-    little-endian 32-bit integers, and the columns that ``pack_items`` adds.
+    Returns the rows of ``cut_into_pieces`` with the columns that ``pack_items`` adds.
+    """
+    return place_pieces(cut_into_pieces(docs, encoder, capacity, end_id), capacity)
+
 
-    A null or empty text is the single token ``end_id``. Ids follow ``one_row_per_id``, and an empty
-    table gives an empty result.
+def cut_into_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int, end_id: int) -> DataFrame:
+    """Encode the documents, and cut only those beyond ``capacity``, into full pieces and a rest.
+
+    Returns one row per piece: ``doc_id``, ``piece`` from 0, its ``start`` in the document, its
+    ``length``, and the ``ids`` as little-endian 32-bit integers. A null or empty text is the single
+    token ``end_id``. Ids follow ``one_row_per_id``, and an empty table gives an empty result.
     """
-    cut = partial(_cut_into_pieces, encoder=encoder, capacity=capacity, end_id=end_id)
-    pieces = map_slices(document_bytes(docs), cut, _PIECE, slice_bytes=4 << 20)
-    pieces = stored(pieces.withColumn("item", F.monotonically_increasing_id()), "pieces")
-    places = pack_items(pieces, capacity).drop("length")
-    return pieces.join(broadcast_if_small(places), "item").drop("item")
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+
+    def cut(batch: pa.RecordBatch) -> Columns:
+        return _cut_batch(batch, shared.value, capacity, end_id)
+
+    return map_slices(document_bytes(docs), cut, _PIECE)
+
+
+def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Add the columns of ``pack_items`` to rows with a ``length``, which are computed only once."""
+    numbered = stored(pieces.withColumn("item", F.monotonically_increasing_id()), "pieces")
+    return numbered.join(pack_items(numbered, capacity).drop("length"), "item").drop("item")
 
 
 def pack_items(
@@ -150,9 +161,7 @@ def _repack_shard(shard: pa.RecordBatch, capacity: int) -> Columns:
     }
 
 
-def _cut_into_pieces(
-    batch: pa.RecordBatch, encoder: TextEncoder, capacity: int, end_id: int
-) -> Columns:
+def _cut_batch(batch: pa.RecordBatch, encoder: TextEncoder, capacity: int, end_id: int) -> Columns:
     ids, offsets = encoder.encode(batch["data"])
     ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
     totals = np.diff(offsets) + 1

@@ -83,7 +83,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Each conversation as a masked training example for every one of its participants."""
-    encoder = TextEncoder(spark, tokenizer_file(recipes.CHAT_VOCABULARY))
+    encoder = TextEncoder(tokenizer_file(recipes.CHAT_VOCABULARY))
     return rotate_perspectives(_read(spark, folder, "conversations"), encoder)
 
 

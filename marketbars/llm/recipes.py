@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from marketbars.llm.language_id import LanguageModel, fit_language_model
 from marketbars.llm.mixing import Mixture
-from marketbars.llm.packing import pack_documents
+from marketbars.llm.packing import cut_into_pieces, place_pieces
 from marketbars.llm.tokens import WordEncoder, tokenizer_file
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
 CHAT_VOCABULARY = "byte_bpe_50k.json"
+SEQUENCE_TOKENS, END_ID = 2048, 0
 
 # Each domain's weight and sources. All other sources belong to the web.
 _DOMAINS = {
@@ -39,14 +40,6 @@ def language_model(docs: DataFrame) -> LanguageModel:
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """The place of every piece in sequences of 2048 tokens, with a checksum instead of its ids."""
-    encoder = WordEncoder(docs.sparkSession, tokenizer_file(PACKING_VOCABULARY))
-    return pack_documents(docs, encoder).select(
-        "doc_id",
-        "piece",
-        "start",
-        "length",
-        F.crc32("ids").alias("ids_crc32"),
-        "sequence_id",
-        "offset",
-        "certified",
-    )
+    encoder = WordEncoder(tokenizer_file(PACKING_VOCABULARY))
+    pieces = cut_into_pieces(docs, encoder, SEQUENCE_TOKENS, END_ID)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)

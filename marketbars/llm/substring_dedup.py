@@ -162,7 +162,8 @@ def _repeated_windows(segments: Texts, _: np.ndarray, copies: np.ndarray, window
 
     words = segments.words()
     rows, firsts = expand_ranges(words.offsets[:-1], np.diff(words.offsets) - window + 1)
-    names = fold_windows(segments.vocabulary(words)[1], window, name_pairs)[firsts]
+    _, codes = segments.vocabulary(words.begins, words.ends)
+    names = fold_windows(codes, window, name_pairs)[firsts]
     repeated = np.bincount(names, copies[rows])[names] > 1
     rows, firsts = rows[repeated], firsts[repeated]
     origins = segments.offsets[rows]

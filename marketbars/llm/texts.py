@@ -49,9 +49,9 @@ class Texts:
         ends = np.flatnonzero(solid[:-1] & ~continues[1:]) + 1
         return Words(begins, ends, np.searchsorted(begins, self.offsets))
 
-    def vocabulary(self, words: Words) -> tuple[pa.Array, np.ndarray]:
-        """The distinct words as bytes, and each word's index among them."""
-        edges = np.append(np.column_stack([words.begins, words.ends]), len(self.data))
+    def vocabulary(self, begins: np.ndarray, ends: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """The distinct words in these ascending ranges, and each word's index among them."""
+        edges = np.append(np.column_stack([begins, ends]), len(self.data))
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
         words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
         coded = words_and_gaps.take(np.arange(0, len(words_and_gaps), 2)).dictionary_encode()

@@ -1,19 +1,22 @@
-"""Turning batches of texts into token ids with a vocabulary of the ``tokenizers`` library."""
+"""Turning batches of texts into token ids with a vocabulary of the ``tokenizers`` library.
+
+Operators broadcast an encoder. So executors need no copy of the vocabulary's file, and each Python
+worker keeps one encoder, with all that it has cached, from task to task.
+"""
 
 import os
 from functools import cached_property
-from itertools import chain, repeat
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from marketbars.llm.batches import expand_ranges, offsets_of
-from marketbars.llm.texts import Texts
+from marketbars.llm.batches import offsets_of, range_members
+from marketbars.llm.texts import Texts, Words, hash_pairs
 
-_CACHED_WORDS = 1_000_000
+_CACHE_BITS, _CACHED_IDS, _LONGEST_CACHED_WORD = 21, 1 << 23, 23
 _WORDS_PER_CALL = 512
 
 
@@ -23,15 +26,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Encodes whole texts. The vocabulary is broadcast, so executors need no copy of its file."""
+    """Encodes whole texts, with any vocabulary."""
+
+    def __init__(self, path: str):
+        self._definition = Path(path).read_text(encoding="utf-8")
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+    def __getstate__(self) -> dict:
+        return {"_definition": self._definition}
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
-        """The tokenizer, built once in each task. It neither truncates nor pads."""
-        tokenizer = Tokenizer.from_str(self._definition.value)
+        """The tokenizer, which neither truncates nor pads."""
+        tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
@@ -46,47 +52,88 @@ class TextEncoder:
 
 
 class WordEncoder(TextEncoder):
-    """For vocabularies that drop white space: the same ids, but each distinct word is encoded once.
+    """Gives the same ids several times faster, by remembering those of the words it has seen.
 
-    A task remembers up to a million words, and starts afresh when it has seen more.
+    This is for vocabularies that ignore case, drop white space and split letters from punctuation.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self._forget()
+    def __init__(self, path: str):
+        super().__init__(path)
+        probe = pa.array([b"One word,  then\nMore words."])
+        if not np.array_equal(self.encode(probe)[0], super().encode(probe)[0]):
+            raise ValueError(f"{path} does not encode word by word; use TextEncoder")
+
+    @cached_property
+    def _cache(self) -> "_WordCache":
+        return _WordCache(self.tokenizer)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all UTF-8 texts in a column, one after the other, and each text's offset."""
-        texts = Texts.of(column)
-        words = texts.words()
-        distinct, codes = texts.vocabulary(words)
-        slots = self._slots_of(distinct)
-        starts = self._offsets[slots]
-        counts = (self._offsets[slots + 1] - starts)[codes]
-        return self._ids[expand_ranges(starts[codes], counts)[1]], offsets_of(counts)[words.offsets]
-
-    def _forget(self) -> None:
-        self._slots: dict[bytes, int] = {}
-        self._ids = np.empty(0, np.uint32)
-        self._offsets = np.zeros(1, np.int64)
-
-    def _slots_of(self, words: pa.Array) -> np.ndarray:
-        if len(self._slots) > _CACHED_WORDS:
-            self._forget()
-        listed = words.to_numpy(zero_copy_only=False)
-        slots = np.fromiter(map(self._slots.get, listed, repeat(-1)), np.int64, len(listed))
-        unseen = np.flatnonzero(slots < 0)
-        slots[unseen] = len(self._slots) + np.arange(len(unseen))
-        self._slots.update(zip(listed[unseen], slots[unseen].tolist()))
-        self._learn([word.decode(errors="replace") for word in listed[unseen]])
-        return slots
-
-    def _learn(self, words: list[str]) -> None:
-        ids, offsets = [self._ids], [self._offsets]
+        texts, words = _bare_words(Texts.of(column))
+        starts, counts = self._cache.look_up(texts, words)
+        return self._cache.ids[range_members(starts, counts)], offsets_of(counts)[words.offsets]
+
+
+class _WordCache:
+    """A direct-mapped table of about 100 MB. An entry holds a word's bytes and its ids' place."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._entries = np.zeros((1 << _CACHE_BITS, 4), np.uint64)
+        self.ids, self._used = np.empty(_CACHED_IDS, np.uint32), 0
+
+    def look_up(self, texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``ids`` each word's start, and how many they are, until the next call."""
+        if self._used > _CACHED_IDS:
+            self._entries[:], self._used = 0, 0
+        lengths = words.ends - words.begins
+        places = [np.minimum(words.begins + skipped, words.ends) for skipped in (0, 8, 16)]
+        key = [texts.load(place, words.ends - place) for place in places]
+        key[2] |= lengths.view(np.uint64) << 56
+        slots = (hash_pairs(hash_pairs(*key[:2]), key[2]) >> 64 - _CACHE_BITS).view(np.int64)
+
+        *stored, ranges = self._entries.take(slots, axis=0).T
+        starts, counts = (ranges >> 32).view(np.int64), (ranges & 0xFFFFFFFF).view(np.int64)
+        fits = lengths <= _LONGEST_CACHED_WORD
+        missed = np.flatnonzero(~np.logical_and.reduce([fits, *map(np.equal, stored, key)]))
+        distinct, codes = texts.vocabulary(words.begins[missed], words.ends[missed])
+        offsets = self._encode([word.decode(errors="replace") for word in distinct.to_numpy(False)])
+        starts[missed], counts[missed] = offsets[codes], np.diff(offsets)[codes]
+
+        new = missed[fits[missed]]
+        ranges = (starts[new] << 32 | counts[new]).view(np.uint64)
+        self._entries[slots[new]] = np.column_stack([*(lane[new] for lane in key), ranges])
+        return starts, counts
+
+    def _encode(self, words: list[str]) -> np.ndarray:
+        """Append these words' ids to ``ids``, and return their offsets there."""
+        first, counts = self._used, np.zeros(len(words), np.int64)
         for start in range(0, len(words), _WORDS_PER_CALL):
             part = words[start : start + _WORDS_PER_CALL]
-            encoded = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(part))
-            ids.append(np.array(encoded.ids, np.uint32))
-            offsets.append(offsets[-1][-1] + np.cumsum(counts))
-        self._ids, self._offsets = np.concatenate(ids), np.concatenate(offsets)
+            encoded = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            np.add.at(counts, np.array(encoded.word_ids, np.int64) + start, 1)
+            end = self._used + len(encoded)
+            if end > len(self.ids):
+                self.ids = np.resize(self.ids, end + end // 4)
+            self.ids[self._used : end], self._used = encoded.ids, end
+        return first + offsets_of(counts)
+
+
+def _bare_words(texts: Texts) -> tuple[Texts, Words]:
+    """Split off a closing comma or full stop, and lower a first capital, so that more words recur.
+
+    Both are done only next to an ASCII letter, where Unicode normalisation cannot interfere.
+    """
+
+    def is_letter(places: np.ndarray) -> np.ndarray:
+        return (texts.data[places] | 0x20) - np.uint8(ord("a")) < 26
+
+    words = texts.words()
+    begins, ends = words.begins, words.ends
+    several = ends - begins > 1
+    texts.data[begins[several & is_letter(begins) & is_letter(begins + 1)]] |= 0x20
+    is_mark = np.isin(texts.data[ends - 1], list(b".,"))
+    closed = np.flatnonzero(several & is_mark & is_letter(ends - 2))
+    marks = ends[closed] - 1
+    begins, ends = np.insert(begins, closed + 1, marks), np.insert(ends, closed, marks)
+    return texts, Words(begins, ends, words.offsets + np.searchsorted(closed, words.offsets))

@@ -25,7 +25,7 @@ def decoder():
 
 def render(spark, messages, **options):
     rows = messy(small_frame(spark, [dict(zip(MESSAGE, row)) for row in messages], MESSAGE))
-    encoder = TextEncoder(spark, tokenizer_file(CHAT_VOCABULARY))
+    encoder = TextEncoder(tokenizer_file(CHAT_VOCABULARY))
     examples = rotate_perspectives(rows, encoder, **options)
     return sorted(examples.collect(), key=lambda row: row[:3])
 

@@ -2,7 +2,7 @@
 
 import zlib
 from collections import Counter, defaultdict
-from itertools import permutations
+from itertools import batched, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +57,7 @@ def test_sequences_give_back_every_document(spark, rng, encoder, vocabulary):
     texts = [*ODD_TEXTS, *TRICKY, "a " * 63, "a " * 64, prose(rng, 30_000)]
     texts += [prose(rng, rng.randint(1, 40)) for _ in range(50)]
     docs = messy(corpus(spark, texts))
-    pieces = pack_documents(docs, encoder(spark, tokenizer_file(vocabulary)), capacity=64)
+    pieces = pack_documents(docs, encoder(tokenizer_file(vocabulary)), capacity=64)
     rows = pieces.orderBy("doc_id", "piece").collect()
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(pieces).collect()}
     assert count_sequences(rows, 64) == len(sequences)
@@ -69,12 +69,21 @@ def test_sequences_give_back_every_document(spark, rng, encoder, vocabulary):
     assert list(rebuilt.values()) == [[*ids, 0] for ids in ids_of(texts, vocabulary)]
 
 
-def test_full_word_cache_starts_afresh(spark, rng, monkeypatch):
-    monkeypatch.setattr(tokens, "_CACHED_WORDS", 50)
-    encoder = WordEncoder(spark, tokenizer_file(PACKING_VOCABULARY))
-    texts = [prose(rng, 40) for _ in range(6)]
-    found = [encoder.encode(pa.array([text.encode()]))[0].tolist() for text in texts]
-    assert found == ids_of(texts, PACKING_VOCABULARY)
+def test_crowded_word_cache_gives_the_ids_of_the_tokenizer(rng, monkeypatch):
+    monkeypatch.setattr(tokens, "_CACHE_BITS", 6)
+    monkeypatch.setattr(tokens, "_CACHED_IDS", 500)
+    encoder = WordEncoder(tokenizer_file(PACKING_VOCABULARY))
+    parts = [*"aAJIs.,'  \n\x001é\u030c\u0307Σ", "<|endoftext|>", "<|EndOfText|>", "long" * 5]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(3000)]
+    for batch in batched(texts, 3):
+        ids, offsets = encoder.encode(pa.array([text.encode() for text in batch]))
+        found = [part.tolist() for part in np.split(ids, offsets[1:-1])]
+        assert found == [encoder.tokenizer.encode(text).ids for text in batch]
+
+
+def test_vocabulary_that_keeps_white_space_is_not_cached_by_word():
+    with pytest.raises(ValueError, match="word by word"):
+        WordEncoder(tokenizer_file(CHAT_VOCABULARY))
 
 
 def test_each_item_takes_the_tightest_bin():
