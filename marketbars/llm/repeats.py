@@ -90,10 +90,11 @@ class RepeatSearch:
     crowd: int
 
     def with_repeats(self, texts: DataFrame) -> DataFrame:
-        """Add to ``doc_id`` and ``data`` the byte ranges of the ``repeats``, which may overlap."""
+        """Add to ``doc_id`` and ``data`` the ``repeats``: each maximal run's begin and end."""
         once = texts.select(F.col("doc_id").alias("id"), "data", F.lit(1).alias("copies"))
-        spans = self._search(once, self.cutters).groupBy(F.col("id").alias("doc_id"))
-        repeats = spans.agg(F.collect_list(F.array("begin", "end")).alias("repeats"))
+        spans = self._search(once, self.cutters).groupBy("id")
+        lists = spans.agg(*(F.collect_list(name).alias(name) for name in ("begin", "end")))
+        repeats = map_slices(lists, _merge_into_runs, "doc_id long, repeats array<int>")
         return texts.join(broadcast_if_small(materialize(repeats)), "doc_id", "left")
 
     def _search(self, texts: DataFrame, cutters: Sequence[Cutter]) -> DataFrame:
@@ -148,8 +149,8 @@ def cut_into_segments(
 ) -> Segments:
     """Cover every window within a text by one segment. Text ``i`` starts at unit ``offsets[i]``.
 
-    Anchors ignore what lies outside a window. So the rule may run across the ends of texts, in slabs
-    of fixed size, and the windows that cross an end are left out afterwards.
+    Anchors ignore what lies outside a window. So the rule may run across the ends of texts, in
+    slabs of fixed size, and the windows that cross an end are left out afterwards.
     """
     slabs = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
     for start in range(0, offsets[-1] - window + 1, _SLAB_WINDOWS):
@@ -168,9 +169,9 @@ def cut_into_segments(
 
 def remove_repeats(batch: pa.RecordBatch) -> tuple[Spans, list[bytes]]:
     """For rows of ``RepeatSearch.with_repeats``: the removed runs, and what each text keeps."""
-    ranges = batch["repeats"].flatten().flatten().to_numpy().reshape(-1, 2)
-    counts = batch["repeats"].value_lengths().fill_null(0).to_numpy()
-    removed = Spans(np.repeat(np.arange(len(batch)), counts), *ranges.T).merged()
+    ranges = batch["repeats"].flatten().to_numpy().reshape(-1, 2)
+    counts = batch["repeats"].value_lengths().fill_null(0).to_numpy() // 2
+    removed = Spans(np.repeat(np.arange(len(batch)), counts), *ranges.T)
     texts = batch["data"].to_pylist()
     parts, resume = [[] for _ in texts], [0] * len(texts)
     for row, begin, end in zip(*(values.tolist() for values in removed)):
@@ -179,12 +180,20 @@ def remove_repeats(batch: pa.RecordBatch) -> tuple[Spans, list[bytes]]:
     return removed, [b"".join([*kept, text[at:]]) for kept, text, at in zip(parts, texts, resume)]
 
 
+def _merge_into_runs(batch: pa.RecordBatch) -> Columns:
+    rows = np.repeat(np.arange(len(batch)), batch["begin"].value_lengths())
+    runs = Spans(rows, *(batch[name].flatten().to_numpy() for name in ("begin", "end"))).merged()
+    offsets = 2 * np.searchsorted(runs.rows, np.arange(len(batch) + 1)).astype(np.int32)
+    edges = np.column_stack([runs.begins, runs.ends]).ravel()
+    return {"doc_id": batch["id"], "repeats": pa.ListArray.from_arrays(offsets, edges)}
+
+
 def _id_field(rows: DataFrame) -> str:
     return f"id {rows.schema['id'].dataType.simpleString()}"
 
 
 def _describe_segments(batch: pa.RecordBatch, cutter: Cutter) -> Columns:
-    """Periodic text gives one segment over and over. One row and its ``stretch`` stand for those."""
+    """Periodic text gives one segment over and over. One row with a ``stretch`` stands in."""
     texts = Texts.of(batch["data"])
     rows, begins, ends, anchors, shifts = cutter(texts)
     again = np.ones(len(rows), bool)

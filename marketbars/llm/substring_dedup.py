@@ -2,7 +2,7 @@
 
 Each round replaces every run of one symbol by a new symbol, then splits the alphabet into left and
 right symbols and replaces every left-right pair. A symbol's name and side follow from what it
-stands for, so all tasks agree on them without exchanging a dictionary, and one scan does all rounds.
+stands for, so all tasks agree on them without a shared dictionary, and one scan does all rounds.
 
 Equal passages are compressed alike except near their ends. Every symbol therefore carries its
 *context*, the range of words that forced it to form. The symbols whose context lies inside a window
@@ -43,7 +43,7 @@ _INDEX_MASK = (1 << _INDEX_BITS) - 1
 
 
 class Symbols(NamedTuple):
-    """Symbols that stand for ``sizes`` words from ``places`` on, forced by ``lows`` to ``highs``."""
+    """Symbols for ``sizes`` words from ``places`` on, forced by ``lows`` to ``highs``."""
 
     names: np.ndarray
     places: np.ndarray
@@ -118,8 +118,8 @@ def interior_anchors(words: np.ndarray, window: int) -> Anchors:
 
 
 def _rounds(window: int) -> int:
-    """The rounds after which contexts, about 9 * (4/3)**rounds - 8 words, fill 3/5 of a window."""
-    return max(int(math.log((0.6 * window + 8) / 9, 4 / 3)), 1)
+    """The rounds after which contexts, about 9 * (4/3)**rounds - 8 words, fill 2/5 of a window."""
+    return max(int(math.log((0.4 * window + 8) / 9, 4 / 3)), 1)
 
 
 def _replace(
