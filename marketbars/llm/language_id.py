@@ -28,7 +28,9 @@ from marketbars.llm.batches import (
 )
 from marketbars.llm.corpus import one_row_per_id
 from marketbars.llm.texts import Texts, Words, hash_pairs
+from marketbars.operators.joins import broadcast_if_small
 from marketbars.operators.ordering import first_rows
+from marketbars.runtime import materialize
 
 UNDETERMINED = "und"
 
@@ -107,9 +109,9 @@ def fit_language_model(
     """
     usable = _valid_text(one_row_per_id(labelled, "doc_id", "text", "lang"))
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    ranked = first_rows(usable.drop("text"), ["lang"], [draw, "doc_id"], docs_per_language)
-    chosen = ranked.orderBy("place", "lang").limit(max_docs).select("doc_id")
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)
+    chosen = _first_draws(usable.select("doc_id", "lang", draw.alias("draw")), docs_per_language)
+    chosen = chosen.orderBy("place", "lang").limit(max_docs).select("doc_id")
     start = 1 + F.pmod(draw, F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1)))
     sample = usable.join(F.broadcast(chosen), "doc_id").withColumn(
         "text", F.substring("text", start.cast("int"), excerpt_chars)
@@ -145,23 +147,24 @@ def forward_backward(
     running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     step, rank = expand_ranges(np.zeros_like(running), running)
     layout = offsets[longest_first][rank] + step
-    edges = offsets_of(running).tolist()
-    moves = [
-        (slice(previous, previous + stop - start), slice(start, stop))
-        for previous, start, stop in zip(edges, edges[1:], edges[2:])
-    ]
+    edges = offsets_of(running).data
+
+    def moves(steps: range) -> Iterator[tuple[slice, slice]]:
+        for at in steps:
+            previous, start, stop = edges[at - 1 : at + 2]
+            yield slice(previous, previous + stop - start), slice(start, stop)
 
     evidence = np.exp(emissions - emissions.max(axis=1, keepdims=True))[layout]
     links = np.exp(transitions - transitions.max())
     summing = np.ones((len(links), 1), links.dtype)
     forward, backward = evidence.copy(), np.ones_like(evidence)
-    for before, now in moves:
+    for before, now in moves(range(1, len(running))):
         unscaled = (forward[before] @ links) * evidence[now]
         scale = unscaled @ summing
         forward[now] = unscaled / scale
         evidence[now] /= scale
     uses = np.zeros_like(links)
-    for before, now in reversed(moves):
+    for before, now in moves(range(len(running) - 1, 0, -1)):
         ahead = backward[now] * evidence[now]
         backward[before] = ahead @ links.T
         uses += forward[before].T @ ahead
@@ -172,6 +175,15 @@ def forward_backward(
     return marginals, uses * links
 
 
+def _first_draws(docs: DataFrame, count: int) -> DataFrame:
+    """Up to ``count`` lowest draws of each language. Only about twice as many are ever ranked."""
+    docs = materialize(docs)
+    sizes = broadcast_if_small(materialize(docs.groupBy("lang").count()))
+    expected_place = F.col("draw") / float(2**63) * F.col("count")
+    contenders = docs.join(sizes, "lang").where(expected_place <= 2 * count + 50)
+    return first_rows(contenders, ["lang"], ["draw", "doc_id"], count)
+
+
 def _valid_text(docs: DataFrame) -> DataFrame:
     return docs.withColumn("text", F.make_valid_utf8(F.coalesce("text", F.lit(""))))
 
@@ -259,7 +271,7 @@ def _untrained_model(forms: pa.Array, streams: dict[str, np.ndarray]) -> Languag
 def _splice(
     streams: list[np.ndarray], random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The words of one step's code-switched sequences, and their labels, a row for each sequence."""
+    """The words of one step's code-switched sequences, and their labels by sequence."""
     total = _SEQUENCES_PER_STEP * _SEQUENCE_WORDS
     words, labels = np.empty((2, total), np.int64)
     edges = [0, *np.flatnonzero(random.random(total) < 1 / _MEAN_RUN_WORDS), total]
