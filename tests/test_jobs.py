@@ -93,6 +93,9 @@ def test_catch_up_loads_one_market_on_the_holiday_of_the_other(spark, warehouse)
         (DAYS[1], INTL.source, "outage", 0),
     ]
     assert tuples(mart_table(warehouse, RETURNS).read(), "symbol", "daily_return") == [("X", -0.5)]
+    files = data_files(warehouse.raw) | data_files(mart_table(warehouse, RETURNS))
+    assert job.catch_up(DAYS[0], DAYS[0]) == []
+    assert data_files(warehouse.raw) | data_files(mart_table(warehouse, RETURNS)) == files
 
 
 @pytest.mark.slow
