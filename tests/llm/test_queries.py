@@ -1,21 +1,14 @@
 """The ready-made queries against their SQL, and on empty tables."""
 
-import inspect
-
 import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 from marketbars.equivalent_sql import has_statement, statement
-from marketbars.llm import queries
+from marketbars.llm.__main__ import QUERIES, main
 from tests.comparison import assert_same_rows
 
 TABLES = ["documents", "embeddings", "pages", "conversations"]
-QUERIES = {
-    name: function
-    for name, function in inspect.getmembers(queries, inspect.isfunction)
-    if function.__module__ == queries.__name__ and not name.startswith("_")
-}
 
 
 @pytest.mark.parametrize("name", [*filter(has_statement, QUERIES)])
@@ -32,4 +25,5 @@ def test_empty_table_gives_no_rows(spark, sample_dir, tmp_path, name):
     for table in TABLES:
         empty = pq.read_schema(f"{sample_dir}/{table}.parquet").empty_table()
         pq.write_table(empty, tmp_path / f"{table}.parquet")
-    assert QUERIES[name](spark, str(tmp_path)).collect() == []
+    main([name, "--inputs", str(tmp_path), "--output", str(tmp_path / "result")], spark)
+    assert len(pq.read_table(tmp_path / "result")) == 0
