@@ -22,8 +22,13 @@ log = logging.getLogger(__name__)
 
 _MAX_CONCURRENT_ACTIONS = 8
 
-# Split a hot join key even when the step after the join must then shuffle again.
-_SKEW_SPLIT = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# These hold in the library's own sessions, and in any other while the library writes.
+_SAFEGUARDS = {
+    # Split a hot join key even when the step after the join must then shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task holds several copies of each Arrow batch, all of them outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 # How many running ``tuned`` blocks rely on each setting that one of them gave to a session.
 _holders: Counter[tuple[SparkSession, str]] = Counter()
@@ -35,7 +40,7 @@ def build_session(
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit applies."""
     defaults = {
-        **_SKEW_SPLIT,
+        **_SAFEGUARDS,
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -50,13 +55,13 @@ def build_session(
 
 @contextmanager
 def tuned(spark: SparkSession) -> Iterator[None]:
-    """For the length of a block, fill in a few speed settings that the session has not chosen.
+    """For the length of a block, fill in a few settings that the session has not chosen.
 
     Blocks may overlap across threads. A setting stays until the last of them ends.
     """
     cores = spark.sparkContext.defaultParallelism
     settings = {
-        **_SKEW_SPLIT,
+        **_SAFEGUARDS,
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         # Write hundreds of small daily folders in parallel, and list them in few tasks.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
