@@ -66,28 +66,19 @@ def _cut_into_chunks(texts: DataFrame, chunk_sentences: int) -> DataFrame:
     normalised = texts.select(
         "doc_id", F.length(text).alias("n_chars"), _delete_whitespace(text).alias("text")
     )
-    sentences = normalised.select(
-        "doc_id",
-        "n_chars",
-        F.sha2("text", 256).alias("text_sha256"),
-        F.split("text", r"\.").alias("sentences"),
-    )
 
-    def cut_after(sentence: Column, index: Column) -> Column:
+    def closed(sentence: Column) -> Column:
+        # The text has no spaces left, so a space can mark a cut.
         is_cut = F.xxhash64(sentence) % chunk_sentences == 0
-        return F.when(is_cut & (index + 1 < F.size("sentences")), index + 1)
-
-    def chunk_from(start: Column, index: Column) -> Column:
-        end = F.coalesce(F.get("starts", index + 1), F.size("sentences"))
-        return F.concat_ws(".", F.slice("sentences", start + 1, end - start), F.lit(""))
+        return F.concat(sentence, F.when(is_cut, ". ").otherwise("."))
 
     def bounded(chunk: Column) -> Column:
         parts = F.regexp_extract_all(chunk, F.lit(_PART_OF_LONG_CHUNK), 0)
         return F.when(F.octet_length(chunk) > _LONG_CHUNK_BYTES, parts).otherwise(F.array(chunk))
 
-    starts = F.array_prepend(F.array_compact(F.transform("sentences", cut_after)), 0)
-    chunks = F.flatten(F.transform(F.transform("starts", chunk_from), bounded))
-    return sentences.withColumn("starts", starts).select(
+    marked = F.concat_ws("", F.transform(F.split("text", r"\."), closed))
+    chunks = F.flatten(F.transform(F.split(marked, " "), bounded))
+    return normalised.withColumn("text_sha256", F.sha2("text", 256)).select(
         "doc_id", "n_chars", "text_sha256", F.posexplode_outer(chunks).alias("position", "chunk")
     )
 

@@ -30,8 +30,9 @@ def test_colliding_fingerprints_merge_no_texts(spark, rng, fingerprint_bits):
 def test_edit_in_a_long_text_changes_only_its_own_chunk(spark, rng):
     text = prose(rng, 150_000)
     texts = [text, "new start " + text, text + "z", text, "a" * 10**6, "a" * 10**6 + "a"]
+    texts.append(".".join(map(str, range(400_000))))
     found = by_id(exact_duplicates(corpus(spark, texts)), "keep_id", "recipe")
-    assert [found[doc][0] for doc in range(6)] == [0, 1, 2, 0, 4, 5]
+    assert [found[doc][0] for doc in range(7)] == [0, 1, 2, 0, 4, 5, 6]
     assert len(found[0][1]) > 100 and len(set(found[1][1]) - set(found[0][1])) <= 2
     assert len(found[4][1]) > 1
 
