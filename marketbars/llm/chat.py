@@ -9,14 +9,15 @@ speaks as a named user, and system messages stay what they are:
     Yes.<|im_end|>
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import starmap
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from marketbars.llm.batches import Columns, map_slices, offsets_of
 from marketbars.llm.tokens import TextEncoder
@@ -69,8 +70,8 @@ def rotate_perspectives(
         "conv_id", "part", F.col("turns.place.speaker"), F.col("turns.text").alias("text")
     )
     schema = ", ".join(f"{name} {kind}" for name, kind in _EXAMPLE.items())
-    shared = messages.sparkSession.sparkContext.broadcast(encoder)
-    return map_slices(rows, lambda batch: _render(batch, shared.value.tokenizer), schema)
+    shared = messages.sparkSession.sparkContext.broadcast(encoder.literal())
+    return map_slices(rows, lambda batch: _render(batch, shared.value), schema)
 
 
 def _with_parts(messages: DataFrame, max_turns: int) -> DataFrame:
@@ -92,27 +93,34 @@ class _Fragment:
     ids: np.ndarray
 
 
-def _render(dialogues: pa.RecordBatch, tokenizer: Tokenizer) -> Columns:
+def _render(dialogues: pa.RecordBatch, encoder: TextEncoder) -> Columns:
     """Each message is tokenised once, however many perspectives show it."""
-    tokenizer.encode_special_tokens = True
-    start_id = tokenizer.get_vocab_size()
+    start_id = encoder.tokenizer.get_vocab_size()
 
-    def ids_of(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
+    def encoded(texts: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
+        ids, offsets = encoder.encode(texts.cast(pa.large_binary()))
+        return zip(texts.to_pylist(), np.split(ids.view(np.int32), offsets[1:-1]))
 
-    def header(role: str) -> _Fragment:
-        return _Fragment(f"{START}{role}\n", np.int32([start_id, *ids_of(f"{role}\n")]))
+    def header(role: str, ids: np.ndarray) -> _Fragment:
+        return _Fragment(START + role, np.insert(ids, 0, start_id))
+
+    def body(text: str, ids: np.ndarray) -> _Fragment:
+        return _Fragment(text + END, np.insert(ids, len(ids), start_id + 1))
+
+    names = dialogues["speaker"].flatten().unique().to_pylist()
+    roles = pa.array(f"{role}\n" for role in ["assistant", *map(_role_of_other, names)])
+    assistant, *others = starmap(header, encoded(roles))
+    headers, line_break = dict(zip(names, others)), _Fragment(*next(encoded(pa.array(["\n"]))))
+    bodies = starmap(body, encoded(dialogues["text"].flatten()))
 
-    line_break, assistant = _Fragment("\n", np.int32(ids_of("\n"))), header("assistant")
     examples = []
-    for conv_id, part, speakers, texts in zip(*dialogues.to_pydict().values()):
-        bodies = [_Fragment(text + END, np.int32([*ids_of(text), start_id + 1])) for text in texts]
-        headers = {name: header(_role_of_other(name)) for name in set(speakers)}
-        for participant in sorted(headers.keys() - {SYSTEM}):
+    for conv_id, part, speakers in zip(*dialogues.drop_columns("text").to_pydict().values()):
+        messages = list(zip(speakers, bodies))
+        for participant in sorted(set(speakers) - {SYSTEM}):
             fragments, trained = [], []
-            for name, body in zip(speakers, bodies):
+            for name, words in messages:
                 own = name == participant
-                fragments += [assistant if own else headers[name], body, line_break]
+                fragments += [assistant if own else headers[name], words, line_break]
                 trained += [False, own, False]
             examples.append((conv_id, part, participant, *_join(fragments, trained)))
     return {name: [row[at] for row in examples] for at, name in enumerate(_EXAMPLE)}

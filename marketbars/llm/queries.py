@@ -12,7 +12,7 @@ from marketbars.llm.near_dedup import near_duplicates
 from marketbars.llm.shingles import Similarity
 from marketbars.llm.substring_dedup import remove_repeated_words
 from marketbars.llm.suffix_dedup import remove_repeated_bytes
-from marketbars.llm.tokens import TextEncoder, tokenizer_file
+from marketbars.llm.tokens import WordEncoder, tokenizer_file
 from marketbars.runtime import materialize, new_work_folder
 
 
@@ -83,7 +83,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Each conversation as a masked training example for every one of its participants."""
-    encoder = TextEncoder(tokenizer_file(recipes.CHAT_VOCABULARY))
+    encoder = WordEncoder(tokenizer_file(recipes.CHAT_VOCABULARY))
     return rotate_perspectives(_read(spark, folder, "conversations"), encoder)
 
 

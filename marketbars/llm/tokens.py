@@ -4,6 +4,7 @@ Operators broadcast an encoder. So executors need no copy of the vocabulary's fi
 worker keeps one encoder, with all that it has cached, from task to task.
 """
 
+import copy
 import os
 from functools import cached_property
 from itertools import chain
@@ -30,9 +31,17 @@ class TextEncoder:
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
+        self._is_literal = False
 
     def __getstate__(self) -> dict:
-        return {"_definition": self._definition}
+        built = ("tokenizer", "_cache")
+        return {name: value for name, value in vars(self).items() if name not in built}
+
+    def literal(self) -> "TextEncoder":
+        """A copy that takes the strings of special tokens for ordinary text."""
+        encoder = copy.copy(self)
+        encoder._is_literal = True
+        return encoder
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -40,6 +49,7 @@ class TextEncoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.encode_special_tokens = self._is_literal
         return tokenizer
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -54,14 +64,18 @@ class TextEncoder:
 class WordEncoder(TextEncoder):
     """Gives the same ids several times faster, by remembering those of the words it has seen.
 
-    This is for vocabularies that ignore case, drop white space and split letters from punctuation.
+    It knows two kinds of vocabulary, and tries which one it has: those that ignore case, drop white
+    space and split letters from punctuation, and byte-level ones whose words begin with a space.
     """
 
     def __init__(self, path: str):
         super().__init__(path)
         probe = pa.array([b"One word,  then\nMore words."])
-        if not np.array_equal(self.encode(probe)[0], super().encode(probe)[0]):
-            raise ValueError(f"{path} does not encode word by word; use TextEncoder")
+        for split in (_bare_words, _spaced_words):
+            self._split = split
+            if np.array_equal(self.encode(probe)[0], super().encode(probe)[0]):
+                return
+        raise ValueError(f"{path} does not encode word by word; use TextEncoder")
 
     @cached_property
     def _cache(self) -> "_WordCache":
@@ -69,7 +83,7 @@ class WordEncoder(TextEncoder):
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all UTF-8 texts in a column, one after the other, and each text's offset."""
-        texts, words = _bare_words(Texts.of(column))
+        texts, words = self._split(Texts.of(column))
         starts, counts = self._cache.look_up(texts, words)
         return self._cache.ids[range_members(starts, counts)], offsets_of(counts)[words.offsets]
 
@@ -137,3 +151,12 @@ def _bare_words(texts: Texts) -> tuple[Texts, Words]:
     marks = ends[closed] - 1
     begins, ends = np.insert(begins, closed + 1, marks), np.insert(ends, closed, marks)
     return texts, Words(begins, ends, words.offsets + np.searchsorted(closed, words.offsets))
+
+
+def _spaced_words(texts: Texts) -> tuple[Texts, Words]:
+    """Cut before each space that has a visible ASCII character on either side."""
+    spaces = np.flatnonzero(texts.data[: texts.offsets[-1]] == ord(" "))
+    neighbours = texts.data[[spaces - 1, spaces + 1]]
+    is_edge = ((neighbours >= ord("!")) & (neighbours <= ord("~"))).any(axis=0)
+    cuts = np.union1d(spaces[is_edge], texts.offsets)
+    return texts, Words(cuts[:-1], cuts[1:], np.searchsorted(cuts, texts.offsets))

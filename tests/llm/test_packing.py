@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
 
 from marketbars.llm import queries, tokens
 from marketbars.llm.packing import (
@@ -69,11 +70,12 @@ def test_sequences_give_back_every_document(spark, rng, encoder, vocabulary):
     assert list(rebuilt.values()) == [[*ids, 0] for ids in ids_of(texts, vocabulary)]
 
 
-def test_crowded_word_cache_gives_the_ids_of_the_tokenizer(rng, monkeypatch):
+@pytest.mark.parametrize("vocabulary", [PACKING_VOCABULARY, CHAT_VOCABULARY])
+def test_crowded_word_cache_gives_the_ids_of_the_tokenizer(rng, monkeypatch, vocabulary):
     monkeypatch.setattr(tokens, "_CACHE_BITS", 6)
     monkeypatch.setattr(tokens, "_CACHED_IDS", 500)
-    encoder = WordEncoder(tokenizer_file(PACKING_VOCABULARY))
-    parts = [*"aAJIs.,'  \n\x001é\u030c\u0307Σ", "<|endoftext|>", "<|EndOfText|>", "long" * 5]
+    encoder = WordEncoder(tokenizer_file(vocabulary))
+    parts = [*"aAJIs.,'  \n\xa0\x001é\u030c\u0307Σ", "<|endoftext|>", "<|EndOfText|>", "long" * 5]
     texts = ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(3000)]
     for batch in batched(texts, 3):
         ids, offsets = encoder.encode(pa.array([text.encode() for text in batch]))
@@ -81,9 +83,10 @@ def test_crowded_word_cache_gives_the_ids_of_the_tokenizer(rng, monkeypatch):
         assert found == [encoder.tokenizer.encode(text).ids for text in batch]
 
 
-def test_vocabulary_that_keeps_white_space_is_not_cached_by_word():
+def test_vocabulary_whose_tokens_span_words_is_not_cached_by_word(tmp_path):
+    Tokenizer(WordLevel({"?": 0}, unk_token="?")).save(path := str(tmp_path / "whole_texts.json"))
     with pytest.raises(ValueError, match="word by word"):
-        WordEncoder(tokenizer_file(CHAT_VOCABULARY))
+        WordEncoder(path)
 
 
 def test_each_item_takes_the_tightest_bin():
