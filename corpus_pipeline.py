@@ -19,13 +19,14 @@ from marketbars.llm.mixing import mix_sources
 from marketbars.llm.near_dedup import near_duplicates
 from marketbars.llm.shingles import Similarity
 
-MIN_LANGUAGE_SCORE = 0.5
+# Below a half, so that a text that is evenly split between two languages stays.
+MIN_LANGUAGE_SCORE = 0.4
 NEAR_COPIES = Similarity(threshold=0.8, shingle_words=5)
 MIXTURE = replace(recipes.DEFAULT_MIXTURE, corpus_share=0.8, max_epochs=1)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null or have no letter, or in which no language has half the words.
+    """Drop texts that are null or have no letter, or in which no language has 40% of the words.
 
     The model learns from the labels of the documents in the input folder.
     """
