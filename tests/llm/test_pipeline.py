@@ -14,6 +14,7 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, rng, tmp_path):
         {"text": prose(rng, 150, lang), "lang": lang, "source": rng.choice(["a", "src1", None])}
         for lang in [*SYLLABLES] * 40
     ]
+    clean[2]["text"] = f"{prose(rng, 75, 'aa')} {prose(rng, 75, 'cc')}"
     babel = " ".join(prose(rng, 40, lang) for lang in SYLLABLES)
     exact, near = clean[0]["text"].replace(". ", "."), clean[1]["text"] + " end"
     docs = corpus(spark, [*clean, None, "", "404 !!", babel, exact, near])
