@@ -1,12 +1,14 @@
 """Running NumPy code over a DataFrame in pieces of bounded size."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -74,6 +76,19 @@ def map_rows(
     return rows.mapInArrow(run, schema)
 
 
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object with its class, so that executors need no copy of this package."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode:
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
 def chunks(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into consecutive runs that weigh at most ``limit``, or hold a single item."""
     totals = np.concatenate([[0], np.cumsum(weights, dtype=np.int64)])

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.llm.batches import Columns, map_slices, offsets_of
+from marketbars.llm.batches import Columns, broadcast_with_code, map_slices, offsets_of
 from marketbars.llm.tokens import TextEncoder
 from marketbars.operators.joins import broadcast_if_small
 from marketbars.operators.ordering import sort_into_slices, with_neighbours
@@ -70,7 +70,7 @@ def rotate_perspectives(
         "conv_id", "part", F.col("turns.place.speaker"), F.col("turns.text").alias("text")
     )
     schema = ", ".join(f"{name} {kind}" for name, kind in _EXAMPLE.items())
-    shared = messages.sparkSession.sparkContext.broadcast(encoder.literal())
+    shared = broadcast_with_code(messages.sparkSession, encoder.literal())
     return map_slices(rows, lambda batch: _render(batch, shared.value), schema)
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from marketbars.llm.batches import (
     Columns,
+    broadcast_with_code,
     expand_ranges,
     lists_by_row,
     map_slices,
@@ -128,7 +129,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     is ``und``, with score 0 and no spans, as are all texts if the model knows no language. Ids
     follow ``one_row_per_id``, and an empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_with_code(docs.sparkSession, model)
     texts = _valid_text(one_row_per_id(docs, "doc_id", "text"))
     slice_bytes = (24 << 20) // max(len(model.languages), 4)
     return map_slices(texts, lambda batch: _predict(batch, shared.value), _PREDICTION, slice_bytes)

@@ -14,7 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.llm.batches import Columns, expand_ranges, map_groups, map_slices, offsets_of
+from marketbars.llm.batches import (
+    Columns,
+    broadcast_with_code,
+    expand_ranges,
+    map_groups,
+    map_slices,
+    offsets_of,
+)
 from marketbars.llm.corpus import document_bytes, stored
 from marketbars.llm.tokens import TextEncoder
 from marketbars.runtime import materialize
@@ -41,7 +48,7 @@ def cut_into_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int, end_id
     ``length``, and the ``ids`` as little-endian 32-bit integers. A null or empty text is the single
     token ``end_id``. Ids follow ``one_row_per_id``, and an empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = broadcast_with_code(docs.sparkSession, encoder)
 
     def cut(batch: pa.RecordBatch) -> Columns:
         return _cut_batch(batch, shared.value, capacity, end_id)

@@ -1,8 +1,12 @@
 """Packing loses no token, fills its sequences, and certifies only what is true."""
 
+import pickle
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
 from itertools import batched, permutations
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +15,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import WordLevel
 
 from marketbars.llm import queries, tokens
+from marketbars.llm.batches import broadcast_with_code
 from marketbars.llm.packing import (
     assemble_sequences,
     best_fit_decreasing,
@@ -89,6 +94,17 @@ def test_vocabulary_whose_tokens_span_words_is_not_cached_by_word(tmp_path):
         WordEncoder(path)
 
 
+def test_broadcast_encoder_works_where_the_package_is_not_installed(tmp_path):
+    session = SimpleNamespace(sparkContext=SimpleNamespace(broadcast=pickle.dumps))
+    sent = broadcast_with_code(session, WordEncoder(tokenizer_file(PACKING_VOCABULARY)))
+    script = (
+        "import pickle, sys, pyarrow;"
+        "print(pickle.load(sys.stdin.buffer).encode(pyarrow.array([b'Two words']))[0].tolist())"
+    )
+    output = subprocess.check_output([sys.executable, "-EBc", script], input=sent, cwd=tmp_path)
+    assert output.decode().strip() == str(*ids_of(["Two words"], PACKING_VOCABULARY))
+
+
 def test_each_item_takes_the_tightest_bin():
     firsts, offsets = best_fit_decreasing(np.array([1, 8, 5, 4]), 10)
     assert (firsts.tolist(), offsets.tolist()) == ([2, 1, 2, 2], [9, 0, 0, 5])
