@@ -44,9 +44,15 @@ def bars_with_marts(
     return join_marts(stage_bars(read(warehouse.raw)), stored)
 
 
-def full_refresh(warehouse: Warehouse, marts: Sequence[Mart] = MARTS) -> None:
-    """Rebuild all marts from the whole raw history. No row of an earlier build survives."""
-    _rebuild(warehouse, marts, marts)
+def full_refresh(warehouse: Warehouse, start_index: bool = False) -> None:
+    """Rebuild all marts from the whole raw history. No row of an earlier build survives.
+
+    The series index is rebuilt in the same pass if there is one, or with ``start_index``. Otherwise
+    the first ``refresh_changes`` builds it, so a warehouse that is only ever rebuilt never pays.
+    """
+    index = _series_index(warehouse).table
+    index.recover()
+    _rebuild(warehouse, MARTS, MARTS, with_index=start_index or index.exists())
     warehouse.pending_changes.overwrite_with([])
 
 
@@ -97,20 +103,19 @@ def _prepare(warehouse: Warehouse, mart: Mart) -> bool:
     return True
 
 
-def _rebuild(warehouse: Warehouse, marts: Sequence[Mart], chosen: Sequence[Mart]) -> None:
+def _rebuild(
+    warehouse: Warehouse, marts: Sequence[Mart], chosen: Sequence[Mart], with_index: bool = True
+) -> None:
     def write(mart: Mart) -> None:
         mart_table(warehouse, mart).overwrite(mart.pick(wide))
 
     warehouse.mark_untested()
     bars = stage_bars(warehouse.raw.read()).select(*BAR_KEY, *_INPUTS)
     with cached(with_indicators(bars, marts)) as wide:
-        concurrently(
-            warehouse.spark,
-            [
-                lambda: for_each_mart(warehouse, chosen, write),
-                lambda: _series_index(warehouse).rebuild(wide),
-            ],
-        )
+        actions = [lambda: for_each_mart(warehouse, chosen, write)]
+        if with_index:
+            actions.append(lambda: _series_index(warehouse).rebuild(wide))
+        concurrently(warehouse.spark, actions)
 
 
 def _merge_changes(warehouse: Warehouse, marts: Sequence[Mart], chosen: Sequence[Mart]) -> None:
