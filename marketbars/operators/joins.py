@@ -1,4 +1,6 @@
-"""Preparing the smaller side of a join, so that a hot key on the other side does no harm."""
+"""Joining with a smaller side, so that a hot key on the other side does no harm."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +9,8 @@ from marketbars.runtime import shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+_SALT = "_salt"
+
 
 def splittable(side: DataFrame) -> DataFrame:
     """Let adaptive execution split hot keys in a join with this aggregated side.
@@ -25,3 +29,15 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     """
     size = side.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
     return F.broadcast(side) if size <= BROADCAST_LIMIT_BYTES else splittable(side)
+
+
+def salted_join(rows: DataFrame, side: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """An inner join that deals the ``rows`` of each key over all tasks, by a hash of ``spread_by``.
+
+    ``side`` is copied only for the salts that a key's rows have, so rare keys are not multiplied.
+    The salt is not random, so a retried task deals its rows alike. ``rows`` is read twice.
+    """
+    salts = shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts))
+    copies = salted.select(key, _SALT).distinct().join(side, key)
+    return salted.join(copies, [key, _SALT]).drop(_SALT)
