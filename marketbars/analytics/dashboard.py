@@ -1,6 +1,8 @@
 """The tables behind the dashboard's charts, lists and screener."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketbars.marts.facts import (
@@ -11,11 +13,12 @@ from marketbars.marts.facts import (
     series,
     with_indicators,
 )
-from marketbars.marts.listings import timeline, whole_listing
+from marketbars.marts.listings import timeline
 from marketbars.marts.staging import stage_bars, stage_closes, with_market
 from marketbars.operators.ordering import with_position
 from marketbars.runtime import materialize
 from marketbars.schemas import BAR_KEY, LISTING, symbol_first
+from marketbars.vendors import VENDORS
 
 DAYS_IN_52_WEEKS = 364
 
@@ -69,19 +72,18 @@ def screener(raw: DataFrame) -> DataFrame:
 
     The rolling frames are computed only over the bars that lead up to a newest one.
     """
-    listing = whole_listing()
     recent_close = F.when(F.col("age") < DAYS_IN_52_WEEKS, F.col("close"))
     # A ticker in two markets has two newest bars in its one series, and either may lie far back.
     newest_place = F.when(F.col("age") == 0, F.col("place"))
-    ends = F.collect_list(newest_place).over(Window.partitionBy("symbol"))
+    ends = F.collect_list(newest_place).over(_whole_series())
     needed = (
         stage_bars(raw)
         .withColumn("place", F.row_number().over(series()))
-        .withColumn("age", F.datediff(F.max("date").over(listing), "date"))
+        .withColumn("age", F.datediff(_over_listing(F.max, F.col("date")), "date"))
         .withColumns(
             {
-                "high_52w": F.max(recent_close).over(listing),
-                "low_52w": F.min(recent_close).over(listing),
+                "high_52w": _over_listing(F.max, recent_close),
+                "low_52w": _over_listing(F.min, recent_close),
                 "ends": ends,
             }
         )
@@ -106,3 +108,15 @@ def screener(raw: DataFrame) -> DataFrame:
             F.datediff("today", "date").alias("days_behind"),
         )
     )
+
+
+def _whole_series() -> WindowSpec:
+    return series().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _over_listing(aggregate: Callable[[Column], Column], value: Column) -> Column:
+    """Aggregate over a bar's own listing, without sorting the series again by market."""
+    markets = (F.col("market") == vendor.market for vendor in VENDORS)
+    return F.coalesce(
+        *(F.when(own, aggregate(F.when(own, value)).over(_whole_series())) for own in markets)
+    )

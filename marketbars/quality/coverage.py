@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketbars.functions.dates import chunk_number, is_weekday
 from marketbars.operators.calendars import date_span, on_each_weekday, with_chunks
+from marketbars.operators.joins import broadcast_if_small
+from marketbars.runtime import materialize
 from marketbars.schemas import BATCH_KEY, RAW_KEY
 from marketbars.sources.watchlist import clean_entries, expected_symbols, only_watched
 
@@ -85,16 +86,11 @@ def backfill_plan(
     Sessions are counted per chunk on both sides, so the grid of symbols by days is never built.
     """
     chunk = ["chunk_no", "chunk_start", "chunk_end"]
-    due = (
-        trading_calendar(rows, watched, holidays, chunk_days)
-        .groupBy("source", *chunk)
-        .agg(F.count("*").alias("sessions"))
-    )
+    calendar = materialize(trading_calendar(rows, watched, holidays, chunk_days))
+    due = calendar.groupBy("source", *chunk).agg(F.count("*").alias("sessions"))
     held = (
-        rows.where(is_weekday(F.col("date")))
-        .join(holidays, BATCH_KEY, "left_anti")
-        .withColumn("span", date_span(rows, "date"))
-        .withColumn("chunk_no", chunk_number(F.col("date"), F.col("span.first"), chunk_days))
+        rows.select(*RAW_KEY)
+        .join(broadcast_if_small(calendar), BATCH_KEY)
         .groupBy(*_PAIR, "chunk_no")
         .agg(F.count_distinct("date").alias("held"))
     )
