@@ -1,6 +1,7 @@
 """Properties of the physical plans that small inputs would never reveal through slowness."""
 
 import re
+from collections import Counter
 from datetime import date
 from types import SimpleNamespace
 
@@ -80,6 +81,19 @@ def test_requested_days_and_symbols_reach_the_scan(spark, awkward_dir, capsys):
     assert "EqualTo(symbol,ZQIX0)" in plan_of(chart, capsys)
 
 
+def test_backfill_plan_scans_only_raw_and_the_watch_list(spark, awkward_dir, capsys):
+    plan = plan_of(QUERIES["backfill_plan"](spark, awkward_dir), capsys)
+    assert count_nodes(plan, "Scan parquet") == 2
+
+
+def test_screener_sorts_no_more_than_a_single_mart(spark, awkward_dir, capsys):
+    screener, mart = (
+        count_nodes(plan_of(QUERIES[name](spark, awkward_dir), capsys), "Sort")
+        for name in ("latest_snapshot", "volume_anomaly")
+    )
+    assert screener == mart
+
+
 @pytest.mark.parametrize("name", ["top_movers", "contract_report"])
 def test_top_rows_are_cut_before_the_shuffle(spark, awkward_dir, capsys, name):
     assert "row_number(), 10, Partial" in plan_of(QUERIES[name](spark, awkward_dir), capsys)
@@ -120,6 +134,16 @@ def test_hot_key_is_met_by_a_broadcast_or_a_split(
     assert join in plan_of(joined, capsys)
 
 
+def test_salted_join_deals_a_hot_key_over_the_tasks(spark, tiny_limits, many_partitions):
+    # Adaptive execution cannot split what a single task wrote.
+    rows = spark.range(0, 5000, numPartitions=1).selectExpr("id", "nullif(least(id, 9), 0) AS key")
+    side = spark.range(4, 24).selectExpr("id div 2 AS key", "id AS value")
+    joined = joins.salted_join(rows, side, "key", spread_by=["id"])
+    found = joined.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row[:-1] for row in found) == sorted(map(tuple, rows.join(side, "key").collect()))
+    assert max(Counter(row.task for row in found).values()) < len(found) / 2
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
