@@ -7,7 +7,8 @@ meet by anchor, where the method finds the repeats exactly.
 
 An anchor may be too crowded for one task. Its segments are then reduced to the distinct ones, and
 these are searched as texts of their own with longer anchors. The longest anchor is the window
-itself, so every crowd breaks up in the end and nothing is dropped.
+itself, so every crowd breaks up in the end and nothing is dropped. A salted join hands what was
+found in a distinct segment back to all its copies.
 """
 
 from collections.abc import Callable, Sequence
@@ -29,7 +30,7 @@ from marketbars.llm.batches import (
 )
 from marketbars.llm.corpus import stored
 from marketbars.llm.texts import Texts, fold_windows
-from marketbars.operators.joins import broadcast_if_small, splittable
+from marketbars.operators.joins import broadcast_if_small, salted_join, splittable
 from marketbars.runtime import materialize
 
 _SLAB_WINDOWS = 1 << 15
@@ -112,7 +113,8 @@ class RepeatSearch:
         )
         inner = self._search(stored(distinct.withColumn("id", digest), "crowds"), cutters[1:])
         places = crowded.select("id", "begin", "stretch", digest.alias("segment"))
-        placed = places.join(inner.toDF("segment", "inner_begin", "inner_end"), "segment")
+        ranges = inner.toDF("segment", "inner_begin", "inner_end")
+        placed = salted_join(places, ranges, "segment", spread_by=["id", "begin"])
         return spans.union(
             placed.selectExpr("id", "begin + inner_begin", "begin + inner_end + stretch")
         )
