@@ -18,7 +18,7 @@ from marketbars.quality.gate import LOADED, describe_verdict
 from marketbars.runtime import concurrently, materialize, small_frame
 from marketbars.schemas import BATCH_KEY, RAW_KEY
 from marketbars.sources.contract import breaks_contract
-from marketbars.sources.extracts import Extracts, rows_near
+from marketbars.sources.extracts import Extracts, rows_dated
 from marketbars.sources.watchlist import only_watched
 from marketbars.storage.landing import FETCH_ORDER, write_landing
 from marketbars.storage.raw import Batch, batch_totals
@@ -107,8 +107,7 @@ class Backfill:
         One invalid row among them drops its symbol for the whole chunk. Older fetches do not
         stand in for it, since the newest one is what the vendor says now.
         """
-        near = rows_near(self.extracts, chunk.start, chunk.end)
-        in_chunk = near.where(F.col("date").between(chunk.start, chunk.end))
+        in_chunk = rows_dated(self.extracts, chunk.start, chunk.end)
         sent = materialize(only_watched(in_chunk, self.watched))
         rows = materialize(newest_rows(sent, RAW_KEY, FETCH_ORDER))
         first_error = F.min(F.concat_ws(": ", "date", "errors"))

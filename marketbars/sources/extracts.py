@@ -3,7 +3,7 @@
 A fetch is trusted whole or not at all: one invalid row rejects it, and other fetches carry on.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
@@ -81,7 +81,7 @@ def extract(
         rows = rows.where(_dated_within(start, end))
         return rows if requested is None else only_watched(rows, requested)
 
-    fetches = materialize(wanted(rows_near(extracts, start, end)).select(*FETCH).distinct())
+    fetches = materialize(wanted(_rows_near(extracts, start, end)).select(*FETCH).distinct())
     in_id_range = checked.where(_id_range_of(fetches))
     rows = materialize(in_id_range.join(broadcast_if_small(fetches), FETCH, "left_semi"))
     whole = judge_fetches(rows)
@@ -92,24 +92,13 @@ def extract(
     return Extraction(wanted(whole.records), whole.rejected, absent)
 
 
-def rows_near(extracts: Extracts, start: date | None, end: date | None) -> DataFrame:
-    """The rows of ``check_rows`` that may be dated, or were fetched, within an inclusive range.
+def rows_dated(extracts: Extracts, start: date, end: date) -> DataFrame:
+    """The rows of ``check_rows`` that have a readable day within an inclusive range.
 
-    The filter compares the day as text, before it is parsed, so that it reaches the scan.
+    The day is first compared as text, before it is parsed, so that the scan can skip row groups.
     """
-
-    def within(value: Column, kind: str) -> Column:
-        inside = F.lit(True) if start is None else value >= F.lit(str(start)).cast(kind)
-        if end in (None, date.max):
-            return inside
-        return inside & (value < F.lit(str(end + timedelta(days=1))).cast(kind))
-
-    def near(vendor: Vendor, responses: DataFrame) -> DataFrame:
-        _require_layout(responses, vendor)
-        day = F.col(vendor.day_column).cast("string")
-        return responses.where(within(day, "string") | within(F.col("fetched_at"), "timestamp_ntz"))
-
-    return check_rows({v: near(v, responses) for v, responses in extracts.items()}).drop("original")
+    rows = _check_only(extracts, lambda vendor: _within(vendor.day_column, "string", start, end))
+    return rows.where(F.col("date").between(start, end))
 
 
 def judge_fetches(checked: DataFrame) -> Extraction:
@@ -176,6 +165,32 @@ def _check_vendor(responses: DataFrame, vendor: Vendor) -> DataFrame:
     return apply_contract(mapped.withColumn("original", original))
 
 
+def _check_only(extracts: Extracts, chosen: Callable[[Vendor], Column]) -> DataFrame:
+    """The rows of ``check_rows`` that pass a filter on their vendor's own columns."""
+    for vendor, responses in extracts.items():
+        _require_layout(responses, vendor)
+    return check_rows({v: rows.where(chosen(v)) for v, rows in extracts.items()}).drop("original")
+
+
+def _rows_near(extracts: Extracts, start: date | None, end: date | None) -> DataFrame:
+    """The rows that may be dated, or were fetched, within an inclusive range.
+
+    Other rows are not parsed, but they are read: Spark skips no row groups by a timestamp without
+    a zone, nor by a filter that has one among its alternatives.
+    """
+    fetched = _within("fetched_at", "timestamp_ntz", start, end)
+    return _check_only(extracts, lambda v: _within(v.day_column, "string", start, end) | fetched)
+
+
+def _within(column: str, kind: str, start: date | None, end: date | None) -> Column:
+    """Whether a column, compared as the type ``kind``, falls on a day of an inclusive range."""
+    value = F.col(column).cast(kind)
+    inside = F.lit(True) if start is None else value >= F.lit(str(start)).cast(kind)
+    if end in (None, date.max):
+        return inside
+    return inside & (value < F.lit(str(end + timedelta(days=1))).cast(kind))
+
+
 def _dated_within(start: date | None, end: date | None) -> Column:
     """A row whose day is unreadable counts for the day of its fetch, so it is still reported."""
     day = F.coalesce("date", F.col("fetched_at").cast("date"))

@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import date
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from marketbars.analytics.risk import max_drawdown
@@ -13,9 +14,11 @@ from marketbars.marts.facts import with_indicators
 from marketbars.operators import joins
 from marketbars.queries import all_queries
 from marketbars.runtime import shared_folder, unique_name
-from marketbars.sources.extracts import rows_near
+from marketbars.schemas import VALUES
+from marketbars.sources.extracts import rows_dated
 from marketbars.sources.inputs import Inputs
 from marketbars.storage.warehouse import Warehouse
+from marketbars.vendors import VN
 from tests.comparison import assert_same_rows
 
 QUERIES = all_queries()
@@ -74,13 +77,32 @@ def test_marts_of_the_close_read_only_what_they_need(spark, awkward_dir, capsys)
 
 def test_requested_days_and_symbols_reach_the_scan(spark, awkward_dir, capsys):
     day = date(2024, 12, 2)
-    plan = plan_of(rows_near(Inputs(spark, awkward_dir).extracts(), day, day), capsys)
+    plan = plan_of(rows_dated(Inputs(spark, awkward_dir).extracts(), day, day), capsys)
     for column in ("time", "date"):
-        assert f"GreaterThanOrEqual({column},2024-12-02),LessThan({column},2024-12-03)" in plan
+        assert f"GreaterThanOrEqual({column},2024-12-02), LessThan({column},2024-12-03)" in plan
     chart = QUERIES["symbol_series"](spark, awkward_dir, [" zqix0"])
     assert "EqualTo(symbol,ZQIX0)" in plan_of(chart, capsys)
 
 
+def test_rows_of_one_day_are_read_from_one_row_group(spark, tmp_path):
+    # Made-up responses: a fetch and a row group for each day, whose first row lacks the day.
+    days = spark.range(90).selectExpr("id", "date'2024-01-01' + int(id div 3) AS day")
+    responses = days.selectExpr(
+        "id div 3 AS fetch_id",
+        "int(id % 3 + 1) AS row_no",
+        "CAST(day AS timestamp_ntz) AS fetched_at",
+        "'A' AS symbol",
+        "IF(id % 3 = 0, NULL, string(day)) AS time",
+        *(f"'1' AS {name}" for name in VALUES),
+    )
+    pq.write_table(responses.toArrow(), tmp_path / "vn_extract.parquet", row_group_size=3)
+    day = date(2024, 1, 15)
+    rows = rows_dated(Inputs(spark, str(tmp_path)).extracts([VN]), day, day)
+    assert [(row.fetch_id, row.row_no) for row in rows.collect()] == [(14, 2), (14, 3)]
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 3
+
+
 def test_backfill_plan_scans_only_raw_and_the_watch_list(spark, awkward_dir, capsys):
     plan = plan_of(QUERIES["backfill_plan"](spark, awkward_dir), capsys)
     assert count_nodes(plan, "Scan parquet") == 2
