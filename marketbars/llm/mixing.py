@@ -52,7 +52,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture, bucket_docs: int = 256) -> Da
     ``quota`` is the leaf's. A leaf's uses are the shortest prefix, by ``epoch``, ``draw`` and
     ``doc_id``, that reaches it. A null language or source is the node ``unknown``. Documents
     without words are never drawn. Ids follow ``one_row_per_id``, and an empty table gives an empty
-    result. ``bucket_docs``, the documents that one window sorts, does not change the result.
+    result. ``bucket_docs``, the fewest documents worth a window, does not change the result.
     """
     sized = materialize(size_documents(docs, mixture))
     leaves = materialize(leaf_quotas(sized, mixture))
@@ -135,9 +135,11 @@ def _share_among_siblings(nodes: DataFrame, path: Sequence[str]) -> DataFrame:
 def _with_tokens_before(placed: DataFrame, bucket_docs: int) -> DataFrame:
     """Add the tokens of the leaf's documents with a lower ``draw``, without sorting a whole leaf.
 
-    Draws are uniform, so equal ranges of them are balanced buckets, however large the leaf is.
+    Draws are uniform, so equal ranges of them are balanced buckets. One window sorts a bucket's
+    documents and another a leaf's buckets. With no more buckets than the square root of the leaf's
+    size, ten billion documents put about 100,000 rows in each.
     """
-    buckets = F.ceil(F.col("n_docs") / bucket_docs)
+    buckets = F.ceil(F.least(F.col("n_docs") / bucket_docs, F.sqrt("n_docs")))
     placed = placed.where("n_tokens > 0").withColumn("bucket", F.floor(F.col("draw") * buckets))
     key = [*LEVELS, "bucket"]
 
