@@ -21,6 +21,7 @@ from marketbars.quality.model_tests import run_model_tests
 from marketbars.queries import all_queries
 from marketbars.runtime import build_session
 from marketbars.schemas import LANDED, RAW, Schema
+from marketbars.sources.archive import archive_responses
 from marketbars.sources.inputs import Inputs
 from marketbars.sources.seeds import read_seed_files
 from marketbars.storage.warehouse import Warehouse
@@ -80,6 +81,12 @@ def _import_history(spark: SparkSession, options: Namespace) -> bool:
     return True
 
 
+def _archive(spark: SparkSession, options: Namespace) -> bool:
+    """Add vendor responses to the inputs by day, so that a run reads only the days it needs."""
+    archive_responses(Inputs(spark, options.responses).extracts(), options.inputs)
+    return True
+
+
 def _daily(spark: SparkSession, options: Namespace) -> bool:
     """Ingest trading days, then refresh and test the marts."""
     job = _daily_job(spark, options, with_holidays=options.holidays)
@@ -188,6 +195,9 @@ def _parser() -> argparse.ArgumentParser:
     add("import-history", _import_history, "inputs", "warehouse", "publish")
     add("backfill", _backfill, "inputs", "warehouse", "publish", "start", "end", "chunk-days")
 
+    archive = add("archive", _archive, "inputs")
+    archive.add_argument("--responses", required=True, help="folder of the new extract tables")
+
     daily = add("daily", _daily, "inputs", "warehouse", "publish")
     daily.add_argument("days", nargs="+", type=date.fromisoformat, metavar="DAY")
     daily.add_argument("--holidays", action="store_true", help="expect nothing of a closed market")

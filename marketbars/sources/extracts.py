@@ -25,6 +25,9 @@ Extracts = Mapping[Vendor, DataFrame]
 FETCH = ["source", "fetch_id"]
 REJECTED_FETCH = {"source": "string", "fetch_id": "bigint", "row_no": "int", "errors": "string"}
 
+# The range of days that a row's whole fetch covers. Only archived responses have these columns.
+FIRST_DAY, LAST_DAY = "fetch_first_day", "fetch_last_day"
+
 
 @dataclass(frozen=True)
 class Extraction:
@@ -70,8 +73,10 @@ def extract(
     """Accept or reject each fetch, optionally only for some symbols and an inclusive date range.
 
     A fetch is judged on all its rows, also those outside the request. For a request, one narrow
-    scan finds the fetches concerned, and only their rows are checked and kept.
+    scan finds the fetches concerned, and only their rows are checked and kept. Archived responses
+    are not even read unless their fetch reaches into the range.
     """
+    extracts = _fetches_reaching(extracts, start, end)
     checked = check_rows(extracts).drop("original")
     if symbols is None and start is None and end is None:
         return judge_fetches(checked)
@@ -97,6 +102,7 @@ def rows_dated(extracts: Extracts, start: date, end: date) -> DataFrame:
 
     The day is first compared as text, before it is parsed, so that the scan can skip row groups.
     """
+    extracts = _fetches_reaching(extracts, start, end)
     rows = _check_only(extracts, lambda vendor: _within(vendor.day_column, "string", start, end))
     return rows.where(F.col("date").between(start, end))
 
@@ -136,6 +142,24 @@ def fetch_verdicts(checked: DataFrame) -> DataFrame:
     )
 
 
+def reported_day() -> Column:
+    """A checked row's day. If that is unreadable, the day of its fetch, so it is still reported."""
+    return F.coalesce("date", F.col("fetched_at").cast("date"))
+
+
+def _fetches_reaching(extracts: Extracts, start: date | None, end: date | None) -> Extracts:
+    """Leave out the archived fetches that lie wholly outside an inclusive range."""
+
+    def reaching(responses: DataFrame) -> DataFrame:
+        if start is not None and LAST_DAY in responses.columns:
+            responses = responses.where(F.isnull(LAST_DAY) | (F.col(LAST_DAY) >= start))
+        if end is not None and FIRST_DAY in responses.columns:
+            responses = responses.where(F.isnull(FIRST_DAY) | (F.col(FIRST_DAY) <= end))
+        return responses
+
+    return {vendor: reaching(responses) for vendor, responses in extracts.items()}
+
+
 def _set_aside_bad_rows(checked: DataFrame) -> DataFrame:
     """Checking is the costly part of reading responses, so it is done only this once."""
     return materialize(checked.where(breaks_contract()).select(*REJECTED_FETCH))
@@ -192,7 +216,6 @@ def _within(column: str, kind: str, start: date | None, end: date | None) -> Col
 
 
 def _dated_within(start: date | None, end: date | None) -> Column:
-    """A row whose day is unreadable counts for the day of its fetch, so it is still reported."""
-    day = F.coalesce("date", F.col("fetched_at").cast("date"))
+    day = reported_day()
     from_start = F.lit(True) if start is None else day >= start
     return from_start if end is None else from_start & (day <= end)
