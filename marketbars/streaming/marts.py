@@ -42,7 +42,7 @@ class MartStream(StreamJob):
 
 def bar_table(warehouse: Warehouse, name: str) -> Table:
     """A table that holds the preferred row of each source, symbol and date."""
-    return warehouse.table(name, BAR, by_day="date", sorted_by=["symbol"])
+    return warehouse.table(name, BAR, by_day="date", sorted_by=["symbol"], unique_by=RAW_KEY)
 
 
 def new_or_preferred(bars: Table, rows: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Stored history is written and corrected without being shuffled. All bars are made up."""
 
 from marketbars.marts.facts import RETURNS
-from marketbars.marts.refresh import mart_table
+from marketbars.marts.refresh import full_refresh, mart_table
 from marketbars.marts.staging import stage_bars
 from marketbars.runtime import materialize, small_frame
 from marketbars.schemas import RAW
 from marketbars.storage.raw import changed_spans, span_matcher
+from marketbars.storage.warehouse import Warehouse
+from marketbars.streaming.marts import bar_table
 from tests.builders import series, tuples
 from tests.work import shuffle_totals
 
@@ -25,3 +27,12 @@ def test_restating_a_symbol_shuffles_no_mart_row(spark, warehouse):
     expected = rows.where("symbol != 'A'").union(restated)
     assert tuples(table.read(), "*") == tuples(expected, "*")
     assert shuffled["rows"] < restated.count()
+
+
+def test_refresh_does_not_stage_a_streams_bars_again(spark, warehouse):
+    bars, rows = bar_table(warehouse, "bars"), history(spark)
+    bars.overwrite(rows)
+    with shuffle_totals(spark) as shuffled:
+        full_refresh(Warehouse(spark, warehouse.root, raw=bars))
+    assert mart_table(warehouse, RETURNS).read().count() == 5 * 79
+    assert shuffled["rows"] == rows.count()
