@@ -7,12 +7,12 @@ from marketbars.functions.dates import from_micros, to_micros
 from marketbars.marts.context import SeriesIndex
 from marketbars.marts.facts import SHORT_FRAME, is_unusual
 from marketbars.marts.staging import lowest_row, ranked_values, with_market
-from marketbars.operators.joins import splittable
+from marketbars.operators.joins import broadcast_if_small, splittable
 from marketbars.runtime import cached, materialize
-from marketbars.schemas import BAR_KEY, LISTING, RAW_KEY, VALUES, symbol_first
+from marketbars.schemas import BAR_KEY, LISTING, RAW_KEY, symbol_first
 from marketbars.storage.warehouse import Warehouse
 from marketbars.streaming.job import StreamJob
-from marketbars.streaming.marts import bar_table, new_or_preferred
+from marketbars.streaming.marts import bar_table
 from marketbars.vendors import SOURCES
 
 ALERT = {
@@ -47,7 +47,7 @@ class VolumeAlerts(StreamJob):
         super().__init__(warehouse, raw_stream.where(F.col("source").isin(SOURCES)))
         self.judged_bars = bar_table(warehouse, "judged_bars")
         self.index = SeriesIndex(
-            self.judged_bars, warehouse.root, "judged_series", _LISTING, VALUES, SHORT_FRAME
+            self.judged_bars, warehouse.root, "judged_series", _LISTING, ["volume"], SHORT_FRAME
         )
         self.alerts = self.batch_log("volume_alerts", ALERT)
 
@@ -55,31 +55,48 @@ class VolumeAlerts(StreamJob):
         """Alerts are written first and once: a repeated batch may find its own bars stored."""
         with cached(batch) as rows:
             self.judged_bars.recover()
+            bars = self._summarize(rows)
             if not self.alerts.has_whole_partition(batch_id):
-                self._raise_alerts(rows, batch_id)
-            self.judged_bars.upsert(new_or_preferred(self.judged_bars, rows), RAW_KEY)
-            if touched := self.index.look_up(_spans(with_market(rows))):
+                self._raise_alerts(with_market(rows), with_market(bars), batch_id)
+            changed = bars.where("stored IS NULL OR best < stored").select(*RAW_KEY, "best.*")
+            self.judged_bars.upsert(changed, RAW_KEY)
+            if touched := self.index.look_up(_spans(with_market(bars))):
                 self.index.learn(touched)
 
     def result(self) -> DataFrame:
         return self.alerts.read().select(*ALERT)
 
-    def _raise_alerts(self, rows: DataFrame, batch_id: int) -> None:
-        loads = (
-            with_market(rows)
-            .groupBy(*_BAR, to_micros(F.col("loaded_at")).alias("since"))
-            .agg(lowest_row().alias("bar"))
+    def _summarize(self, rows: DataFrame) -> DataFrame:
+        """Each bar of a batch with its ``earliest`` load, its ``best`` and its ``stored`` row."""
+        key = symbol_first(RAW_KEY)
+        loaded = rows.groupBy(key).agg(
+            F.min(F.struct(*_load())).alias("earliest"), lowest_row().alias("best")
         )
-        judged = with_market(self.judged_bars.read(self.judged_bars.periods_of(rows)))
-        arrivals = materialize(
-            loads.groupBy(_BAR)
-            .agg(F.min("since").alias("since"), F.min_by("bar", "since").alias("bar"))
-            .join(judged, _BAR, "left_anti")
+        judged = self.judged_bars.read(self.judged_bars.periods_of(rows))
+        stored = judged.select(*key, ranked_values().alias("stored"))
+        return materialize(loaded.join(stored, key, "left"))
+
+    def _raise_alerts(self, rows: DataFrame, bars: DataFrame, batch_id: int) -> None:
+        arrivals = bars.where("stored IS NULL").select(
+            *_BAR, "earliest.since", "earliest.bar.volume"
         )
         if found := self.index.look_up(_spans(arrivals)):
             context = found.around(before=SHORT_FRAME, after=0)
-            known = context.select(*_BAR, F.lit(_LONG_AGO), ranked_values())
-            self.alerts.overwrite_partition(batch_id, _alerts(_versions(known, arrivals, loads)))
+            known = context.select(*_BAR, F.lit(_LONG_AGO), "volume")
+            versions = _versions(known, arrivals, _corrections(rows, bars))
+            self.alerts.overwrite_partition(batch_id, _alerts(versions))
+
+
+def _load() -> list[Column]:
+    return [to_micros(F.col("loaded_at")).alias("since"), ranked_values().alias("bar")]
+
+
+def _corrections(rows: DataFrame, bars: DataFrame) -> DataFrame:
+    """The loads that staging prefers to the first version of their bar."""
+    first_bar = F.coalesce("stored", "earliest.bar")
+    corrected = bars.where(F.col("best") < first_bar).select(*_BAR, first_bar.alias("first_bar"))
+    loads = rows.select(*_BAR, *_load())
+    return loads.join(broadcast_if_small(corrected), _BAR).where("bar < first_bar")
 
 
 def _spans(rows: DataFrame) -> DataFrame:
@@ -88,7 +105,7 @@ def _spans(rows: DataFrame) -> DataFrame:
     )
 
 
-def _versions(known: DataFrame, arrivals: DataFrame, loads: DataFrame) -> DataFrame:
+def _versions(known: DataFrame, arrivals: DataFrame, corrections: DataFrame) -> DataFrame:
     """Each volume that a bar has had, with the times ``since`` and ``until`` which it held.
 
     A correction can matter only from its listing's next arrival on, so it is moved to that time.
@@ -97,23 +114,21 @@ def _versions(known: DataFrame, arrivals: DataFrame, loads: DataFrame) -> DataFr
     first_versions = arrivals.union(known)
     arrival_times = arrivals.groupBy(*LISTING).agg(F.collect_set("since").alias("times"))
     next_arrival = F.array_min(F.filter("times", lambda time: time >= F.col("since")))
-    corrections = (
-        loads.join(first_versions.select(*BAR_KEY, F.col("bar").alias("first_bar")), _BAR)
-        .where("bar < first_bar")
-        .join(splittable(arrival_times), LISTING)
+    moved = (
+        corrections.join(splittable(arrival_times), LISTING)
         .groupBy(*BAR_KEY, F.coalesce(next_arrival, F.lit(_NEVER)).alias("since"))
         .agg(F.min("bar").alias("bar"), F.lit(False).alias("is_arrival"))
     )
     history = Window.partitionBy(_BAR).orderBy("since")
     return (
         first_versions.withColumn("is_arrival", F.col("since") > _LONG_AGO)
-        .unionByName(corrections)
+        .unionByName(moved, allowMissingColumns=True)
         .repartition(*LISTING)
         .select(
             *BAR_KEY,
             "since",
             F.lead("since", 1, _NEVER).over(history).alias("until"),
-            F.min("bar").over(history)["volume"].alias("volume"),
+            F.coalesce(F.min("bar").over(history)["volume"], "volume").alias("volume"),
             "is_arrival",
         )
     )
