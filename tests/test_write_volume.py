@@ -5,6 +5,7 @@ from marketbars.marts.refresh import full_refresh, mart_table
 from marketbars.marts.staging import stage_bars
 from marketbars.runtime import materialize, small_frame
 from marketbars.schemas import RAW
+from marketbars.storage.evolution import sync_columns
 from marketbars.storage.raw import changed_spans, span_matcher
 from marketbars.storage.warehouse import Warehouse
 from marketbars.streaming.marts import bar_table
@@ -36,3 +37,13 @@ def test_refresh_does_not_stage_a_streams_bars_again(spark, warehouse):
         full_refresh(Warehouse(spark, warehouse.root, raw=bars))
     assert mart_table(warehouse, RETURNS).read().count() == 5 * 79
     assert shuffled["rows"] == rows.count()
+
+
+def test_changing_a_marts_columns_shuffles_nothing(spark, warehouse):
+    table = mart_table(warehouse, RETURNS)
+    outdated = RETURNS.build(stage_bars(history(spark))).drop("prev_close")
+    warehouse.table(table.name, dict(outdated.dtypes), by_month="date").overwrite(outdated)
+    with shuffle_totals(spark) as shuffled:
+        assert sync_columns(table).added == ["prev_close"]
+    assert tuples(table.read(), *outdated.columns) == tuples(outdated, "*")
+    assert shuffled["rows"] == 0
