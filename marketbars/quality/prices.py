@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.dates import is_weekday
@@ -29,21 +29,41 @@ def impossible_bars(bars: DataFrame) -> DataFrame:
 
 
 def stale_runs(bars: DataFrame, min_bars: int = MIN_STALE_BARS) -> DataFrame:
-    """Stretches of consecutive bars with the very same close: a frozen feed, or no trading."""
+    """Stretches of consecutive bars with the very same close: a frozen feed, or no trading.
+
+    Nearly every bar is a run of its own, so grouping by run would hold all of them in a hash table.
+    A run is instead read off the running counts at its first and its last bar.
+    """
+    so_far = timeline().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     moved = ~F.col("close").eqNullSafe(F.lag("close").over(timeline()))
+    counted = bars.withColumns(
+        {
+            "bar_no": F.row_number().over(timeline()),
+            "idle": F.count_if(F.col("volume") == 0).over(so_far),
+            "next_date": F.lead("date").over(timeline()),
+            "moved": moved,
+        }
+    ).withColumns(
+        {"starts": F.expr("moved OR bar_no = 1"), "ends": F.lead("moved", 1, True).over(timeline())}
+    )
+    opening = F.struct(
+        F.coalesce("date", F.when(~F.col("ends"), F.col("next_date"))).alias("date"),
+        "close",
+        (F.col("bar_no") - 1).alias("bars_before"),
+        (F.col("idle") - F.col("volume").eqNullSafe(0).cast("int")).alias("idle_before"),
+    )
     return (
-        bars.withColumn("moved", moved)
-        .withColumn("run", F.count_if("moved").over(timeline()))
-        .groupBy(*LISTING, "run")
-        .agg(
-            F.min("date").alias("start_date"),
-            F.max("date").alias("end_date"),
-            F.count("*").alias("bars"),
-            F.min("close").alias("close"),
-            F.count_if(F.col("volume") == 0).alias("zero_volume_bars"),
+        counted.withColumn("run", F.last(F.when(F.col("starts"), opening), True).over(so_far))
+        .where("ends")
+        .select(
+            *LISTING,
+            F.col("run.date").alias("start_date"),
+            F.col("date").alias("end_date"),
+            (F.col("bar_no") - F.col("run.bars_before")).cast("bigint").alias("bars"),
+            "run.close",
+            (F.col("idle") - F.col("run.idle_before")).alias("zero_volume_bars"),
         )
         .where(F.col("bars") >= min_bars)
-        .drop("run")
     )
 
 
