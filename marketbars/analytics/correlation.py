@@ -22,7 +22,7 @@ from marketbars.operators.arrays import as_series
 from marketbars.operators.components import lowest_reachable
 from marketbars.operators.joins import broadcast_if_small, splittable
 from marketbars.operators.ordering import with_position
-from marketbars.operators.tiles import BLOCK_SIZE, Block, compare_in_tiles
+from marketbars.operators.tiles import BLOCK_SIZE, Block, compare_stored_blocks
 from marketbars.runtime import materialize
 from marketbars.schemas import LISTING
 
@@ -87,7 +87,7 @@ def correlated_pairs(
         "correlation": "double",
     }
     series = in_blocks_by_angle(bars, rule, block_size)
-    return compare_in_tiles(series, ["market"], "daily_return", rule.pairs, pair)
+    return compare_stored_blocks(series, ["market"], "daily_return", rule.pairs, pair)
 
 
 def comovement_groups(
@@ -101,7 +101,7 @@ def comovement_groups(
     member = {"symbol": "string", "hub": "string", "links": "bigint"}
     series = in_blocks_by_angle(bars, rule, block_size)
     local = materialize(
-        compare_in_tiles(series, ["market"], "daily_return", rule.local_groups, member)
+        compare_stored_blocks(series, ["market"], "daily_return", rule.local_groups, member)
     )
     edges = local.select("market", F.col("symbol").alias("a"), F.col("hub").alias("b"))
     roots = lowest_reachable(edges, ["market"]).toDF(*LISTING, "group_symbol")
