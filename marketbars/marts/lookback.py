@@ -6,7 +6,9 @@ starts afresh inside the slice, which can leave holes, and older corrections are
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from marketbars.functions.numbers import differs
 from marketbars.marts import facts
 from marketbars.marts.facts import MARTS, Mart
 from marketbars.marts.refresh import for_each_mart, mart_table
+from marketbars.runtime import cached, concurrently
 from marketbars.schemas import BAR_KEY, LISTING, symbol_first
 from marketbars.storage.evolution import sync_columns
 from marketbars.storage.warehouse import Warehouse
@@ -34,29 +37,34 @@ def lookback_refresh(warehouse: Warehouse, bars: DataFrame, marts: Sequence[Mart
     """Refresh each mart from its lookback, counted back from its own newest stored date.
 
     A mart with an upstream mart reads that one as stored, after its refresh. An empty mart is
-    built in full, and one in an outdated layout is first brought to the current one.
+    built in full, and one in an outdated layout is first brought to the current one. Marts that
+    read ``bars`` share one pass over them, and one shuffle by symbol.
     """
 
-    def input_since(mart: Mart, day: date) -> DataFrame:
-        rows = bars
-        if mart.upstream:
-            upstream = mart_table(warehouse, mart.upstream)
-            rows = upstream.read(upstream.periods(first=day))
-        return rows if day == date.min else rows.where(F.col("date") >= day)
-
-    def refresh(mart: Mart) -> None:
+    def first_day(mart: Mart) -> date:
         table = mart_table(warehouse, mart)
         table.recover()
         newest = table.newest_date()
-        if newest is None:
-            table.overwrite(mart.build(input_since(mart, date.min)))
+        return newest - timedelta(days=mart.lookback_days) if newest else date.min
+
+    def refresh(mart: Mart) -> None:
+        table, start, rows = mart_table(warehouse, mart), starts[mart], shared
+        if mart.upstream:
+            upstream = mart_table(warehouse, mart.upstream)
+            rows = upstream.read(upstream.periods(first=start))
+        if start == date.min:
+            table.overwrite(mart.build(rows))
         else:
             sync_columns(table)
-            recent = input_since(mart, newest - timedelta(days=mart.lookback_days))
-            table.upsert(mart.build(recent), MERGE_KEY)
+            table.upsert(mart.build(_since(rows, start)), MERGE_KEY)
 
     warehouse.mark_untested()
-    for_each_mart(warehouse, marts, refresh)
+    days = concurrently(warehouse.spark, [partial(first_day, mart) for mart in marts])
+    starts = dict(zip(marts, days))
+    from_bars = [starts[mart] for mart in marts if not mart.upstream]
+    recent = _since(bars, min(from_bars, default=date.min)).repartition("symbol")
+    with cached(recent) if len(from_bars) > 1 else nullcontext(bars) as shared:
+        for_each_mart(warehouse, marts, refresh)
 
 
 def drift_audit(bars: DataFrame, stored: Mapping[Mart, DataFrame]) -> DataFrame:
@@ -77,6 +85,10 @@ def drift_audit(bars: DataFrame, stored: Mapping[Mart, DataFrame]) -> DataFrame:
     )
 
 
+def _since(rows: DataFrame, day: date) -> DataFrame:
+    return rows if day == date.min else rows.where(F.col("date") >= day)
+
+
 def _drift(mart: Mart) -> Column:
     stored, measure = F.col(mart.relation), _AUDITED[mart]
     fault = (

@@ -145,5 +145,5 @@ def _build_then_refresh(
     warehouse = Warehouse.in_work_folder(inputs.spark, "lookback")
     stage = stage_bars if VOLUME_ANOMALY in marts else stage_closes
     for raw in (loaded_before(inputs.raw(), built_on), inputs.raw()):
-        lookback.lookback_refresh(warehouse, stage(raw), marts)
+        lookback.lookback_refresh(warehouse, stage(raw).drop("open", "high", "low"), marts)
     return {mart: refresh.mart_table(warehouse, mart).read() for mart in marts}

@@ -1,6 +1,7 @@
 """Stored history is written and corrected without being shuffled. All bars are made up."""
 
-from marketbars.marts.facts import RETURNS
+from marketbars.marts.facts import MARTS, RETURNS
+from marketbars.marts.lookback import lookback_refresh
 from marketbars.marts.refresh import full_refresh, mart_table
 from marketbars.marts.staging import stage_bars
 from marketbars.runtime import materialize, small_frame
@@ -47,3 +48,13 @@ def test_changing_a_marts_columns_shuffles_nothing(spark, warehouse):
         assert sync_columns(table).added == ["prev_close"]
     assert tuples(table.read(), *outdated.columns) == tuples(outdated, "*")
     assert shuffled["rows"] == 0
+
+
+def test_lookback_marts_share_one_pass_over_the_bars(spark, warehouse):
+    rows = history(spark)
+    with shuffle_totals(spark) as shuffled:
+        lookback_refresh(warehouse, stage_bars(rows))
+    for mart in MARTS:
+        assert mart_table(warehouse, mart).read().count() == 5 * (80 - mart.warm_up_bars)
+    # Once to stage, once by symbol, and once more for the mart that reads the stored returns.
+    assert shuffled["rows"] <= 3 * rows.count()
