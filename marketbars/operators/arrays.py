@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from marketbars.schemas import LISTING, Schema, ddl, symbol_first
 
+_SERIES_AT_ONCE = 128
+
 
 def as_series(rows: DataFrame, *columns: str) -> DataFrame:
     """One row per listing, in which ``date`` and the given columns are arrays in date order.
@@ -26,18 +28,22 @@ def map_arrays(kernel: Callable[..., tuple], columns: Sequence[str], result: Sch
     """Call ``kernel`` on each row's arrays of doubles, in Arrow batches, and give a struct.
 
     The kernel sees null elements as NaN, and returns a tuple with the fields of ``result``.
+    Results are handed back a few rows at a time, since they can be several times their input.
     """
     struct = StructType.fromDDL(ddl(result))
     arrow_struct = to_arrow_type(struct)
 
     @F.arrow_udf(struct)
-    def apply(rows: pa.Array) -> pa.Array:
-        return pa.array(list(map(kernel, *map(split_arrays, rows.flatten()))), arrow_struct)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in in_smaller_batches(batches, _SERIES_AT_ONCE):
+            yield pa.array(list(map(kernel, *map(split_arrays, rows.flatten()))), arrow_struct)
 
     return apply(F.struct(*columns))
 
 
-def in_smaller_batches(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+def in_smaller_batches(
+    batches: Iterable[pa.RecordBatch | pa.Array], rows: int
+) -> Iterator[pa.RecordBatch | pa.Array]:
     """Cut Arrow batches to at most so many rows, for kernels with large intermediates."""
     return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
 
