@@ -58,3 +58,11 @@ def test_lookback_marts_share_one_pass_over_the_bars(spark, warehouse):
         assert mart_table(warehouse, mart).read().count() == 5 * (80 - mart.warm_up_bars)
     # Once to stage, once by symbol, and once more for the mart that reads the stored returns.
     assert shuffled["rows"] <= 3 * rows.count()
+
+
+def test_full_refresh_shuffles_once_to_stage_and_once_by_symbol(spark, warehouse):
+    raw, rows = warehouse.table("history", RAW), history(spark)
+    raw.overwrite(rows)
+    with shuffle_totals(spark) as shuffled:
+        full_refresh(Warehouse(spark, warehouse.root, raw=raw))
+    assert shuffled["rows"] == 2 * rows.count()
