@@ -57,7 +57,7 @@ class LoadWaits(StreamJob):
         self.waits = warehouse.table("load_waits", _WAIT, by_day="day")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as fresh:
+        with cached(batch) as fresh:
             days = self.events.periods_of(fresh)
             if not days:
                 return
@@ -67,8 +67,12 @@ class LoadWaits(StreamJob):
             load_days = {*write_days, *(day + MAX_WAIT for day in days)}
             nearby = self.events.read(load_days).select(*_EVENT)
             writes = nearby.where(~F.col("is_load") & F.col("day").isin(write_days))
-            affected = _with_keys_of(writes, fresh)
-            events = affected.unionByName(_with_keys_of(nearby.where("is_load"), affected))
+            # Loads of other dates match none of these objects. The calendar bounds the list.
+            dates = [row.date for row in writes.select("date").distinct().collect()]
+            is_landed = F.col("date").isin(dates)
+            affected = _with_keys_of(writes, fresh.where(is_landed))
+            loads = nearby.where(F.col("is_load") & is_landed)
+            events = affected.unionByName(_with_keys_of(loads, affected))
             self.waits.upsert(_waits(events.distinct()), [*PATH_KEY, "day", "written_at"])
 
     def result(self) -> DataFrame:
