@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from marketbars.llm import queries
-from marketbars.llm.near_dedup import near_duplicates
+from marketbars.llm.near_dedup import _Forest, near_duplicates
 from marketbars.llm.shingles import Similarity, Sketches
 from tests.llm.brute_force import near_groups, shingle_set
 from tests.llm.builders import ODD_TEXTS, by_id, corpus, messy, prose
@@ -42,6 +42,22 @@ def test_crowd_around_the_threshold_loses_no_link(spark, rng, region_docs, tile_
     assert_matches_brute_force(result, texts, 85)
 
 
+def test_crowd_of_near_copies_is_joined_before_the_tiles(spark, rng, monkeypatch):
+    base, strangers, candidates = prose(rng, 400), _Forest._strangers, []
+
+    def counted(*args):
+        found = strangers(*args)
+        candidates.append(found.count())
+        return found
+
+    # Made-up twins: each text is closest to its twin, and linked with all the others too.
+    variants = [edited(rng, base, 1) for _ in range(150)]
+    texts = [*variants, *(f"{text} end" for text in variants)]
+    monkeypatch.setattr(_Forest, "_strangers", counted)
+    assert_matches_brute_force(near_duplicates(corpus(spark, texts), Similarity(0.85)), texts, 85)
+    assert sum(candidates) < len(texts)
+
+
 def test_threshold_is_inclusive(spark):
     texts = [numbered(0, 104), numbered(0, 89), numbered(200, 304), numbered(200, 288)]
     found = by_id(near_duplicates(corpus(spark, texts), Similarity(0.85)), "component_id")
