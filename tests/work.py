@@ -13,6 +13,7 @@ from marketbars.runtime import unique_name
 def shuffle_totals(spark: SparkSession) -> Iterator[Counter]:
     """After the block, the counter holds the ``rows`` and ``bytes`` that its jobs shuffled.
 
+    It also holds the rows that they ``read`` from files and those ``written`` to files.
     Spark broadcasts nothing of its own accord meanwhile, as with large tables.
     """
     context, group, totals = spark.sparkContext, unique_name("counted"), Counter()
@@ -29,3 +30,4 @@ def shuffle_totals(spark: SparkSession) -> Iterator[Counter]:
     for stage in filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}):
         metrics = store.lastStageAttempt(stage)
         totals.update(rows=metrics.shuffleWriteRecords(), bytes=metrics.shuffleWriteBytes())
+        totals.update(read=metrics.inputRecords(), written=metrics.outputRecords())
