@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.numbers import is_finite
-from marketbars.marts.listings import MIN_RETURNS, listing_returns, priced
+from marketbars.marts.listings import MIN_RETURNS, with_returns
 from marketbars.operators.arrays import as_series
 from marketbars.operators.components import lowest_reachable
 from marketbars.operators.joins import broadcast_if_small, splittable
@@ -99,7 +99,8 @@ def comovement_groups(
     copies does not give a row per pair.
     """
     member = {"symbol": "string", "hub": "string", "links": "bigint"}
-    series = in_blocks_by_angle(bars, rule, block_size)
+    listings = _return_series(bars)
+    series = _in_blocks(listings, rule, block_size)
     local = materialize(
         compare_stored_blocks(series, ["market"], "daily_return", rule.local_groups, member)
     )
@@ -108,9 +109,7 @@ def comovement_groups(
     group = ["market", "group_symbol"]
     members = roots.groupBy(*group).agg(F.count("*").alias("others"))
     return (
-        priced(bars)
-        .select(*LISTING)
-        .distinct()
+        listings.select(*LISTING)
         .join(local.groupBy(*LISTING).agg(F.sum("links").alias("links")), LISTING, "left")
         .join(roots, LISTING, "left")
         .withColumn("group_symbol", F.coalesce("group_symbol", "symbol"))
@@ -126,7 +125,19 @@ def comovement_groups(
 
 def in_blocks_by_angle(bars: DataFrame, rule: LinkRule, block_size: int) -> DataFrame:
     """The series that can have a link, with their ``block`` and the ``partners`` it must meet."""
-    ranked = with_position(_with_angles(bars, rule), ["market"], ["calendar", "angle", "symbol"])
+    return _in_blocks(_return_series(bars), rule, block_size)
+
+
+def _return_series(bars: DataFrame) -> DataFrame:
+    """The returns of every listing with a priced bar, as arrays. One bar gives empty arrays."""
+    series = as_series(with_returns(bars), "daily_return")
+    after_first = {name: F.slice(name, 2, F.size(name)) for name in ("date", "daily_return")}
+    return materialize(series.withColumns(after_first))
+
+
+def _in_blocks(listings: DataFrame, rule: LinkRule, block_size: int) -> DataFrame:
+    order = ["calendar", "angle", "symbol"]
+    ranked = with_position(_with_angles(listings, rule), ["market"], order)
     series = ranked.withColumn("block", F.floor((F.col("position") - 1) / block_size))
     is_bounded = (F.min("calendar") == F.max("calendar")) & (F.count("angle") == F.count("*"))
     blocks = series.groupBy("market", "block").agg(
@@ -151,14 +162,13 @@ def in_blocks_by_angle(bars: DataFrame, rule: LinkRule, block_size: int) -> Data
     return series.join(broadcast_if_small(materialize(partners)), ["market", "block"])
 
 
-def _with_angles(bars: DataFrame, rule: LinkRule) -> DataFrame:
+def _with_angles(listings: DataFrame, rule: LinkRule) -> DataFrame:
     """The series that are long enough and not constant, with their ``angle`` to the market.
 
     ``calendar`` names a series' set of dates. The angle is null where it cannot be trusted.
     """
-    series = as_series(listing_returns(bars), "daily_return")
     varies = F.array_min("daily_return") < F.array_max("daily_return")
-    series = materialize(series.where((F.size("date") >= rule.min_common_days) & varies))
+    series = listings.where((F.size("date") >= rule.min_common_days) & varies)
 
     returns = series.select(*LISTING, F.inline(F.arrays_zip("date", "daily_return")))
     rising = F.avg((F.col("daily_return") > 0).cast("int")).alias("rising")

@@ -94,14 +94,17 @@ def compare_stored_blocks(
     Each block becomes one stored row, and a task pairs the few blocks of two files.
     """
     spark = series.sparkSession
-    packed = series.groupBy(*groups, "block").agg(
-        F.first("partners").alias("partners"),
-        F.collect_list(F.struct("symbol", "date", column)).alias("members"),
-    )
-    count = packed.count()
+    count = series.select(*groups, "block").distinct().count()
     enough_tasks = math.isqrt(4 * spark.sparkContext.defaultParallelism)
     files = max(math.ceil(count / _BLOCKS_PER_FILE), min(count, enough_tasks), 1)
-    blocks = materialize(packed.repartition(files, *groups, "block"))
+    blocks = materialize(
+        series.repartition(files, *groups, "block")
+        .groupBy(*groups, "block")
+        .agg(
+            F.first("partners").alias("partners"),
+            F.collect_list(F.struct("symbol", "date", column)).alias("members"),
+        )
+    )
 
     meet = [F.col(f"low.{name}") == F.col(f"high.{name}") for name in groups]
     meet.append(F.expr("low.block <= high.block AND array_contains(low.partners, high.block)"))

@@ -25,3 +25,16 @@ def test_shuffle_does_not_grow_with_the_number_of_blocks(spark, analysis):
         sizes.append(shuffled["bytes"])
     assert len(results[0]) >= 20 and results[0] == results[1]
     assert sizes[1] < 1.5 * sizes[0]
+
+
+def test_groups_stage_the_bars_only_once(spark):
+    rng = random.Random(4)
+    closes = [rng.uniform(9, 11) for _ in range(100)]
+    rows = [row for number in range(40) for row in series(f"A{number:02}", closes)]
+    rows += series("FLAT", [5] * 100) + series("NEW", [5]) + series("UNPRICED", [0, -1])
+    bars = stage_closes(small_frame(spark, rows, RAW))
+    with shuffle_totals(spark) as shuffled:
+        groups = tuples(comovement_groups(bars), "symbol", "group_symbol", "group_size", "links")
+    twins = [(f"A{number:02}", "A00", 40, 39) for number in range(40)]
+    assert groups == [*twins, ("FLAT", "FLAT", 1, 0), ("NEW", "NEW", 1, 0)]
+    assert shuffled["rows"] < 2.5 * len(rows)
