@@ -4,10 +4,14 @@ Random hyperplanes hash a market into buckets several times over (Charikar, 2002
 compared only within a bucket. Markets of all sizes are searched this way, and with the same chance
 of finding a close pair. Larger ones get more hyperplanes and more tables, which keeps the work well
 below quadratic. Buckets are compared in tiles, so a crowded one is split up and never cut short.
+
+Gathering the buckets shuffles a copy of each series for each table. Where the tables are many and
+their buckets hold a good share of all pairs anyway, the series are stored once instead, and a tile
+keeps just its pairs that share a bucket. The peers are the same either way.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -20,7 +24,13 @@ from pyspark.sql import functions as F
 from marketbars.marts.listings import MIN_RETURNS, whole_listing
 from marketbars.operators.arrays import as_series, flatten_arrays, spread_over_days
 from marketbars.operators.ordering import first_rows
-from marketbars.operators.tiles import BLOCK_SIZE, Block, compare_in_tiles, in_hashed_blocks
+from marketbars.operators.tiles import (
+    BLOCK_SIZE,
+    Block,
+    compare_in_tiles,
+    compare_stored_blocks,
+    in_hashed_blocks,
+)
 from marketbars.runtime import materialize
 from marketbars.schemas import LISTING, ddl
 
@@ -33,6 +43,14 @@ DESIGN_RECALL = 0.98
 _MIN_BITS = 4
 _SEED = 20_240_101
 
+# More copies of a series than this are avoided, for at most so many times the arithmetic.
+_FEW_COPIES = 16
+_EXTRA_ARITHMETIC = 4
+
+_MATCH = {"symbol": "string", "peer_symbol": "string", "similarity": "double"}
+
+_Scorer = Callable[[Block, slice, Block], np.ndarray]
+
 
 class Hashing(NamedTuple):
     """How a market is hashed: into ``tables`` partitions, each by ``bits`` hyperplanes."""
@@ -47,17 +65,26 @@ class Hashing(NamedTuple):
         collision = (1 - math.acos(similarity) / math.pi) ** bits
         return cls(bits, math.ceil(math.log(1 - DESIGN_RECALL) / math.log(1 - collision)))
 
+    @property
+    def is_dense(self) -> bool:
+        """Whether multiplying whole blocks is cheaper than copying the series to their buckets."""
+        # A bucket is multiplied with itself in full, but two blocks meet only once.
+        share = 2 * self.tables / 2**self.bits
+        return self.tables > _FEW_COPIES and share * _EXTRA_ARITHMETIC >= 1
+
 
 def nearest_peers(
     returns: DataFrame,
     count: int = PEERS,
     bucket_size: int = BLOCK_SIZE,
     design_similarity: float = DESIGN_SIMILARITY,
+    min_similarity: float = -math.inf,
 ) -> DataFrame:
     """Up to ``count`` peers per listing, with their ``place`` and true ``similarity``.
 
     ``returns`` has a ``daily_return`` per listing and date. A date without one counts as 0. Peers
-    below ``design_similarity`` are found only by luck, and less often in a larger market.
+    below ``design_similarity`` are found only by luck, and less often in a larger market. Those
+    below ``min_similarity`` are left out.
     """
     listing = whole_listing()
     length = F.sqrt(F.sum(F.col("daily_return") ** 2).over(listing))
@@ -70,24 +97,42 @@ def nearest_peers(
     sizes = series.groupBy("market").count().collect()
     plans = {market: Hashing.for_size(n, bucket_size, design_similarity) for market, n in sizes}
 
-    hashed = series.mapInArrow(
-        partial(_add_buckets, plans=plans), ddl(dict(series.dtypes, buckets="array<bigint>"))
-    )
-    entries, bucket = hashed.withColumn("bucket", F.explode("buckets")), ["market", "bucket"]
-    candidates = compare_in_tiles(
-        in_hashed_blocks(entries, bucket, 2 * bucket_size),
-        bucket,
-        "unit",
-        partial(_best_in_tile, count=count),
-        {"symbol": "string", "peer_symbol": "string", "similarity": "double"},
-    )
-    distinct = (
-        candidates.repartition(*LISTING)
+    is_dense = any(plan.is_dense for plan in plans.values())
+    search = _match_stored_blocks if is_dense else _match_gathered_buckets
+    matches = search(series, plans, 2 * bucket_size, count)
+    similar = matches.where(F.col("similarity") >= min_similarity)
+    best = first_rows(similar, LISTING, [F.desc("similarity"), "peer_symbol"], count)
+    return best.select(*LISTING, "peer_symbol", "place", "similarity")
+
+
+def _match_gathered_buckets(
+    series: DataFrame, plans: Mapping[str, Hashing], block_size: int, count: int
+) -> DataFrame:
+    """Distinct matches that include each listing's best, from a copy of it in each bucket."""
+    entries = _with_buckets(series, plans).withColumn("bucket", F.explode("buckets"))
+    bucket, kernel = ["market", "bucket"], partial(_best_in_tile, count=count)
+    blocks = in_hashed_blocks(entries, bucket, block_size)
+    return (
+        compare_in_tiles(blocks, bucket, "unit", kernel, _MATCH)
+        .repartition(*LISTING)
         .groupBy(*LISTING, "peer_symbol")
         .agg(F.max("similarity").alias("similarity"))
     )
-    best = first_rows(distinct, LISTING, [F.desc("similarity"), "peer_symbol"], count)
-    return best.select(*LISTING, "peer_symbol", "place", "similarity")
+
+
+def _match_stored_blocks(
+    series: DataFrame, plans: Mapping[str, Hashing], block_size: int, count: int
+) -> DataFrame:
+    """Distinct matches that include each listing's best, from a single copy of it."""
+    blocks = _with_buckets(in_hashed_blocks(series, ["market"], block_size), plans)
+    kernel = partial(_best_in_shared_buckets, count=count)
+    return compare_stored_blocks(blocks, ["market"], "unit", kernel, _MATCH, ["buckets"])
+
+
+def _with_buckets(series: DataFrame, plans: Mapping[str, Hashing]) -> DataFrame:
+    return series.mapInArrow(
+        partial(_add_buckets, plans=plans), ddl(dict(series.dtypes, buckets="array<bigint>"))
+    )
 
 
 def _add_buckets(
@@ -112,16 +157,47 @@ def _planes(days: np.ndarray, count: int) -> np.ndarray:
 
 
 def _best_in_tile(left: Block, right: Block, count: int) -> dict[str, np.ndarray]:
-    found = list(_best_matches(left, right, count))
+    def score(seekers: Block, strip: slice, others: Block) -> np.ndarray:
+        return seekers.values[strip] @ others.values.T
+
+    return _best_both_ways(left, right, score, count)
+
+
+def _best_in_shared_buckets(left: Block, right: Block, count: int) -> dict[str, np.ndarray]:
+    """As ``_best_in_tile``, among the pairs that share a bucket in any table."""
+    scores = left.values @ right.values.T
+    tables = list(zip(_buckets_by_table(left), _buckets_by_table(right)))
+    for strip in left.strips():
+        apart = np.ones(scores[strip].shape, bool)
+        for ours, theirs in tables:
+            apart &= ours[strip, None] != theirs
+        np.putmask(scores[strip], apart, -np.inf)
+
+    def score(seekers: Block, strip: slice, others: Block) -> np.ndarray:
+        return (scores if seekers is left else scores.T)[strip].copy()
+
+    return _best_both_ways(left, right, score, count)
+
+
+def _buckets_by_table(block: Block) -> np.ndarray:
+    """A matrix of tables by series, in the narrowest type, which compares fastest."""
+    buckets = flatten_arrays(block.members["buckets"])[0].reshape(len(block.symbols), -1)
+    return buckets.T.astype(np.min_scalar_type(buckets.max()), order="C")
+
+
+def _best_both_ways(left: Block, right: Block, score: _Scorer, count: int) -> dict[str, np.ndarray]:
+    found = list(_best_matches(left, right, score, count))
     if right is not left:
-        found += _best_matches(right, left, count)
-    return dict(zip(("symbol", "peer_symbol", "similarity"), map(np.concatenate, zip(*found))))
+        found += _best_matches(right, left, score, count)
+    return dict(zip(_MATCH, map(np.concatenate, zip(*found))))
 
 
-def _best_matches(seekers: Block, others: Block, count: int) -> Iterator[tuple[np.ndarray, ...]]:
+def _best_matches(
+    seekers: Block, others: Block, score: _Scorer, count: int
+) -> Iterator[tuple[np.ndarray, ...]]:
     """Each seeker's best matches, place by place. Ties go to the lower symbol."""
     for strip in seekers.strips():
-        scores = seekers.values[strip] @ others.values.T
+        scores = score(seekers, strip, others)
         rows = np.arange(len(scores))
         if others is seekers:
             scores[rows, rows + strip.start] = -np.inf

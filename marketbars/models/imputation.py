@@ -28,6 +28,7 @@ def estimate_missing_closes(bars: DataFrame, holidays: DataFrame) -> DataFrame:
 
     Gives the ``estimated_close``, the ``last_close`` before the gap, how many ``peers`` traded on
     the day, and the ``basis`` of its move: ``peers``, else ``market``, else ``interpolation``.
+    Of the bars' values, only the close is needed.
     """
     sessions = materialize(_sessions(bars, holidays))
     moves = sessions.where(F.col("daily_return").isNotNull())
@@ -73,7 +74,7 @@ def _sessions(bars: DataFrame, holidays: DataFrame) -> DataFrame:
     after_filled = F.lag(filled, 1, False).over(timeline())
     move = ordinary_move(F.log(F.col("close") / previous_close))
     return (
-        fill_sessions(bars, holidays)
+        fill_sessions(bars.withColumn("volume", F.lit(0)), holidays)
         .select(
             *BAR_KEY,
             "close",
@@ -91,8 +92,7 @@ def _sessions(bars: DataFrame, holidays: DataFrame) -> DataFrame:
 
 def _peer_moves(steps: DataFrame, moves: DataFrame) -> DataFrame:
     """Each peer predicts the move by regression, and counts by its ratio of signal to noise."""
-    found = nearest_peers(moves, design_similarity=MIN_SIMILARITY)
-    peers = found.where(F.col("similarity") >= MIN_SIMILARITY)
+    peers = nearest_peers(moves, design_similarity=MIN_SIMILARITY, min_similarity=MIN_SIMILARITY)
     observed = moves.select(
         "market",
         F.col("symbol").alias("peer_symbol"),

@@ -75,4 +75,4 @@ def volatility_regimes(
 def estimate_missing_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A close for each missing session, from what similar listings did on that day."""
     inputs = Inputs(spark, data_dir)
-    return imputation.estimate_missing_closes(inputs.bars(), inputs.holidays())
+    return imputation.estimate_missing_closes(inputs.closes(), inputs.holidays())

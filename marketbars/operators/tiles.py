@@ -32,11 +32,12 @@ _BLOCKS_PER_FILE = 4
 
 
 class Block(NamedTuple):
-    """Series as the rows of a matrix, in the order of their symbols."""
+    """Series as the rows of a matrix, in the order of their symbols, and as ``members``."""
 
     symbols: np.ndarray
     values: np.ndarray
     present: np.ndarray
+    members: pa.Table
 
     def strips(self) -> Iterator[slice]:
         """Runs of rows that keep the intermediate products small."""
@@ -87,11 +88,17 @@ def compare_in_tiles(
 
 
 def compare_stored_blocks(
-    series: DataFrame, groups: Sequence[str], column: str, kernel: Kernel, findings: Schema
+    series: DataFrame,
+    groups: Sequence[str],
+    column: str,
+    kernel: Kernel,
+    findings: Schema,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """As ``compare_in_tiles``, for a few large groups. Shuffle and disk grow only with the input.
 
-    Each block becomes one stored row, and a task pairs the few blocks of two files.
+    Each block becomes one stored row, and a task pairs the few blocks of two files. The kernel
+    finds the ``carried`` columns in a block's ``members``.
     """
     spark = series.sparkSession
     count = series.select(*groups, "block").distinct().count()
@@ -102,7 +109,7 @@ def compare_stored_blocks(
         .groupBy(*groups, "block")
         .agg(
             F.first("partners").alias("partners"),
-            F.collect_list(F.struct("symbol", "date", column)).alias("members"),
+            F.collect_list(F.struct("symbol", "date", column, *carried)).alias("members"),
         )
     )
 
@@ -157,4 +164,4 @@ def _shared_days(tile: pa.Table) -> np.ndarray:
 
 
 def _block(members: pa.Table, column: str, days: np.ndarray) -> Block:
-    return Block(members["symbol"].to_numpy(), *spread_over_days(members, column, days))
+    return Block(members["symbol"].to_numpy(), *spread_over_days(members, column, days), members)
